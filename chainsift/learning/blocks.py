@@ -1,0 +1,93 @@
+"""A bounded piece of a graph in numpy form: what one task works on."""
+
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from chainsift.functions.vectors import flat_values
+
+
+class Groups:
+    """Rows grouped by an integer key, to reduce and expand many matrices in the same way."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._order = np.argsort(keys, kind="stable")
+        self.keys, self._starts = np.unique(keys[self._order], return_index=True)
+        self.of_row = np.searchsorted(self.keys, keys)
+
+    def sum(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of each group's rows, by ascending key."""
+        return np.add.reduceat(rows[self._order], self._starts)
+
+    def max(self, rows: np.ndarray) -> np.ndarray:
+        """The maximum of each group's rows, by ascending key."""
+        return np.maximum.reduceat(rows[self._order], self._starts)
+
+    def scatter(self, rows: np.ndarray, size: int) -> np.ndarray:
+        """A matrix of ``size`` rows with each group's sum at its key, and zeros elsewhere."""
+        dense = np.zeros((size, *rows.shape[1:]), rows.dtype)
+        dense[self.keys] = self.sum(rows)
+        return dense
+
+    def softmax(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's softmax share within its group, and each group's log of summed exponentials."""
+        peak = self.max(scores)
+        raised = np.exp(scores - peak[self.of_row])
+        total = self.sum(raised)
+        return raised / total[self.of_row], peak + np.log(total)
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some edges and the ``nodes`` at their ends, ascending; ``src`` and ``dst`` are positions there.
+
+    A node that is *at home* in the block has a loop of weight 0 among the edges. ``in_degree`` is
+    the summed weight of all edges into a node, those in other blocks included.
+    """
+
+    nodes: np.ndarray
+    in_degree: np.ndarray
+    src: np.ndarray
+    dst: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def from_rows(cls, rows: pa.Table) -> Self:
+        """Build from rows sorted by ``node``, with ``in_degree`` and lists ``senders`` and ``weights``."""
+        nodes = rows["node"].to_numpy()
+        return cls(
+            nodes,
+            rows["in_degree"].to_numpy(),
+            np.searchsorted(nodes, flat_values(rows["senders"])),
+            np.repeat(np.arange(len(nodes)), pc.list_value_length(rows["senders"]).to_numpy()),
+            flat_values(rows["weights"]),
+        )
+
+    @cached_property
+    def is_loop(self) -> np.ndarray:
+        """Which edges are the loops of home nodes."""
+        return self.src == self.dst
+
+    @cached_property
+    def home(self) -> np.ndarray:
+        """The positions of the home nodes."""
+        return self.dst[self.is_loop]
+
+    @cached_property
+    def by_src(self) -> Groups:
+        """The edges grouped by sender."""
+        return Groups(self.src)
+
+    @cached_property
+    def by_dst(self) -> Groups:
+        """The edges grouped by receiver."""
+        return Groups(self.dst)
+
+    @property
+    def targets(self) -> np.ndarray:
+        """The positions of the nodes that some edge of the block enters."""
+        return self.by_dst.keys

@@ -1,0 +1,152 @@
+"""Lay a graph out in shards of bounded size, so that passing vectors along it takes one shuffle.
+
+Every node has a home shard, by hash, which stores the edges into it. The edges into a hub are cut
+into slices on several shards. In each exchange, a shard computes a partial result for the nodes
+that its edges enter and sends it to the shards that use those nodes; they merge a hub's slices on
+arrival. So a vector travels once per shard and not once per edge, no task holds a whole hub, and
+no edge is left out.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chainsift.functions.vectors import flat_values
+from chainsift.plans.joins import lookup
+from chainsift.plans.lineage import pin, row_count
+
+MESSAGE_SCHEMA = "shard int, kind tinyint, node bigint, numbers binary"
+BLOCK_COLUMNS = ("node", "in_degree", "senders", "weights")
+EDGES_PER_SHARD = 100_000
+
+_MIN_SHARDS = 4
+_SMALLEST_USEFUL_SHARD = 2_000
+
+
+def messages(kind: int, shards: pa.ChunkedArray, nodes: np.ndarray, rows: np.ndarray) -> pa.Table:
+    """Address each node's row of numbers to every shard in that node's list."""
+    copies = np.repeat(np.arange(len(nodes)), pc.list_value_length(shards).to_numpy())
+    data = np.ascontiguousarray(rows[copies])
+    offsets = np.arange(len(copies) + 1, dtype=np.int32) * (data.shape[1] * data.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.table(
+        {
+            "shard": flat_values(shards).astype(np.int32),
+            "kind": np.full(len(copies), kind, np.int8),
+            "node": nodes[copies],
+            "numbers": pa.Array.from_buffers(pa.binary(), len(copies), buffers),
+        }
+    )
+
+
+def received(inbox: pa.Table, kind: int, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes and rows of numbers in an inbox's messages of one kind; there must be some."""
+    chosen = inbox.filter(pc.equal(inbox["kind"], kind))
+    numbers = chosen["numbers"].combine_chunks()
+    width = len(numbers[0].as_buffer()) // np.dtype(dtype).itemsize
+    rows = np.frombuffer(numbers.buffers()[2], dtype, len(numbers) * width)
+    return chosen["node"].to_numpy(), rows.reshape(-1, width)
+
+
+def block_rows(edges: DataFrame, *keys: str) -> DataFrame:
+    """Per group of ``keys`` and node at either end of its edges: ``senders`` and their ``weights``."""
+    incoming = F.struct("src", F.col("weight").cast("double").alias("weight"))
+    ends = F.array(
+        F.struct(F.col("dst").alias("node"), incoming.alias("edge")),
+        F.struct(F.col("src").alias("node"), F.lit(None).alias("edge")),
+    )
+    lists = edges.select(*keys, F.inline(ends)).groupBy(*keys, "node")
+    return lists.agg(F.collect_list("edge").alias("edges")).select(
+        *keys, "node", F.col("edges.src").alias("senders"), F.col("edges.weight").alias("weights")
+    )
+
+
+class ShardedGraph:
+    """A cached layout of ``nodes`` and of weighted, loop-free ``edges``; use it as a context manager.
+
+    Further columns of ``nodes`` are stored with every copy of the node.
+    """
+
+    def __init__(
+        self, nodes: DataFrame, edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD
+    ) -> None:
+        nodes, edges = pin(nodes), pin(edges)
+        size = row_count(nodes) + row_count(edges)
+        # A shard may hear from every other, so there are never more shards than edges in one.
+        self._slice_edges = max(edges_per_shard, math.isqrt(size))
+        cores = nodes.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, size // _SMALLEST_USEFUL_SHARD)
+        self.count = max(math.ceil(size / self._slice_edges), busy_cores, _MIN_SHARDS)
+        self._layout = self.deliver(pin(self._lay_out(nodes, edges))).persist()
+
+    def _shard(self, node: str, slice_no: Column | int = 0) -> Column:
+        return F.pmod(F.pmod(F.xxhash64(node), self.count) + slice_no, self.count).cast("int")
+
+    def _lay_out(self, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+        degrees = pin(
+            edges.groupBy("dst").agg(
+                F.sum("weight").cast("double").alias("in_degree"),
+                F.ceil(F.count(F.lit(1)) / self._slice_edges).alias("slices"),
+            )
+        )
+        hubs = degrees.where(F.col("slices") > 1).select("dst", "slices")
+        # Edges between two nodes of one home stay there, so a shard can tell which of its own
+        # pairs are not linked.
+        stays = F.col("slices").isNull() | (self._shard("src") == self._shard("dst"))
+        slice_no = F.when(stays, 0).otherwise(F.pmod(F.xxhash64("dst", "src"), F.col("slices")))
+        placed = lookup(edges, hubs, "dst", "left").select(
+            self._shard("dst", slice_no).alias("shard"), "src", "dst", "weight"
+        )
+        loops = nodes.select(self._shard("node"), "node", "node", F.lit(0))
+        rows = pin(block_rows(placed.union(loops), "shard"))
+
+        is_target = F.size("senders") > 0
+        routes = rows.groupBy("node").agg(
+            F.collect_list("shard").alias("readers"),
+            F.collect_list(F.when(is_target, F.col("shard"))).alias("writers"),
+        )
+        facts = nodes.join(routes, "node").join(
+            degrees.select(F.col("dst").alias("node"), "in_degree"), "node", "left"
+        )
+        return lookup(rows, facts.fillna(0, ["in_degree"]), "node").withColumns(
+            {
+                "readers": F.when(is_target, F.col("readers")),
+                "home": F.array(self._shard("node")),
+            }
+        )
+
+    def deliver(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to their ``shard``, one shard per partition."""
+        return rows.repartitionById(self.count, "shard")
+
+    def compute(
+        self,
+        kernel: Callable[[int, pa.Table, pa.Table], pa.Table],
+        columns: Sequence[str],
+        inbox: DataFrame | None = None,
+        schema: str = MESSAGE_SCHEMA,
+    ) -> DataFrame:
+        """Call ``kernel(shard, rows, inbox)`` per shard; its layout rows come sorted by node."""
+
+        def on_cogroup(key: tuple[pa.Scalar, ...], rows: pa.Table, mail: pa.Table) -> pa.Table:
+            return kernel(key[0].as_py(), rows.sort_by("node"), mail)
+
+        def on_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            return on_cogroup(key, rows, pa.table({}))
+
+        shards = self._layout.select("shard", *BLOCK_COLUMNS, *columns).groupBy("shard")
+        if inbox is None:
+            return shards.applyInArrow(on_group, schema)
+        return shards.cogroup(inbox.groupBy("shard")).applyInArrow(on_cogroup, schema)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._layout.unpersist()
