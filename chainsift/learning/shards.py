@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from chainsift.functions.vectors import flat_values
 from chainsift.plans.joins import lookup
 from chainsift.plans.lineage import pin, row_count
+from chainsift.plans.shipping import ship_package
 
 MESSAGE_SCHEMA = "shard int, kind tinyint, node bigint, numbers binary"
 BLOCK_COLUMNS = ("node", "in_degree", "senders", "weights")
@@ -76,6 +77,7 @@ class ShardedGraph:
     def __init__(
         self, nodes: DataFrame, edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD
     ) -> None:
+        ship_package(nodes.sparkSession)
         nodes, edges = pin(nodes), pin(edges)
         size = row_count(nodes) + row_count(edges)
         # A shard may hear from every other, so there are never more shards than edges in one.
@@ -122,8 +124,8 @@ class ShardedGraph:
         )
 
     def deliver(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows to their ``shard``, one shard per partition."""
-        return rows.repartitionById(self.count, "shard")
+        """Shuffle rows to the partition that holds their ``shard``."""
+        return rows.repartition(self.count, "shard")
 
     def compute(
         self,

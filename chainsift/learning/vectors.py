@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.numeric import is_finite
@@ -28,14 +28,19 @@ class Alignment:
         return not any(count for status, count in self.counts.items() if status != "ok")
 
 
+def is_usable(vector: Column, width: int = VECTOR_WIDTH) -> Column:
+    """Whether a vector is exactly ``width`` finite numbers."""
+    return (F.array_size(vector) == width) & F.forall(vector, is_finite)
+
+
 def align_vectors(wallets: DataFrame, saved: DataFrame, width: int = VECTOR_WIDTH) -> Alignment:
-    """Match ``saved`` vectors to ``wallets`` by exact address; a usable one is ``width`` finite numbers."""
+    """Match ``saved`` vectors to ``wallets`` by exact address."""
     current = wallets.select("address", F.lit(True).alias("is_wallet"))
     stored = saved.select("address", "embedding", F.lit(True).alias("is_saved"))
     status = (
         F.when(F.col("is_wallet").isNull(), "stale")
         .when(F.col("is_saved").isNull(), "missing")
-        .when((F.array_size("embedding") == width) & F.forall("embedding", is_finite), "ok")
+        .when(is_usable(F.col("embedding"), width), "ok")
         .otherwise("bad")
     )
     usable = F.when(F.col("status") == "ok", F.col("embedding")).otherwise(zero_vector(width))

@@ -52,7 +52,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
             file_system, location = locate(spark, folder)
             file_system.mkdirs(location)
             file_system.deleteOnExit(location)
-            _own_folders[key] = folder
+            _own_folders[key] = file_system.makeQualified(location).toString()
     return f"{_own_folders[key]}/{name}-{uuid.uuid4().hex}"
 
 

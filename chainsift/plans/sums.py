@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsift.plans.shipping import ship_package
+
 PARTIAL_SCHEMA = "part int, numbers binary"
 
 _FAN_IN = 64
@@ -31,6 +33,7 @@ def tree_sum(partials: DataFrame, parts: int) -> np.ndarray:
     No task, nor the caller, receives more than ``_FAN_IN`` arrays, and they are added in a fixed
     order, so the sum is the same on every run.
     """
+    ship_package(partials.sparkSession)
     while parts > _FAN_IN:
         grouped = partials.withColumn("group", F.floor(F.col("part") / _FAN_IN)).groupBy("group")
         partials = grouped.applyInArrow(_add_group, PARTIAL_SCHEMA)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.graph.model import WalletGraph
+from chainsift.jobs.graphs import FeatureGraph, build_wallet_features
+from chainsift.learning.vectors import align_vectors
 from chainsift.operators.cleaning import clean_transfers
 from chainsift.operators.edges import pair_flows
 from chainsift.operators.scoring import usable_errors
@@ -45,3 +47,18 @@ def plain_graph(spark: SparkSession, folder: str) -> WalletGraph:
 def errors(spark: SparkSession, folder: str, *models: str) -> DataFrame:
     """The usable stored errors of some models or of all."""
     return usable_errors(read_table(spark, folder, "model_errors"), *models)
+
+
+def saved_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The wallet vectors as they were saved."""
+    return read_table(spark, folder, "wallet_vectors")
+
+
+def vectors(spark: SparkSession, folder: str, wallets: DataFrame) -> DataFrame:
+    """A usable vector for each of some wallets: the saved one, or zeros."""
+    return align_vectors(wallets, saved_vectors(spark, folder)).vectors
+
+
+def feature_graph(spark: SparkSession, folder: str) -> FeatureGraph:
+    """The multigraph and the wallets' 29 features, built from the raw transfers."""
+    return build_wallet_features(raw(spark, folder), output(spark))

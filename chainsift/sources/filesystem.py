@@ -33,3 +33,13 @@ def require_paths(spark: SparkSession, *paths: str) -> None:
     missing = [path for path in paths if not exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; it must not exist yet."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
