@@ -7,6 +7,7 @@ from decimal import Context, Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -86,6 +87,17 @@ def column(frame: DataFrame, name: str, key: str = "address") -> dict:
     return {found: row[name] for found, row in keyed(frame, key).items()}
 
 
+def in_order(frame: DataFrame, name: str) -> list:
+    """One column's values in address order."""
+    return [value for _, value in sorted(column(frame, name).items())]
+
+
+def vector_table(spark: SparkSession, addresses: Iterable[str], rows: np.ndarray) -> DataFrame:
+    """The rows of a matrix as each address's ``embedding``."""
+    pairs = list(zip(addresses, rows.tolist(), strict=True))
+    return small_table(spark, pairs, "address string, embedding array<float>")
+
+
 def run_sql(folder: str, name: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:

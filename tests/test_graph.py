@@ -21,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     column,
     graph_of,
+    in_order,
     keyed,
     pay,
     run_sql,
@@ -38,10 +39,6 @@ EDGES = [
 NAMES, COUNTS = brute_force.as_matrix(edge[:2] for edge in EDGES)
 
 
-def in_order(frame, name):
-    return [value for _, value in sorted(column(frame, name).items())]
-
-
 @pytest.fixture(scope="module")
 def graph(spark):
     return graph_of(spark, EDGES)

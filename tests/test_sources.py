@@ -101,7 +101,7 @@ def test_merging_in_batches_or_twice_gives_the_same_store(spark, tmp_path):
 def test_records_are_split_as_the_csv_module_splits_them(spark, tables):
     # Made-up files with every awkward construct, after the real ones.
     awkward = [
-        '﻿a,"b,c"\r\n\r\n"x ""y""","line\r\n\r\nbreak"\r\n,\r\n',
+        '\ufeffa,"b,c"\r\n\r\n"x ""y""","line\r\n\r\nbreak"\r\n,\r\n',
         'a,b\n1,"cut off',
         'a,b\n5" disk,2\n"",\n \n1,2,3\n\n',
         'a\n"' + 'long "" text, ' * 8_000 + '"',
@@ -113,7 +113,7 @@ def test_records_are_split_as_the_csv_module_splits_them(spark, tables):
     texts = [row.csv_text for row in read_table(spark, tables, "transfer_exports").collect()] + awkward
     files = records(exports.parse_exports(export_table(spark, *texts)).orderBy("file_id"))
     for text, found in zip(texts, files, strict=True):
-        stream = io.StringIO((text or "").removeprefix("﻿"), newline="")
+        stream = io.StringIO((text or "").removeprefix("\ufeff"), newline="")
         header, *rows = [row for row in csv.reader(stream) if row] or [[]]
         assert (found["header"], found["records"]) == (header, rows)
 
