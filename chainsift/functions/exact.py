@@ -1,9 +1,11 @@
 """Exact arithmetic on token amounts.
 
 A ``decimal(38,18)`` holds one amount but not a sum of them, and Spark drops the last decimal when
-it subtracts two. An *exact amount* is ``struct<whole, atto>``: whole tokens, and a fraction from 0
-up to one token in units of 10^-18. These structs compare and sort like the numbers they stand for,
-and their sums do not depend on the order of the rows.
+it subtracts two. An *exact amount* is ``struct<whole, fraction>``: whole tokens, and the rest from
+0 up to one token. These structs compare and sort like the numbers they stand for, and their sums do
+not depend on the order of the rows.
+
+Decimal division and remainder cost ten times as much as a floor, so they are avoided throughout.
 """
 
 from decimal import Decimal
@@ -11,59 +13,72 @@ from decimal import Decimal
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-_ATTOS_PER_TOKEN = 10**18
-_WIDE = "decimal(38,0)"
+_WHOLE = "decimal(38,0)"
+_FRACTION = "decimal(18,18)"
+# The widest type with 18 places from which Spark subtracts its floor without losing a place, and
+# the types whose sums and products with a fraction are that wide.
+_ROOMY, _SUMMAND, _FACTOR = "decimal(36,18)", "decimal(26,18)", "decimal(17,0)"
+
+_Parts = tuple[Column, Column]
+
+
+def _pack(whole: Column, fraction: Column) -> Column:
+    return F.struct(whole.cast(_WHOLE).alias("whole"), fraction.cast(_FRACTION).alias("fraction"))
 
 
-def _pack(whole: Column, atto: Column) -> Column:
-    return F.struct(whole.cast(_WIDE).alias("whole"), atto.cast("bigint").alias("atto"))
+def _split(amount: Column) -> _Parts:
+    ordinary = amount.try_cast(_ROOMY)
+    fraction = F.coalesce(ordinary - F.floor(ordinary), F.pmod(amount, F.lit(Decimal(1))))
+    return F.floor(amount), fraction
 
 
-def _carry(whole: Column, atto: Column) -> Column:
-    fraction = F.pmod(atto, F.lit(_ATTOS_PER_TOKEN))
-    return _pack(whole + ((atto - fraction) / _ATTOS_PER_TOKEN).cast(_WIDE), fraction)
+def _carry(whole: Column, fractions: Column) -> _Parts:
+    carried = F.floor(fractions)
+    return whole + carried, fractions - carried
+
+
+def _sum(whole: Column, fraction: Column) -> _Parts:
+    zero = F.lit(0)
+    return _carry(F.coalesce(F.sum(whole), zero), F.coalesce(F.sum(fraction.cast(_SUMMAND)), zero))
 
 
 def of(amount: Column) -> Column:
     """The exact amount of a decimal with up to 18 places."""
-    return _pack(F.floor(amount), F.pmod(amount, F.lit(Decimal(1))) * _ATTOS_PER_TOKEN)
+    return _pack(*_split(amount))
 
 
 def literal(value: Row) -> Column:
     """A collected exact amount as a column."""
-    return _pack(F.lit(value.whole), F.lit(value.atto))
+    return _pack(F.lit(value.whole), F.lit(value.fraction))
 
 
 def add_up(value: Column) -> Column:
     """Aggregate: the sum of exact amounts, 0 if there are none."""
-    zero = F.lit(0)
-    return _carry(
-        F.coalesce(F.sum(value["whole"]), zero), F.coalesce(F.sum(value["atto"].cast(_WIDE)), zero)
-    )
+    return _pack(*_sum(value["whole"], value["fraction"]))
 
 
 def total(amount: Column) -> Column:
     """Aggregate: the exact sum of ``decimal(38,18)`` amounts, 0 if there are none."""
-    return add_up(of(amount))
+    return _pack(*_sum(*_split(amount)))
+
+
+def total_as_double(amount: Column) -> Column:
+    """Aggregate: sum amounts that are not negative exactly, and return a double."""
+    whole, fraction = _sum(*_split(amount))
+    return whole.cast("double") + fraction.cast("double")
 
 
 def minus(left: Column, right: Column) -> Column:
     """The difference of two exact amounts; it may be negative."""
-    return _carry(left["whole"] - right["whole"], (left["atto"] - right["atto"]).cast(_WIDE))
+    return _pack(*_carry(left["whole"] - right["whole"], left["fraction"] - right["fraction"]))
 
 
 def times(value: Column, count: Column) -> Column:
     """An exact amount multiplied by a whole number."""
-    return _carry(value["whole"] * count, value["atto"].cast(_WIDE) * count)
+    return _pack(*_carry(value["whole"] * count, value["fraction"] * count.cast(_FACTOR)))
 
 
 def to_double(value: Column) -> Column:
     """An exact amount as a double; tiny negative amounts keep their precision too."""
-    borrow = (value["whole"] < 0).cast("bigint")
-    fraction = (value["atto"] - borrow * _ATTOS_PER_TOKEN) / float(_ATTOS_PER_TOKEN)
-    return (value["whole"] + borrow).cast("double") + fraction
-
-
-def total_as_double(amount: Column) -> Column:
-    """Aggregate: sum ``decimal(38,18)`` amounts exactly and return a double."""
-    return to_double(total(amount))
+    borrow = (value["whole"] < 0).cast("int")
+    return (value["whole"] + borrow).cast("double") + (value["fraction"] - borrow).cast("double")

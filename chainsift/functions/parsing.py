@@ -7,7 +7,7 @@ AMOUNT_TYPE = "decimal(38,18)"
 SECONDS_PER_DAY = 86_400
 
 _WHOLE_DIGITS = 20
-_FRACTION_DIGITS = 18
+_PLACES = 18
 
 
 def parse_number(text: Column) -> Column:
@@ -32,8 +32,10 @@ def _significant_digits(raw_value: Column) -> Column:
 
 def amount_overflows(raw_value: Column, token_decimal: Column) -> Column:
     """Whether the amount is 10^20 or more, which no ``AMOUNT_TYPE`` column can hold."""
-    whole_digits = F.length(_significant_digits(raw_value)) - number_or_zero(token_decimal)
-    return whole_digits > _WHOLE_DIGITS
+    most_digits = number_or_zero(token_decimal) + _WHOLE_DIGITS
+    # The length of the text clears nearly every row before its digits are looked at.
+    is_long = F.octet_length(F.coalesce(raw_value, F.lit(""))) > most_digits
+    return is_long & (F.octet_length(_significant_digits(raw_value)) > most_digits)
 
 
 def parse_amount(raw_value: Column, token_decimal: Column) -> Column:
@@ -43,10 +45,12 @@ def parse_amount(raw_value: Column, token_decimal: Column) -> Column:
     moved in the text. Unreadable values and decimals count as 0.
     """
     digits = _significant_digits(raw_value)
-    whole_digits = F.length(digits) - number_or_zero(token_decimal)
-    width = F.greatest(whole_digits + _FRACTION_DIGITS, F.lit(0)).cast("int")
-    text = F.concat(F.lit("0"), F.rpad(digits, width, F.lit("0")), F.lit(f"E-{_FRACTION_DIGITS}"))
-    return F.when(whole_digits <= _WHOLE_DIGITS, text.try_cast(AMOUNT_TYPE))
+    whole_digits = F.octet_length(digits) - number_or_zero(token_decimal)
+    # Null stands for too many digits. With no branch here, Spark reads each text only once.
+    too_many = F.lit(_WHOLE_DIGITS + 1)
+    fitting = F.nullif(F.greatest(F.least(whole_digits, too_many), F.lit(-_PLACES)), too_many)
+    shifted = F.rpad(digits, (fitting + _PLACES).cast("int"), F.lit("0"))
+    return F.concat(F.lit("0"), shifted, F.lit(f"E-{_PLACES}")).try_cast(AMOUNT_TYPE)
 
 
 def gas_spent(gas_used: Column, gas_limit: Column) -> Column:

@@ -15,10 +15,14 @@ def zero_vector(width: int = VECTOR_WIDTH) -> Column:
     return F.array_repeat(F.lit(0.0).cast("float"), width)
 
 
+def array_total(numbers: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda running, number: running + number)
+
+
 def dot(left: Column, right: Column) -> Column:
     """The dot product in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda running, product: running + product)
+    return array_total(F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double")))
 
 
 def norm(vector: Column) -> Column:

@@ -7,8 +7,6 @@ neighbourhoods of the hubs, and a path credits a wallet in proportion to its dis
 source (Geisberger, Sanders and Schultes, 2008), so that lying next to a source gains nothing.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +14,17 @@ from chainsift.functions.draws import SEED, shuffle_key
 from chainsift.functions.numeric import floor_div, ratio
 from chainsift.graph.components import connected_components
 from chainsift.graph.model import WalletGraph
-from chainsift.plans.joins import Adjacency, with_group_totals
-from chainsift.plans.lineage import discard, pin, pin_measured, row_count
+from chainsift.graph.searches import MAX_SEARCHES, SUMS, add_sums, search_from
+from chainsift.graph.shards import ShardedGraph
+from chainsift.plans.joins import with_group_totals
+from chainsift.plans.lineage import pin, pin_measured, pinned_result
+from chainsift.plans.parallel import concurrently
 from chainsift.plans.ranking import number_rows
 
 SOURCES_PER_COMPONENT = 384
 
-_SOURCES_PER_PASS = 1_024
-_SEARCH = ["node", "source"]
-_SUMS = ("distance", "searches", "credit")
+# A node carries an entry per search, so these shards are smaller than those of the networks.
+_EDGES_PER_SHARD = 50_000
 
 
 def _lined_up(contacts: DataFrame, seed: int) -> DataFrame:
@@ -34,95 +34,47 @@ def _lined_up(contacts: DataFrame, seed: int) -> DataFrame:
         .groupBy(F.col("dst").alias("node"))
         .agg(F.max(F.struct("degree", "node")).alias("anchor"), F.count(F.lit(1)).alias("degree"))
     )
-    nodes = connected_components(contacts).join(anchors, "node")
+    components, anchors = concurrently(
+        contacts.sparkSession, lambda: connected_components(contacts), lambda: pin(anchors)
+    )
     order = ["anchor", "degree", shuffle_key(seed, "node"), "node"]
+    nodes = components.join(anchors, "node")
     lined_up = number_rows(nodes, order, "place", ["component"], size="component_size")
     return lined_up.select("node", "place", "component_size")
 
 
-def _search(adjacency: Adjacency, sources: DataFrame) -> list[DataFrame]:
-    """Per distance: the nodes at that distance from each source, and their shortest ``paths``."""
-    levels = [pin(sources.select("node", F.col("node").alias("source"), F.lit(1.0).alias("paths")))]
-    while row_count(levels[-1]):
-        arrivals = adjacency.join(levels[-1]).select(F.col("dst").alias("node"), "source", "paths")
-        # In an undirected graph, a neighbour that was already found is in the last two levels.
-        found = [level.select(*_SEARCH, F.lit(float("-inf"))) for level in levels[-2:]]
-        summed = reduce(DataFrame.union, found, arrivals).groupBy(*_SEARCH)
-        levels.append(pin(summed.agg(F.sum("paths").alias("paths")).where(F.col("paths") > 0)))
-    discard(levels.pop())
-    return levels
-
-
-def _with_pull(adjacency: Adjacency, level: DataFrame, outer: DataFrame, distance: int) -> DataFrame:
-    """Add to a level the ``pull`` of all targets behind it, from the next level at ``distance``.
-
-    This is the backward pass of Brandes (2001), with each target weighted by 1 / its distance.
-    """
-    passed = 1 / (F.col("paths") * distance) + F.col("pull")
-    inward = adjacency.join(outer.select(*_SEARCH, passed.alias("pull"))).select(
-        "dst", "source", F.lit(0.0), "pull"
-    )
-    return pin(
-        level.withColumn("pull", F.lit(0.0))
-        .union(inward)
-        .groupBy(*_SEARCH)
-        .agg(F.sum("paths").alias("paths"), F.sum("pull").alias("pull"))
-        .where(F.col("paths") > 0)
-    )
-
-
-def _add_up(parts: list[DataFrame]) -> DataFrame:
-    rows = reduce(DataFrame.unionByName, parts)
-    return pin(rows.groupBy("node").agg(*[F.sum(name).alias(name) for name in _SUMS]))
-
-
-def _search_sums(adjacency: Adjacency, sources: DataFrame, with_credit: bool) -> DataFrame:
-    """Per node, over all sources: summed distance, searches that came by, and path credit."""
-    levels = _search(adjacency, sources)
-    pulled = [level.withColumn("pull", F.lit(0.0)) for level in levels]
-    inner = range(len(levels) - 2, 0, -1) if with_credit else ()
-    for distance in inner:
-        pulled[distance] = _with_pull(adjacency, levels[distance], pulled[distance + 1], distance + 1)
-    parts = [
-        level.select(
-            "node",
-            F.lit(distance).alias("distance"),
-            F.lit(min(distance, 1)).alias("searches"),
-            (2 * distance * F.col("paths") * F.col("pull")).alias("credit"),
-        )
-        for distance, level in enumerate(pulled)
-    ]
-    sums = _add_up(parts)
-    discard(*levels, *[pulled[distance] for distance in inner])
-    return sums
-
-
+@pinned_result
 def _centralities(
-    graph: WalletGraph, sources: int | None, seed: int, with_credit: bool
+    graph: WalletGraph, sources: int | None, seed: int, edges_per_shard: int, with_credit: bool
 ) -> DataFrame:
     contacts = pin(graph.contacts())
+    edges = contacts.select(F.col("node").alias("src"), "dst", F.lit(1).alias("weight"))
     size, place = F.col("component_size"), F.col("place")
     taken = size if sources is None else F.least(size, F.lit(sources))
     # Systematic sampling: a node is a source where place * taken / size passes a whole number.
     scaled = place * taken + floor_div(size, 2)
     source_no = floor_div(scaled, size)
     is_source = floor_div(scaled + taken, size) > source_no
-    nodes, plan = pin_measured(
-        _lined_up(contacts, seed).withColumn(
-            "pass_no", F.when(is_source, floor_div(source_no, _SOURCES_PER_PASS))
-        ),
-        passes=F.max("pass_no") + 1,
+    roles = {
+        "pass_no": F.when(is_source, floor_div(source_no, MAX_SEARCHES)),
+        "search": source_no % MAX_SEARCHES,
+    }
+    passes = F.coalesce(F.max("pass_no") + 1, F.lit(0))
+    (nodes, plan), shards = concurrently(
+        graph.spark,
+        lambda: pin_measured(_lined_up(contacts, seed).withColumns(roles), passes=passes),
+        lambda: ShardedGraph(graph.index.select("node"), edges, edges_per_shard),
     )
-    sums = nodes.select("node", *[F.lit(0).alias(name) for name in _SUMS])
-    with Adjacency(contacts, "node") as adjacency:
-        for pass_no in range(plan["passes"] or 0):
-            part = _search_sums(adjacency, nodes.where(F.col("pass_no") == pass_no), with_credit)
-            sums = _add_up([sums, part]) if pass_no else part
+    sums = nodes.select("node", *[F.lit(0).alias(name) for name in SUMS])
+    with shards:
+        for pass_no in range(plan["passes"]):
+            part = search_from(shards, nodes.where(F.col("pass_no") == pass_no), with_credit)
+            sums = add_sums(sums, part) if pass_no else part
 
     others = float(graph.size - 1)
     closeness = ratio(F.col("searches"), F.col("distance")) * ratio(size - 1, F.lit(others))
     betweenness = ratio(F.col("credit") * size / taken, F.lit(others * (others - 1)))
-    return graph.by_address(nodes.join(sums, "node")).select(
+    return graph.by_address(nodes.join(sums, "node", "left")).select(
         "address",
         "component_size",
         closeness.alias("closeness_centrality"),
@@ -131,14 +83,18 @@ def _centralities(
 
 
 def path_centralities(
-    graph: WalletGraph, sources: int | None = SOURCES_PER_COMPONENT, seed: int = SEED
+    graph: WalletGraph,
+    sources: int | None = SOURCES_PER_COMPONENT,
+    seed: int = SEED,
+    edges_per_shard: int = _EDGES_PER_SHARD,
 ) -> DataFrame:
     """Per wallet: component size, closeness and betweenness. ``sources=None`` makes them exact."""
-    return _centralities(graph, sources, seed, with_credit=True)
+    return _centralities(graph, sources, seed, edges_per_shard, with_credit=True)
 
 
 def closeness(
     graph: WalletGraph, sources: int | None = SOURCES_PER_COMPONENT, seed: int = SEED
 ) -> DataFrame:
     """:func:`path_centralities` without betweenness, at half the cost."""
-    return _centralities(graph, sources, seed, with_credit=False).drop("betweenness_centrality")
+    found = _centralities(graph, sources, seed, _EDGES_PER_SHARD, with_credit=False)
+    return found.drop("betweenness_centrality")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainsift.graph.model import WalletGraph
 from chainsift.plans.joins import lookup, with_group_totals
-from chainsift.plans.lineage import pin
+from chainsift.plans.lineage import pin, pinned_result
 
 _COUNTS = ("cycles_2", "cycles_3", "cycles_4")
 
@@ -42,13 +42,14 @@ def _credit(frame: DataFrame, wallets: list[str], **counts: Column) -> DataFrame
     return frame.select(nodes, *[counts.get(name, F.lit(0)).alias(name) for name in _COUNTS])
 
 
+@pinned_result
 def short_cycles(graph: WalletGraph) -> DataFrame:
     """Per wallet: the directed cycles of exactly 2, 3 and 4 wallets through it, and their sum."""
     contacts = _ranked_contacts(graph)
     downhill = contacts.toDF("top", "mid", "top_pays", "top_is_paid").where("top > mid")
     # "away" marks a wedge that leads top -> mid -> far, and "home" one that leads back.
     wedges = pin(
-        lookup(contacts.toDF("mid", "far", "pays", "is_paid"), downhill, "mid")
+        lookup(contacts.toDF("mid", "far", "pays", "is_paid"), downhill, "mid", salt_by=["far"])
         .where("top > far")
         .select(
             *[F.col(f"{name}.node").alias(name) for name in ("top", "mid", "far")],
@@ -64,14 +65,16 @@ def short_cycles(graph: WalletGraph) -> DataFrame:
     )
     spans = pin(
         wedges.groupBy("top", "far")
-        .agg(F.sum(away).alias("aways"), F.sum(home).alias("homes"), F.sum(away * home).alias("both"))
+        .agg(
+            F.sum(away).alias("aways"), F.sum(home).alias("homes"), F.sum(away * home).alias("both")
+        )
         .join(direct, ["top", "far"], "left")
         .fillna(0)
         .withColumn("triangles", aways * F.col("top_is_paid"))
         .withColumn("squares", aways * homes - F.col("both"))
         .where("triangles + squares > 0")
     )
-    closed = lookup(wedges, spans, ["top", "far"])
+    closed = lookup(wedges, spans, ["top", "far"], salt_by=["mid"])
     credits = [
         _credit(direct, ["top", "far"], cycles_2=F.col("top_pays") * F.col("top_is_paid")),
         _credit(spans, ["top", "far"], cycles_3=F.col("triangles"), cycles_4=F.col("squares")),

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from chainsift.graph.model import WalletGraph
 from chainsift.graph.propagation import spread_minimum
+from chainsift.plans.lineage import pinned_result
 
 
+@pinned_result
 def distances_from(graph: WalletGraph, address: str | None, cost: str = "tx_count") -> DataFrame:
     """Per wallet: the fewest hops from ``address``, and the least summed ``cost`` of the links.
 

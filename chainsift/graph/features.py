@@ -16,6 +16,9 @@ from chainsift.plans.joins import join_all
 from chainsift.plans.lineage import pin
 from chainsift.plans.parallel import concurrently
 
+# The four attributes of a node in the summary graph.
+SUMMARY_ATTRIBUTES = ("pagerank", "in_edges", "scc_size", "day_value_outlier")
+
 # The 29 behaviour features that the anomaly models read, with their types.
 FEATURES = {
     "unique_sender_nodes_count": "bigint",
@@ -105,7 +108,7 @@ def summary_nodes(transfers: DataFrame, graph: WalletGraph) -> DataFrame:
     outliers = sender_day_outliers(sender_days(transfers.where(F.col("src").isNotNull())))
     return (
         join_all(ranks, graph.by_address(senders), components, outliers)
-        .select("address", "pagerank", "in_edges", "scc_size", "day_value_outlier")
+        .select("address", *SUMMARY_ATTRIBUTES)
         .fillna({"in_edges": 0, "day_value_outlier": False})
     )
 
@@ -151,7 +154,7 @@ def wallet_attributes(
         lambda: path_centralities(graph, sources),
         lambda: pagerank(graph, FEATURE_TOLERANCE),
         lambda: distances_from(graph, chain_ends(pairs)[0]),
-        lambda: pin(short_cycles(graph)),
+        lambda: short_cycles(graph),
         lambda: pin(pattern_labels(pairs, profiles)),
         lambda: pin(
             join_all(

@@ -1,5 +1,6 @@
 """The wallet graph with integer nodes, as the iterative algorithms and the models read it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,16 +10,19 @@ from pyspark.sql import functions as F
 from chainsift.functions import exact
 from chainsift.operators.edges import keyed_edges, wallets, with_reverse_edges
 from chainsift.plans.joins import lookup
-from chainsift.plans.lineage import pin, row_count
+from chainsift.plans.lineage import pin, pinned_result, row_count
 from chainsift.plans.ranking import number_rows
 
+LINK_WEIGHTS = ("multiplicity", "tx_count", "amount")
+
 # One pair of wallets may hold a large share of all edges; its copies are made in portions.
 _COPIES_PER_LIST = 100_000
 
 
+@pinned_result
 def index_addresses(addresses: DataFrame) -> DataFrame:
     """Number distinct addresses from 0 in code point order, as ``node``."""
-    return pin(number_rows(addresses.select("address"), ["address"], "node"))
+    return number_rows(addresses.select("address"), ["address"], "node")
 
 
 def index_edges(edges: DataFrame, index: DataFrame) -> DataFrame:
@@ -44,22 +48,22 @@ class WalletGraph:
         """Index distinct ``src`` to ``dst`` links; ``addresses`` may add wallets without links."""
         links = pin(links)
         index = index_addresses(wallets(links) if addresses is None else addresses)
-        return cls(index, pin(index_edges(links, index)))
+        return cls(index, pinned_result(index_edges)(links, index))
 
     @classmethod
-    def from_keyed_edges(cls, edges: DataFrame) -> Self:
-        """Merge parallel edges into links with ``multiplicity``, ``tx_count`` and ``amount``."""
+    def from_keyed_edges(cls, edges: DataFrame, weights: Sequence[str] = LINK_WEIGHTS) -> Self:
+        """Merge parallel edges into links; ``weights`` that are left out are never computed."""
         links = edges.groupBy("src", "dst").agg(
             F.count(F.lit(1)).alias("multiplicity"),
             F.sum("merged_count").alias("tx_count"),
             exact.total_as_double(F.col("amount")).alias("amount"),
         )
-        return cls.from_links(links)
+        return cls.from_links(links.select("src", "dst", *weights))
 
     @classmethod
-    def from_transfers(cls, transfers: DataFrame) -> Self:
+    def from_transfers(cls, transfers: DataFrame, weights: Sequence[str] = LINK_WEIGHTS) -> Self:
         """The graph of the keyed edges of clean transfers."""
-        return cls.from_keyed_edges(keyed_edges(transfers))
+        return cls.from_keyed_edges(keyed_edges(transfers), weights)
 
     @property
     def spark(self) -> SparkSession:

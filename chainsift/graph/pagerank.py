@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chainsift.functions.numeric import ratio
 from chainsift.graph.model import WalletGraph
 from chainsift.plans.joins import Adjacency, with_group_totals
-from chainsift.plans.lineage import discard, pin, pin_measured
+from chainsift.plans.lineage import discard, pin, pin_measured, pinned_result
 
 DAMPING = 0.85
 FINE_TOLERANCE = 1e-8
@@ -15,6 +15,7 @@ FEATURE_TOLERANCE = 1e-4
 _STEPS_PER_PIN = 8
 
 
+@pinned_result
 def pagerank(
     graph: WalletGraph, tolerance: float = FINE_TOLERANCE, all_wallets: bool = False
 ) -> DataFrame:

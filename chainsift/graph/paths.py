@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.operators.edges import with_reverse_edges
-from chainsift.operators.identity import owner_ids, tagged_as
+from chainsift.operators.identity import owner_ids, tagged_as, with_tags
 from chainsift.operators.scoring import worst_first
-from chainsift.plans.joins import lookup
+from chainsift.plans.joins import join_all, lookup
 from chainsift.plans.lineage import pin
 
 _ROUTE = ["exchange_wallet", "deposit_wallet"]
@@ -22,7 +22,8 @@ _ROUTE = ["exchange_wallet", "deposit_wallet"]
 
 def _with_end(edges: DataFrame, end: str, wallets: DataFrame, how: str = "semi") -> DataFrame:
     """The edges whose ``end`` is (semi) or is not (anti) in a one-column table of wallets."""
-    return lookup(edges, wallets.toDF(end).distinct(), end, how).select(*edges.columns)
+    found = lookup(edges, wallets.toDF(end).distinct(), end, how, salt_by=edges.columns)
+    return found.select(*edges.columns)
 
 
 def exchange_paths(
@@ -89,11 +90,25 @@ def route_totals(paths: DataFrame, tags: DataFrame, owners: DataFrame) -> DataFr
     )
 
 
+def path_wallets(
+    paths: DataFrame, labels: DataFrame, tags: DataFrame, owners: DataFrame
+) -> DataFrame:
+    """Per wallet and ``place`` on the exchange paths: how many, and its labels, tags and owner."""
+    places = ["exchange_wallet", "via_1", "via_2", "deposit_wallet"]
+    stops = (
+        paths.unpivot([], places, "place", "address")
+        .groupBy("address", "place")
+        .agg(F.count(F.lit(1)).alias("path_count"))
+    )
+    known = join_all(with_tags(stops, tags), labels, owner_ids(owners))
+    return known.select(*stops.columns, "labels", "tag_labels", "owner_id")
+
+
 def _hops_to_deposit(inner: DataFrame, deposits: DataFrame, limit: int) -> DataFrame:
     """Per wallet (``dst``) within ``limit`` inner edges of a deposit wallet: the fewest needed."""
     near = pin(deposits.select(F.col("address").alias("dst"), F.lit(0).alias("hops_left")))
     for _ in range(limit):
-        before = lookup(inner, near, "dst").select(F.col("src"), F.col("hops_left") + 1)
+        before = lookup(inner, near, "dst", salt_by=["src"]).select("src", F.col("hops_left") + 1)
         near = pin(near.union(before).groupBy("dst").agg(F.min("hops_left").alias("hops_left")))
     return near
 
@@ -158,7 +173,7 @@ def ego_networks(
     worst = targets.orderBy(*worst_first()).limit(centres)
     members = pin(worst.select(F.col("address").alias("centre"), F.col("address").alias("src")))
     for _ in range(radius):
-        neighbours = lookup(contacts, members, "src").select("centre", "dst")
+        neighbours = lookup(contacts, members, "src", salt_by=["dst"]).select("centre", "dst")
         members = pin(members.union(neighbours).distinct())
     leaving = lookup(edges, members, "src")
     touches = (F.col("src") == F.col("centre")) | (F.col("dst") == F.col("centre"))

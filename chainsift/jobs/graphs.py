@@ -13,7 +13,7 @@ from chainsift.graph.communities import communities
 from chainsift.graph.model import WalletGraph, index_addresses, index_edges
 from chainsift.operators import edges
 from chainsift.operators.cleaning import CALL_COLUMNS, clean_transfers, verbatim_transfers
-from chainsift.plans.lineage import pin
+from chainsift.plans.lineage import discard, pin, temporary_pins
 from chainsift.plans.parallel import concurrently
 from chainsift.sources.schemas import STANDARD_FIELDS, missing_columns
 from chainsift.sources.tables import read_csv, read_parquet, write_csv, write_parquet
@@ -21,6 +21,7 @@ from chainsift.sources.tables import read_csv, read_parquet, write_csv, write_pa
 log = logging.getLogger(__name__)
 
 
+@temporary_pins()
 def build_summary_graph(raw: DataFrame, output: str) -> DataFrame:
     """Save a first directed graph of unfamiliar data, as ``nodes`` and ``edges``; return the nodes.
 
@@ -59,7 +60,8 @@ class FeatureGraph:
 
 def load_multigraph(spark: SparkSession, folder: str) -> WalletGraph:
     """The graph of the ``keyed_edges`` saved in a folder."""
-    return WalletGraph.from_keyed_edges(read_parquet(spark, f"{folder}/keyed_edges"))
+    keyed = read_parquet(spark, f"{folder}/keyed_edges")
+    return WalletGraph.from_keyed_edges(keyed, ["multiplicity"])
 
 
 def read_feature_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +87,10 @@ def build_wallet_features(
         return flows
 
     graph, pairs = concurrently(spark, save_multigraph, save_pairs)
-    table = pin(features.wallet_features(transfers, pairs, graph, sources))
-    write_csv(table, output, "wallet_features", ["address"])
+    with temporary_pins():
+        table = pin(features.wallet_features(transfers, pairs, graph, sources))
+        write_csv(table, output, "wallet_features", ["address"])
+    discard(transfers, pairs)
     return FeatureGraph(graph, read_feature_file(spark, output))
 
 
@@ -105,6 +109,7 @@ class PropertyGraph:
         return cls(*[read_parquet(spark, f"{folder}/{name}") for name in names])
 
 
+@temporary_pins()
 def build_property_graph(
     raw: DataFrame, output: str, sources: int | None = SOURCES_PER_COMPONENT
 ) -> PropertyGraph:
@@ -126,6 +131,7 @@ def save_address_order(index: DataFrame, output: str) -> DataFrame:
     return write_parquet(index.withColumnRenamed("node", "node_index"), output, "address_order")
 
 
+@temporary_pins()
 def save_indexed_edges(
     keyed: DataFrame, addresses: DataFrame, output: str, add_reverse: bool = False
 ) -> DataFrame:
@@ -140,6 +146,7 @@ def save_indexed_edges(
     return write_parquet(both.toDF("src_index", "dst_index"), output, "indexed_edges")
 
 
+@temporary_pins()
 def save_communities(graph: WalletGraph, output: str) -> DataFrame:
     """Write each wallet's membership as ``communities``, for the community reports."""
     return write_parquet(communities(graph), output, "communities")

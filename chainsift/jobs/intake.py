@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.operators import cleaning
-from chainsift.plans.lineage import pin, pin_measured
+from chainsift.plans.lineage import pin, pin_measured, temporary_pins
 from chainsift.plans.parallel import concurrently
 from chainsift.plans.ranking import number_rows
 from chainsift.sources import exports, pages
@@ -33,6 +33,7 @@ def collect(responses: DataFrame, period: pages.Period, output: str) -> DataFram
     return entries
 
 
+@temporary_pins()
 def load_exports(files: DataFrame, output: str) -> DataFrame:
     """Load CSV files with differing headers into one typed table, and return it.
 
@@ -55,6 +56,7 @@ def load_export_folder(spark: SparkSession, folder: str, output: str) -> DataFra
     return load_exports(files, output)
 
 
+@temporary_pins()
 def clean(raw: DataFrame, output: str) -> DataFrame:
     """Write the clean ``transfers`` and the ``quarantine`` of dropped rows; return the former."""
     triaged = cleaning.triage(raw)
@@ -82,6 +84,7 @@ class RawTransferStore:
             rows = cleaning.first_copies(conform_raw(raw)).withColumn("origin", F.lit("stored"))
             self._table.write(rows, 0)
 
+    @temporary_pins()
     def merge(self, entries: DataFrame) -> None:
         """Insert the entries that are not stored yet; stored values always win.
 

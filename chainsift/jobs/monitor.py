@@ -9,7 +9,7 @@ from chainsift.operators.edges import netted_edges, pair_flows
 from chainsift.operators.labels import deposit_wallets, pattern_labels
 from chainsift.operators.scoring import risky_wallets
 from chainsift.operators.wallets import contact_profiles
-from chainsift.plans.lineage import pin
+from chainsift.plans.lineage import pin, temporary_pins
 from chainsift.plans.parallel import concurrently
 from chainsift.sources.batches import AppendTable, UpsertTable
 from chainsift.sources.tables import small_table, write_parquet
@@ -44,6 +44,7 @@ class RiskMonitor:
         self.pairs = UpsertTable(spark, f"{folder}/pairs", _PAIR)
         self.labels = UpsertTable(spark, f"{folder}/labels", ["address"])
 
+    @temporary_pins()
     def run(self, raw: DataFrame, errors: DataFrame, owners: DataFrame) -> DataFrame:
         """Take the rows of ``raw`` beyond the last run's, and write and return ``watch_list``."""
         for unfinished in range(self.pairs.next_batch(), self._runs.next_batch()):

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from chainsift.learning.blocks import Block, Groups
+from chainsift.graph.blocks import Block, Groups
 from chainsift.learning.networks import Network
 
 

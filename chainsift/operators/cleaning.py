@@ -62,9 +62,9 @@ def _typed(raw: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("ts").isNull(), "bad_time")
-        .when(F.col("src").isNull() | F.col("dst").isNull(), "blank_address")
+        .when(F.col("src") != F.col("dst"), F.when(_overflows(), "amount_overflow"))
         .when(F.col("src") == F.col("dst"), "self_transfer")
-        .when(_overflows(), "amount_overflow")
+        .otherwise("blank_address")
     )
     return typed.withColumn("reason", reason)
 
@@ -91,7 +91,8 @@ def triage(raw: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     rows = conform_raw(raw).select("*", identity())
     copies = rows.select("identity", "load_seq")
     if seen is not None:
-        again = lookup(seen, copies.select("identity").distinct(), "identity", "semi")
+        # Identities are distinct on both sides, so this join has no hot key.
+        again = seen.join(pin(copies.select("identity").distinct()), "identity", "semi")
         copies = copies.unionByName(again)
     repeated = (
         copies.groupBy("identity")
@@ -100,7 +101,7 @@ def triage(raw: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         .drop("copies")
     )
     is_repeat = F.col("load_seq") > F.col("first_load_seq")
-    return _typed(lookup(rows, repeated, "identity", "left")).withColumns(
+    return _typed(lookup(rows, repeated, "identity", "left", salt_by=["load_seq"])).withColumns(
         {
             "reason": F.when(is_repeat, "repeat").otherwise(F.col("reason")),
             "first_load_seq": F.when(is_repeat, F.col("first_load_seq")),
@@ -133,3 +134,22 @@ def verbatim_transfers(raw: DataFrame) -> DataFrame:
             "dst": F.nullif(F.col("to_address"), F.lit("")),
         }
     ).select(*TRANSFER_COLUMNS)
+
+
+def scaling_check(raw: DataFrame) -> DataFrame:
+    """Per stated number of ``decimals``: its transfers, and the range of their scaled amounts.
+
+    A source that misreports the decimals shows up as a group whose amounts are far off the others'.
+    """
+    decimals = parsing.number_or_zero(F.col("token_decimal")).alias("decimals")
+    return (
+        _typed(first_copies(conform_raw(raw)))
+        .groupBy(decimals)
+        .agg(
+            F.count(F.lit(1)).alias("transfer_count"),
+            F.count_if(F.col("amount") == 0).alias("zero_count"),
+            F.count_if(F.col("amount").isNull()).alias("overflow_count"),
+            F.min(F.nullif(F.col("amount"), F.lit(0))).alias("min_positive_amount"),
+            F.max("amount").alias("max_amount"),
+        )
+    )

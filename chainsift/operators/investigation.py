@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainsift.functions import exact
 from chainsift.functions.numeric import ratio
 from chainsift.operators.cleaning import CALL_COLUMNS, CHAIN_ORDER
+from chainsift.operators.edges import pair_sides
 from chainsift.operators.identity import owner_ids
 from chainsift.operators.scoring import worst_first
 from chainsift.operators.wallets import direction, legs, received, sent
@@ -31,7 +32,7 @@ def select_targets(scores: DataFrame, fallback: int = 5) -> DataFrame:
 
 def target_history(transfers: DataFrame, targets: DataFrame) -> DataFrame:
     """The transfers that each target sent or received, as its legs."""
-    return lookup(legs(transfers), targets, "address", "semi")
+    return lookup(legs(transfers), targets, "address", "semi", salt_by=["load_seq"])
 
 
 def profile_targets(targets: DataFrame, history: DataFrame) -> DataFrame:
@@ -111,10 +112,9 @@ def call_profile(history: DataFrame, k: int = REPORT_ROWS, call_data_k: int = 5)
     """
     present = [name for name in CALL_COLUMNS if name in history.columns]
     fields = F.create_map(*[part for name in present for part in (F.lit(name), F.col(name))])
+    values = F.explode(fields.cast("map<string,string>")).alias("field_name", "field_value")
     counts = (
-        history.select(
-            "address", F.explode(fields.cast("map<string,string>")).alias("field_name", "field_value")
-        )
+        history.select("address", values)
         .where(F.col("field_value") != "")
         .groupBy("address", "field_name", "field_value")
         .agg(F.count(F.lit(1)).alias("transfer_count"))
@@ -154,3 +154,41 @@ def risk_ranking(
         "labels",
         "owner_id",
     )
+
+
+def case_types(
+    risky: DataFrame, pairs: DataFrame, deposits: DataFrame, bursts: DataFrame
+) -> DataFrame:
+    """Sort the risky wallets that have transfers into the kinds that investigators meet most.
+
+    ``case_type`` is the first that applies: 'batch_sender' for a wallet with a day in ``bursts``,
+    'deposit_wallet' for one in ``deposits``, 'exchange_funded' for one that got over half of what
+    it received from exchange wallets, and otherwise 'other'.
+    """
+    exchanges = deposits.select(F.col("exchange_address").alias("counterparty")).distinct()
+    marked = exchanges.withColumn("is_exchange", F.lit(True))
+    sides = lookup(pair_sides(pairs), risky, "address", salt_by=["counterparty"])
+    funding = (
+        lookup(sides, marked, "counterparty", "left")
+        .groupBy("address", "recon_mse")
+        .agg(
+            exact.add_up(F.col("received")).alias("received"),
+            exact.add_up(F.when(F.col("is_exchange"), F.col("received"))).alias("withdrawn"),
+        )
+    )
+    burst_days = bursts.groupBy("address").agg(F.count(F.lit(1)).alias("burst_days"))
+    all_received, withdrawn = F.col("received"), F.col("withdrawn")
+    case_type = (
+        F.when(F.col("burst_days").isNotNull(), "batch_sender")
+        .when(F.col("exchange_address").isNotNull(), "deposit_wallet")
+        .when(exact.times(withdrawn, F.lit(2)) > all_received, "exchange_funded")
+        .otherwise("other")
+    )
+    return join_all(funding, burst_days, deposits.select("address", "exchange_address")).select(
+        "address",
+        "recon_mse",
+        case_type.alias("case_type"),
+        F.coalesce("burst_days", F.lit(0)).alias("burst_days"),
+        "exchange_address",
+        ratio(exact.to_double(withdrawn), exact.to_double(all_received)).alias("exchange_share"),
+    )

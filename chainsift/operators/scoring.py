@@ -66,7 +66,7 @@ def _standardised(errors: DataFrame, *more_statistics: Column) -> DataFrame:
         "anomaly_z2": beyond(offset, deviation, 2),
         "anomaly_z3": beyond(offset, deviation, 3),
     }
-    scored = lookup(errors, statistics, "model_name").withColumns(scores)
+    scored = lookup(errors, statistics, "model_name", salt_by=["address"]).withColumns(scores)
     return scored.drop("mean", "sample_std", "std")
 
 

@@ -15,6 +15,7 @@ _DEFAULT_HOT_KEY_ROWS = 1_000_000
 _MAX_HOT_KEYS = 100_000
 _MAX_BROADCAST_ROWS = 2_000_000
 _SALT = "_salt"
+_PLACE = ("_metadata.file_name", "_metadata.row_index")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -36,21 +37,23 @@ def _with_salt_counts(frame: DataFrame, hot: DataFrame, keys: list[str]) -> Data
     return keyed.join(F.broadcast(hot), "_key", "left").fillna(1, ["_salts"]).drop("_key")
 
 
-def _salt_hot_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Deal each hot key's pinned rows over as many salts as it needs; other keys get salt 0.
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with too many rows for one task, and how many salts each needs.
 
-    Returns the salted rows and the hot keys. A key is hot above a share of all rows, so there are
-    at most ``_MAX_HOT_KEYS`` of them and they are always safe to broadcast.
+    There are at most ``_MAX_HOT_KEYS``, so they are always safe to broadcast. Any key beyond those
+    holds less than that fraction of the rows, and is joined without a salt.
     """
-    configured = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    per_salt = max(configured, row_count(rows) // _MAX_HOT_KEYS)
+    per_salt = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     salts = F.ceil(F.count(F.lit(1)) / per_salt).alias("_salts")
     counts = rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
-    hot = pin(counts.select(F.struct(*keys).alias("_key"), "_salts"))
-    # A row's place in its file tells even identical rows apart and is the same on every retry.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    placed = _with_salt_counts(rows.withColumn(_SALT, place), hot, keys)
-    return placed.withColumn(_SALT, F.pmod(_SALT, "_salts")).drop("_salts"), hot
+    hottest = counts.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
+    return pin(hottest.select(F.struct(*keys).alias("_key"), "_salts"))
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: list[str], salt_by: Sequence[str]) -> DataFrame:
+    """Deal each hot key's rows over its salts, the same way on every retry; others get salt 0."""
+    placed = _with_salt_counts(rows.withColumn(_SALT, F.xxhash64(*salt_by)), hot, keys)
+    return placed.withColumn(_SALT, F.pmod(_SALT, "_salts")).drop("_salts")
 
 
 def _copy_per_salt(table: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,19 +62,29 @@ def _copy_per_salt(table: DataFrame, hot: DataFrame, keys: list[str]) -> DataFra
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to ``table``; ``how`` is inner, left, semi or anti.
 
     The table is measured first. A small one is broadcast. Otherwise the hot keys of ``rows`` are
-    salted, and only the table's rows for those keys are copied.
+    salted, and only the table's rows for those keys are copied. ``salt_by`` names columns that tell
+    the rows of one key apart. Without it, the rows are pinned and told apart by their place.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = pin(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salted, hot = _salt_hot_keys(pin(rows), keys)
-    return salted.join(_copy_per_salt(table, hot, keys), [*keys, _SALT], how).drop(_SALT)
+    if not salt_by:
+        rows, salt_by = pin(rows), _PLACE
+    hot = _hot_keys(rows, keys)
+    if not row_count(hot):
+        return rows.join(table, keys, how)
+    copies = _copy_per_salt(table, hot, keys)
+    return _salted(rows, hot, keys, salt_by).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_group_totals(pinned: DataFrame, key: str, *totals: Column) -> DataFrame:
@@ -94,7 +107,8 @@ class Adjacency:
         self._edges = pin(edges)
         self._hot = None
         if not fits_broadcast(self._edges):
-            salted, self._hot = _salt_hot_keys(self._edges, [key])
+            self._hot = _hot_keys(self._edges, [key])
+            salted = _salted(self._edges, self._hot, [key], _PLACE)
             self._edges = salted.repartition(key, _SALT).sortWithinPartitions(key, _SALT).persist()
 
     def join(self, state: DataFrame, how: str = "inner") -> DataFrame:

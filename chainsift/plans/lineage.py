@@ -8,8 +8,12 @@ size, so every broadcast decision downstream rests on real numbers.
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +23,8 @@ from chainsift.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_Arguments = ParamSpec("_Arguments")
+
 
 @dataclass(frozen=True)
 class _Stored:
@@ -27,6 +33,7 @@ class _Stored:
 
 
 _stored: WeakKeyDictionary[DataFrame, _Stored] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_pins")
 _own_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -73,6 +80,7 @@ def pin_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[
     values = dict(observation.get)
     pinned = spark.read.schema(frame.schema).parquet(path)
     _stored[pinned] = _Stored(path, values.pop("_rows"))
+    _temporary.get([]).append(pinned)
     return pinned, values
 
 
@@ -97,3 +105,27 @@ def discard(*pinned: DataFrame) -> None:
     for frame in pinned:
         file_system, location = locate(frame.sparkSession, _stored.pop(frame).path)
         file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_pins() -> Iterator[None]:
+    """Discard all that a block, or a decorated function, has pinned when it ends."""
+    made: list[DataFrame] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        discard(*[frame for frame in made if frame in _stored])
+
+
+def pinned_result(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Decorate a function so that its result is pinned, and the pins on the way there are freed."""
+
+    @wraps(build)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        caller = copy_context()
+        with temporary_pins():
+            return caller.run(pin_measured, build(*args, **kwargs))[0]
+
+    return run

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,9 @@ def concurrently(spark: SparkSession, *work: Callable[[], Any]) -> list[Any]:
 
     The last steps of a graph loop touch few rows; running loops together fills the idle executors.
     """
+    targets = [inheritable_thread_target(spark)(item) for item in work]
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(item)) for item in work]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 

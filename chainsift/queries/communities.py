@@ -3,15 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.graph import community_profiles as profiles
+from chainsift.graph.communities import communities
+from chainsift.graph.model import WalletGraph
 from chainsift.jobs.graphs import save_communities
 from chainsift.operators.scoring import risky_wallets
+from chainsift.operators.wallets import wallet_neighbours
+from chainsift.plans.lineage import pin
+from chainsift.plans.parallel import concurrently
 from chainsift.queries import inputs
 from chainsift.sources.tables import read_table
 
 
-def _members(spark: SparkSession, folder: str) -> DataFrame:
-    membership = wallet_communities(spark, folder)
-    return profiles.weighted_members(membership, inputs.transfers(spark, folder))
+def _transfers(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    return pin(inputs.transfers(spark, folder).select("src", "dst", "tx_hash", *more))
+
+
+def _members(transfers: DataFrame) -> DataFrame:
+    membership, neighbours = concurrently(
+        transfers.sparkSession,
+        lambda: communities(WalletGraph.from_links(transfers.select("src", "dst").distinct())),
+        lambda: wallet_neighbours(transfers),
+    )
+    return profiles.weighted_members(membership, neighbours)
 
 
 def wallet_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,19 +35,19 @@ def wallet_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def community_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each community's central wallet, size, density, inner transfers and anomalous wallets."""
     anomalous = risky_wallets(read_table(spark, sf_dir, "model_errors"))
-    transfers = inputs.transfers(spark, sf_dir)
-    return profiles.community_statistics(_members(spark, sf_dir), transfers, anomalous)
+    transfers = _transfers(spark, sf_dir, "load_seq", "amount")
+    return profiles.community_statistics(_members(transfers), transfers, anomalous)
 
 
 def community_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each community's centre vector, and its mean cosine to the other communities."""
-    members = _members(spark, sf_dir)
+    members = _members(_transfers(spark, sf_dir))
     centres = profiles.centre_vectors(members, inputs.vectors(spark, sf_dir, members))
     return profiles.community_similarity(centres)
 
 
 def centre_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each wallet's vector fits the centre of its community."""
-    members = _members(spark, sf_dir)
+    members = _members(_transfers(spark, sf_dir))
     vectors = inputs.vectors(spark, sf_dir, members)
     return profiles.centre_similarity(members, vectors, profiles.centre_vectors(members, vectors))

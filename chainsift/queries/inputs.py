@@ -34,9 +34,9 @@ def pairs_and_profiles(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     return pairs, pin(contact_profiles(pairs))
 
 
-def graph(spark: SparkSession, folder: str) -> WalletGraph:
-    """The wallet graph, with weights on its links."""
-    return WalletGraph.from_transfers(transfers(spark, folder))
+def graph(spark: SparkSession, folder: str, weight: str = "multiplicity") -> WalletGraph:
+    """The wallet graph, with one weight on its links."""
+    return WalletGraph.from_transfers(transfers(spark, folder), [weight])
 
 
 def plain_graph(spark: SparkSession, folder: str) -> WalletGraph:

@@ -33,6 +33,11 @@ def rejected_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaning.rejected(cleaning.triage(inputs.raw(spark, sf_dir)))
 
 
+def amount_scaling_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The range of the scaled amounts for each number of decimals that the rows state."""
+    return cleaning.scaling_check(inputs.raw(spark, sf_dir))
+
+
 def merge_collected_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored transfers after the landed pages are merged in, and where each came from."""
     raw, pages = inputs.raw(spark, sf_dir), read_table(spark, sf_dir, "api_pages")

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.graph import paths
 from chainsift.operators import investigation
-from chainsift.operators.edges import directed_edges
-from chainsift.operators.labels import pattern_labels
-from chainsift.operators.scoring import ATTENTION_MODEL, MEAN_MODEL, deviation_scores
+from chainsift.operators.cleaning import CALL_COLUMNS
+from chainsift.operators.days import burst_distributors
+from chainsift.operators.edges import directed_edges, pair_flows
+from chainsift.operators.labels import deposit_wallets, pattern_labels
+from chainsift.operators.scoring import ATTENTION_MODEL, MEAN_MODEL, deviation_scores, risky_wallets
+from chainsift.operators.wallets import contact_profiles
+from chainsift.plans.lineage import pin
 from chainsift.queries import inputs
 from chainsift.sources.tables import read_table
 
@@ -57,6 +61,18 @@ def ego_networks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return paths.ego_networks(edges, _targets(spark, sf_dir))
 
 
+def anomaly_case_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """High-error wallets sorted into batch senders, deposit wallets and exchange-funded ones."""
+    transfers = pin(inputs.transfers(spark, sf_dir).drop("tx_hash", *CALL_COLUMNS))
+    pairs = pin(pair_flows(transfers))
+    return investigation.case_types(
+        risky_wallets(read_table(spark, sf_dir, "model_errors")),
+        pairs,
+        deposit_wallets(pin(contact_profiles(pairs))),
+        burst_distributors(transfers),
+    )
+
+
 def risk_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All wallets by stored attention-model error, beside their flows, labels and owner."""
     pairs, profiles = inputs.pairs_and_profiles(spark, sf_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.jobs import detection, validation
+from chainsift.jobs import detection, graphs, validation
 from chainsift.learning import links, projection
 from chainsift.learning.training import Training
 from chainsift.operators.edges import wallets
@@ -43,6 +43,15 @@ def gat_reconstruction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _reconstruct(spark, sf_dir, "gat")
 
 
+def summary_graph_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each summary graph node's error under the saved autoencoder of its four attributes."""
+    folder = inputs.output(spark)
+    graphs.build_summary_graph(inputs.raw(spark, sf_dir), folder)
+    nodes, edges = graphs.load_summary_graph(spark, folder)
+    checkpoints = read_table(spark, sf_dir, "model_weights")
+    return validation.score_summary_graph(nodes, edges, checkpoints, "gcn_narrow")
+
+
 def score_validation_wallets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All saved checkpoints' errors, with flags for held-out wallets far above the mean."""
     graph = inputs.graph(spark, sf_dir)

@@ -7,8 +7,9 @@ from chainsift.jobs.monitor import RiskMonitor
 from chainsift.jobs.review import reconcile
 from chainsift.operators.edges import netted_edges, wallets
 from chainsift.operators.identity import identify
-from chainsift.operators.labels import deposit_wallets
+from chainsift.operators.labels import deposit_wallets, pattern_labels
 from chainsift.operators.scoring import risky_wallets
+from chainsift.plans.parallel import concurrently
 from chainsift.queries import inputs
 from chainsift.sources.tables import read_table
 from chainsift.streaming.backfill import deliveries
@@ -33,6 +34,17 @@ def exchange_route_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return paths.route_totals(exchange_paths(spark, sf_dir), *_tags_and_owners(spark, sf_dir))
 
 
+def exchange_path_wallets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The wallets on the exchange-to-deposit routes, with their place, labels, tags and owner."""
+    pairs, profiles = inputs.pairs_and_profiles(spark, sf_dir)
+    routes, labels = concurrently(
+        spark,
+        lambda: paths.exchange_paths(netted_edges(pairs), deposit_wallets(profiles)),
+        lambda: pattern_labels(pairs, profiles),
+    )
+    return paths.path_wallets(routes, labels, *_tags_and_owners(spark, sf_dir))
+
+
 def risky_deposit_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The paths of up to three hops from high-error wallets to deposit wallets."""
     risky = risky_wallets(read_table(spark, sf_dir, "model_errors"))

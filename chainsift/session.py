@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Graph loops build many small plans, and recording every call site doubles that cost.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each step of a loop can then reuse the code that was compiled for the step before.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Running totals never forget a wallet, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,5 +41,9 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
+            # Local jobs are many short tasks: small memory pages and cheap collections suit them.
+            "spark.buffer.pageSize": "2m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
+            "spark.python.unix.domain.socket.enabled": "true",
         }
     )

@@ -82,7 +82,8 @@ class UpsertTable(AppendTable):
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted``, a table of some of the key columns."""
-        return self._latest(lookup(self._versions(None), wanted, wanted.columns, "semi"))
+        found = lookup(self._versions(None), wanted, wanted.columns, "semi", salt_by=self.keys)
+        return self._latest(found)
 
     def _versions(self, before: int | None) -> DataFrame:
         batches = self.batches(before)

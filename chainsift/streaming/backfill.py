@@ -19,7 +19,7 @@ def deliveries(raw: DataFrame, count: int) -> list[DataFrame]:
     return [raw.where(~earlier & within) for earlier, within in pairwise(before_cut)]
 
 
-def backfill(raw: DataFrame, intake: TransferIntake, *views: LiveView, portions: int = 3) -> None:
+def backfill(raw: DataFrame, intake: TransferIntake, *views: LiveView, portions: int = 2) -> None:
     """Land ``raw`` in the inbox portion by portion; the intake and the views follow each."""
     for delivery in deliveries(conform_raw(raw), portions):
         delivery.write.mode("append").parquet(intake.inbox)

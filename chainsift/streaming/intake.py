@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.operators.cleaning import TRANSFER_COLUMNS
+from chainsift.plans.lineage import temporary_pins
 from chainsift.sources.schemas import RAW_SCHEMA
 from chainsift.streaming.ledger import TransferLedger
 
@@ -17,8 +18,13 @@ def drain(
     After a failure Spark repeats the open batch under the same number, so a sink that writes by
     batch number sees every row exactly once.
     """
+
+    def consume(rows: DataFrame, batch: int) -> None:
+        with temporary_pins():
+            sink(rows, batch)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(sink).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(consume).trigger(availableNow=True).start().awaitTermination()
 
 
 class TransferIntake:

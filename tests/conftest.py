@@ -13,7 +13,7 @@ from tests.support import AS_IF_LARGE, settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(cores=4)
+    session = local_session(cores=4, memory="3g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

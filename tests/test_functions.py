@@ -25,8 +25,8 @@ def evaluate(spark, expression, rows, schema):
 
 
 def as_fraction(value):
-    assert 0 <= value.atto < 10**18
-    return Fraction(value.whole) + Fraction(value.atto, 10**18)
+    assert 0 <= value.fraction < 1
+    return Fraction(value.whole) + Fraction(value.fraction)
 
 
 def test_numbers_are_one_to_eleven_ascii_digits(spark):

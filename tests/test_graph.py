@@ -12,7 +12,9 @@ from chainsift.graph.components import strong_components
 from chainsift.graph.cycles import short_cycles
 from chainsift.graph.distances import distances_from
 from chainsift.graph.pagerank import pagerank
+from chainsift.graph.searches import MAX_SEARCHES
 from chainsift.operators.edges import directed_edges
+from chainsift.operators.wallets import wallet_neighbours
 from chainsift.queries import inputs
 from chainsift.sources.tables import small_table
 from tests import brute_force
@@ -86,11 +88,28 @@ def test_hops_and_weights_may_take_different_paths(spark, graph):
     assert distances_from(detour, "a").where("address = 'c'").first() == ("c", 1, 2)
 
 
-@pytest.mark.usefixtures("any_size")
-def test_exact_centralities(graph):
-    found = path_centralities(graph, sources=None)
-    for name, expected in zip(found.columns[1:], brute_force.path_centralities(COUNTS), strict=True):
-        assert in_order(found, name) == pytest.approx(expected, rel=1e-9, abs=0)
+def assert_exact_centralities(found, counts):
+    expected = brute_force.path_centralities(counts)
+    for name, values in zip(found.columns[1:], expected, strict=True):
+        assert in_order(found, name) == pytest.approx(values, rel=1e-9, abs=0)
+
+
+def test_exact_centralities_with_hubs_cut_into_slices(spark):
+    spokes = [(hub, f"w{no:03}", 1) for hub in ("ring0", "tail1") for no in range(10, 60)]
+    graph, edges = graph_of(spark, EDGES + spokes), [edge[:2] for edge in EDGES + spokes]
+    with settings(spark, AS_IF_LARGE):
+        found = path_centralities(graph, sources=None, edges_per_shard=20)
+    assert_exact_centralities(found, brute_force.as_matrix(edges)[1])
+
+
+def test_small_components_are_exact_by_default(graph):
+    assert_exact_centralities(path_centralities(graph), COUNTS)
+
+
+def test_exact_centralities_over_several_passes(spark, tables, table_counts):
+    assert len(table_counts) > MAX_SEARCHES
+    found = path_centralities(inputs.plain_graph(spark, tables), sources=None)
+    assert_exact_centralities(found, table_counts)
 
 
 def test_estimated_centralities_stay_within_their_stated_error(spark, tables, table_counts):
@@ -131,7 +150,7 @@ def test_community_profiles(spark):
     transfers = transfers_of(spark, [pay("a", "b", 1), pay("b", "a", 3), pay("b", "c"), pay("c", "d")])
     homes = [("a", "a"), ("b", "a"), ("c", "c"), ("d", "d")]
     membership = small_table(spark, homes, "address string, community string")
-    members = community_profiles.weighted_members(membership, transfers)
+    members = community_profiles.weighted_members(membership, wallet_neighbours(transfers))
     statistics = community_profiles.community_statistics(members, transfers, members.where("address = 'b'"))
     assert_same_rows(
         statistics.where("community < 'd'").collect(),

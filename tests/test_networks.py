@@ -5,13 +5,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chainsift.graph.blocks import Block
+from chainsift.graph.shards import ShardedGraph
 from chainsift.jobs.validation import CHECKPOINT_MODELS
 from chainsift.learning import networks
-from chainsift.learning.blocks import Block
 from chainsift.learning.checkpoints import CheckpointError, load_weights, weights_table
 from chainsift.learning.losses import draw_non_edges
 from chainsift.learning.minibatch import SampledGraph, batch_gradient
-from chainsift.learning.shards import ShardedGraph
 from chainsift.learning.training import Training, train
 from chainsift.learning.whole_graph import WholeGraph
 from chainsift.sources.tables import read_table
@@ -25,6 +25,7 @@ INPUTS = np.random.default_rng(0).normal(size=(len(NAMES), 64)).astype(np.float3
 
 # Small enough that the hub's 59 senders are cut into several slices.
 TINY_SHARDS = 20
+WITH_AND_WITHOUT_SLICES = pytest.mark.parametrize("shard_size", [TINY_SHARDS, 1000])
 
 
 @pytest.fixture(scope="module")
@@ -57,18 +58,20 @@ def as_one_batch(is_seed):
 
 
 def assert_gradient_matches_slope(network, tally_at, link_weight):
-    flat = network.fresh_weights(1)
+    # Fresh biases are 0, which puts some attention scores on the kink, where there is no slope.
+    flat = network.fresh_weights(1) + 0.01 * np.random.default_rng(3).normal(size=network.size)
     nudge = 1e-7 * np.random.default_rng(2).normal(size=network.size)
     above, below = (tally_at(flat + sign * nudge)[-2:] @ [1, link_weight] for sign in (1, -1))
     assert tally_at(flat)[:-2] @ nudge == pytest.approx((above - below) / 2, rel=1e-5, abs=0)
 
 
+@WITH_AND_WITHOUT_SLICES
 @pytest.mark.parametrize("kind", CHECKPOINT_MODELS)
-def test_sharded_errors_equal_dense_ones(graph, vectors, checkpoints, kind):
+def test_sharded_errors_equal_dense_ones(graph, vectors, checkpoints, kind, shard_size):
     network = CHECKPOINT_MODELS[kind]
     weights = load_weights(checkpoints, kind, network)
     weight = F.lit(1) if kind == "gcn" else None
-    with WholeGraph(graph, vectors, weight, edges_per_shard=TINY_SHARDS) as whole:
+    with WholeGraph(graph, vectors, weight, edges_per_shard=shard_size) as whole:
         found = in_order(whole.errors(network, weights), "recon_mse")
     expected = brute_force.reconstruction_errors(kind, COUNTS, INPUTS, weights)
     assert found == pytest.approx(expected, rel=1e-10)
@@ -86,11 +89,12 @@ def test_no_shard_holds_a_whole_hub(spark):
     assert max(sizes) < 400
 
 
+@WITH_AND_WITHOUT_SLICES
 @pytest.mark.parametrize("name", ["CONVOLUTION", "MEAN_LINEAR", "ATTENTION_LINEAR"])
-def test_the_sharded_gradient_equals_that_of_one_block(graph, vectors, name):
+def test_the_sharded_gradient_equals_that_of_one_block(graph, vectors, name, shard_size):
     network = getattr(networks, f"{name}_NETWORK")
     flat, rows = network.fresh_weights(1), as_one_batch([address < "w030" for address in NAMES])
-    with WholeGraph(graph, vectors, None, F.col("address") < "w030", TINY_SHARDS) as whole:
+    with WholeGraph(graph, vectors, None, F.col("address") < "w030", shard_size) as whole:
         sharded = whole.gradient(network, Training(seed=5), 7, flat)
     np.testing.assert_allclose(sharded, batch_gradient(network, flat, 0, (5, 7), rows), atol=1e-12)
     assert_gradient_matches_slope(network, lambda at: batch_gradient(network, at, 0, (5, 7), rows), 0)

@@ -13,6 +13,7 @@ from chainsift.operators.cleaning import clean_transfers
 from chainsift.operators.edges import directed_edges
 from chainsift.plans import lineage
 from chainsift.plans.joins import Adjacency, lookup
+from chainsift.plans.parallel import concurrently
 from chainsift.plans.ranking import number_rows, row_at, running_total, top_k
 from chainsift.plans.sums import PARTIAL_SCHEMA, tree_sum
 from chainsift.sources.tables import read_table, small_table
@@ -45,6 +46,23 @@ def test_pinned_tables_live_in_the_named_shared_folder(spark, tmp_path):
     assert tmp_path.exists() and not any(path.exists() for path in files)
 
 
+def test_only_the_result_outlives_the_pins_of_its_threads(spark):
+    given, steps = lineage.pin(spark.range(3)), []
+
+    @lineage.pinned_result
+    def doubled():
+        steps.extend(concurrently(spark, lambda: lineage.pin(given.where("id > 0"))))
+        return lineage.pin(given).union(steps[0])
+
+    def is_stored(frame):
+        return all(Path(urlparse(name).path).exists() for name in frame.inputFiles())
+
+    with lineage.temporary_pins():
+        result = doubled()
+        assert (result.count(), is_stored(steps[0])) == (5, False)
+    assert is_stored(given) and not is_stored(result)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=lineage.CHECKPOINT_SETTING):
@@ -52,10 +70,12 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 @pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("salt_by", [(), ("value",)])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_equals_a_plain_join(spark, skewed, how):
-    table = small_table(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d")], "key bigint, tag string")
-    found = lookup(skewed, table, "key", how)
+def test_lookup_equals_a_plain_join(spark, skewed, how, salt_by):
+    tags = [(0, "a"), (0, "b"), (3, "c"), (None, "d")]
+    table = small_table(spark, tags, "key bigint, tag string")
+    found = lookup(skewed, table, "key", how, salt_by)
     assert_same_rows(found.collect(), skewed.join(table, "key", how).collect())
 
 
