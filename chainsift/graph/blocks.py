@@ -23,7 +23,9 @@ class Groups:
         self.keys, starts, sizes = np.unique(keys[order], return_index=True, return_counts=True)
         self.of_row = np.searchsorted(self.keys, keys)
         same_size = [(np.flatnonzero(sizes == size), np.arange(size)) for size in np.unique(sizes)]
-        self.batches = [(groups, order[starts[groups, None] + steps]) for groups, steps in same_size]
+        self.batches = [
+            (groups, order[starts[groups, None] + steps]) for groups, steps in same_size
+        ]
 
     def _reduce(self, operation: np.ufunc, rows: np.ndarray) -> np.ndarray:
         result = np.empty((len(self.keys), *rows.shape[1:]), rows.dtype)
@@ -46,7 +48,7 @@ class Groups:
         return dense
 
     def softmax(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's softmax share within its group, and each group's log of summed exponentials."""
+        """Each row's softmax share within its group, and the log of each group's denominator."""
         peak = self.max(scores)
         raised = np.exp(scores - peak[self.of_row])
         total = self.sum(raised)
@@ -55,7 +57,7 @@ class Groups:
 
 @dataclass(frozen=True)
 class Block:
-    """Some edges and the ``nodes`` at their ends, ascending; ``src`` and ``dst`` are positions there.
+    """Some edges, as ``src`` and ``dst`` positions among the ascending ``nodes`` at their ends.
 
     A node that is *at home* in the block has a loop of weight 0 among the edges. ``in_degree`` is
     the summed weight of all edges into a node, those in other blocks included.
@@ -69,7 +71,7 @@ class Block:
 
     @classmethod
     def from_rows(cls, rows: pa.Table) -> Self:
-        """Build from rows sorted by ``node``, with ``in_degree`` and lists ``senders`` and ``weights``."""
+        """Build from rows by ascending ``node``: ``in_degree``, ``senders`` and ``weights``."""
         nodes = rows["node"].to_numpy()
         return cls(
             nodes,

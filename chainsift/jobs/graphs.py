@@ -1,4 +1,4 @@
-"""Jobs that build graphs and wallet tables from raw transfers, and the readers of what they save."""
+"""Jobs that build graphs and wallet tables from raw transfers, and readers of what they save."""
 
 import logging
 from dataclasses import dataclass

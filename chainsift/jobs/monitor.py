@@ -1,4 +1,4 @@
-"""Regular monitoring: take in new transfers, refresh graph and labels, and list where risk leads."""
+"""Regular monitoring: take in new transfers, refresh graph and labels, and trace the risk."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

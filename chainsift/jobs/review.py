@@ -82,7 +82,9 @@ def compare_result_files(spark: SparkSession, path_a: str, path_b: str, output:
     return compare_models(first.union(second), "a", "b", output)
 
 
-def investigate(spark: SparkSession, errors_path: str, transfers_path: str, output: str) -> DataFrame:
+def investigate(
+    spark: SparkSession, errors_path: str, transfers_path: str, output: str
+) -> DataFrame:
     """Profile the worst wallets of a model's result CSV in a table of clean transfers.
 
     Writes ``profiles``, which it returns, and six tables of detail.

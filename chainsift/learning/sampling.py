@@ -22,7 +22,7 @@ FAN_OUTS = (15, 10, 5)
 def split_wallets(
     wallets: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
 ) -> DataFrame:
-    """Mark exactly that share of the wallets 'train' and the rest 'val', by a hash of the address."""
+    """Mark exactly that share of the wallets 'train' and the rest 'val', by address hash."""
     order = [shuffle_key(seed, "address"), "address"]
     shuffled = number_rows(wallets.select("address"), order, "place", size="wallets")
     is_train = F.col("place") < floor_div(F.col("wallets") * train_percent, 100)
@@ -102,7 +102,7 @@ class NeighbourSampler:
             )
             sampled = pin(lookup(picks, self._slots, ["dst", "slot"]).drop("slot"))
             hops.append(sampled.withColumn("hop", F.lit(hop)))
-            frontier = sampled.select("epoch", "batch_no", F.col("src").alias("dst")).subtract(reached)
-            reached = reached.union(sampled.select("epoch", "batch_no", "src"))
+            senders = sampled.select("epoch", "batch_no", F.col("src").alias("dst"))
+            frontier, reached = senders.subtract(reached), reached.union(senders)
         rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), hops)
         return rows.select("epoch", "batch_no", "hop", *self._columns)

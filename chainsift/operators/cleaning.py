@@ -1,10 +1,13 @@
 """From raw text rows to typed transfers, with a reason for every row that is left out."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions import parsing
 from chainsift.plans.joins import lookup
+from chainsift.plans.lineage import pin
 from chainsift.plans.ranking import first_per_group
 from chainsift.sources.schemas import IDENTITY, conform_raw, pad_raw
 
@@ -44,29 +47,39 @@ def _overflows() -> Column:
     return parsing.amount_overflows(F.col("raw_value"), F.col("token_decimal"))
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    """Add the typed columns, and the ``reason`` why a row is unusable (null if it is fine)."""
+@cache
+def _typed_columns() -> dict[str, Column]:
     ts = parsing.parse_number(F.col("time_stamp"))
-    typed = raw.withColumns(
-        {
-            "block_number": parsing.parse_number(F.col("block_number")),
-            "log_index": parsing.parse_number(F.col("log_index")),
-            "ts": ts,
-            "tx_day": parsing.utc_day(ts),
-            "src": parsing.normalise("from_address"),
-            "dst": parsing.normalise("to_address"),
-            "amount": parsing.parse_amount(F.col("raw_value"), F.col("token_decimal")),
-            "gas_limit": parsing.number_or_zero(F.col("gas")),
-            "gas_used": parsing.gas_spent(F.col("gas_used"), F.col("gas")),
-        }
-    )
-    reason = (
+    return {
+        "block_number": parsing.parse_number(F.col("block_number")),
+        "log_index": parsing.parse_number(F.col("log_index")),
+        "ts": ts,
+        "tx_day": parsing.utc_day(ts),
+        "src": parsing.normalise("from_address"),
+        "dst": parsing.normalise("to_address"),
+        "amount": parsing.parse_amount(F.col("raw_value"), F.col("token_decimal")),
+        "gas_limit": parsing.number_or_zero(F.col("gas")),
+        "gas_used": parsing.gas_spent(F.col("gas_used"), F.col("gas")),
+    }
+
+
+@cache
+def _reason() -> Column:
+    return (
         F.when(F.col("ts").isNull(), "bad_time")
         .when(F.col("src") != F.col("dst"), F.when(_overflows(), "amount_overflow"))
         .when(F.col("src") == F.col("dst"), "self_transfer")
         .otherwise("blank_address")
     )
-    return typed.withColumn("reason", reason)
+
+
+def _typed(raw: DataFrame) -> DataFrame:
+    """Add the typed columns, and the ``reason`` why a row is unusable (null if it is fine).
+
+    The expressions take hundreds of JVM calls to build, and streams need them for every batch, so
+    they are built once.
+    """
+    return raw.withColumns(_typed_columns()).withColumn("reason", _reason())
 
 
 def accepted(triaged: DataFrame) -> DataFrame:

@@ -28,10 +28,11 @@ def plan_chunks(runs: DataFrame, chunk_blocks: int = CHUNK_BLOCKS) -> DataFrame:
     stretch_blocks = chunk_blocks * _CHUNKS_PER_STRETCH
     stretches = F.sequence("run_start", "run_end", F.lit(stretch_blocks))
     stretch_end = F.least(F.col("stretch") + (stretch_blocks - 1), F.col("run_end"))
+    chunk_starts = F.sequence("stretch", stretch_end, F.lit(chunk_blocks))
     chunk_end = F.least(F.col("chunk_start") + (chunk_blocks - 1), F.col("run_end"))
     return (
         runs.withColumn("stretch", F.explode(stretches))
-        .withColumn("chunk_start", F.explode(F.sequence("stretch", stretch_end, F.lit(chunk_blocks))))
+        .withColumn("chunk_start", F.explode(chunk_starts))
         .select("run_id", "chunk_start", chunk_end.alias("chunk_end"))
     )
 

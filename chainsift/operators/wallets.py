@@ -121,21 +121,28 @@ def wallet_neighbours(transfers: DataFrame) -> DataFrame:
 
     The degree counts every combination of counterparty and transaction, so it may exceed 1.
     """
-    neighbours = pin(
-        legs(transfers)
-        .groupBy("address", "counterparty", "tx_hash")
-        .agg(F.bool_or("is_out").alias("sent"), F.bool_or(~F.col("is_out")).alias("received"))
-        .groupBy("address", "counterparty")
+    forward = F.col("src") < F.col("dst")
+    pair = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
+    pairs = (
+        transfers.select(*pair, "tx_hash", forward.alias("forward"))
+        .groupBy("src", "dst", "tx_hash")
+        .agg(F.bool_or("forward").alias("forward"), F.bool_or(~F.col("forward")).alias("back"))
+        .groupBy("src", "dst")
         .agg(
-            F.bool_or("sent").alias("sent"),
-            F.bool_or("received").alias("received"),
+            F.bool_or("forward").alias("forward"),
+            F.bool_or("back").alias("back"),
             F.count(F.lit(1)).alias("degree"),
         )
+    )
+    has_sent = F.when(F.col("is_out"), F.col("forward")).otherwise(F.col("back"))
+    has_received = F.when(F.col("is_out"), F.col("back")).otherwise(F.col("forward"))
+    neighbours = pin(
+        legs(pairs)
         .groupBy("address")
         .agg(
-            F.count_if("received").alias("in_neighbor_count"),
-            F.count_if("sent").alias("out_neighbor_count"),
-            F.count_if(F.col("sent") & F.col("received")).alias("bidirectional_counterparties"),
+            F.count_if(has_received).alias("in_neighbor_count"),
+            F.count_if(has_sent).alias("out_neighbor_count"),
+            F.count_if(has_sent & has_received).alias("bidirectional_counterparties"),
             F.count(F.lit(1)).alias("counterparty_count"),
             F.sum("degree").alias("degree"),
         )

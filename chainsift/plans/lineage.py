@@ -8,9 +8,9 @@ size, so every broadcast decision downstream rests on real numbers.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import wraps
 from typing import Any, ParamSpec
@@ -23,6 +23,8 @@ from chainsift.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _Arguments = ParamSpec("_Arguments")
 
 
@@ -69,14 +71,16 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
 
-def pin_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def pin_measured(
+    frame: DataFrame, partition_by: Sequence[str] = (), **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Pin a DataFrame and compute whole-table aggregates in the same pass."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "pinned")
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    observed = frame.observe(observation, F.count(F.lit(1)).alias("_rows"), *named)
-    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = frame.observe(observation, F.count(F.lit(1)).alias("_rows"), *named).write
+    writer.option(_SUCCESS_MARKER, False).partitionBy(*partition_by).parquet(path)
     values = dict(observation.get)
     pinned = spark.read.schema(frame.schema).parquet(path)
     _stored[pinned] = _Stored(path, values.pop("_rows"))
@@ -108,12 +112,22 @@ def discard(*pinned: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_pins() -> Iterator[None]:
-    """Discard all that a block, or a decorated function, has pinned when it ends."""
-    made: list[DataFrame] = []
+def temporary_pins() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard all that a block, or a decorated function, has pinned when it ends.
+
+    It yields a function that lets one pinned DataFrame outlive the block.
+    """
+    outer, made = _temporary.get([]), []
+
+    def keep(pinned: DataFrame) -> DataFrame:
+        if pinned in made:
+            made.remove(pinned)
+            outer.append(pinned)
+        return pinned
+
     token = _temporary.set(made)
     try:
-        yield
+        yield keep
     finally:
         _temporary.reset(token)
         discard(*[frame for frame in made if frame in _stored])
@@ -124,8 +138,7 @@ def pinned_result(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments
 
     @wraps(build)
     def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
-        caller = copy_context()
-        with temporary_pins():
-            return caller.run(pin_measured, build(*args, **kwargs))[0]
+        with temporary_pins() as keep:
+            return keep(pin(build(*args, **kwargs)))
 
     return run

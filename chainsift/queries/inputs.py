@@ -10,7 +10,7 @@ from chainsift.operators.edges import pair_flows
 from chainsift.operators.scoring import usable_errors
 from chainsift.operators.wallets import contact_profiles
 from chainsift.plans.lineage import pin, scratch_folder
-from chainsift.sources.tables import read_table
+from chainsift.sources.tables import read_table, spread_texts
 
 
 def output(spark: SparkSession) -> str:
@@ -18,6 +18,16 @@ def output(spark: SparkSession) -> str:
     return scratch_folder(spark, "output")
 
 
+def pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed explorer responses."""
+    return spread_texts(read_table(spark, folder, "api_pages"), "page_id")
+
+
+def exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV exports, one row per file."""
+    return spread_texts(read_table(spark, folder, "transfer_exports"), "file_id")
+
+
 def raw(spark: SparkSession, folder: str) -> DataFrame:
     """The raw transfers."""
     return read_table(spark, folder, "token_transfers")

@@ -13,14 +13,13 @@ from chainsift.sources.tables import read_table
 
 def collect_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transfers of the study period in the landed explorer responses, without repeats."""
-    pages = read_table(spark, sf_dir, "api_pages")
-    entries = intake.collect(pages, STUDY_PERIOD, inputs.output(spark))
+    entries = intake.collect(inputs.pages(spark, sf_dir), STUDY_PERIOD, inputs.output(spark))
     return entries.select(*IDENTITY, "page_id", "ts", "from_address", "to_address", "amount")
 
 
 def load_transfer_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all CSV exports as one typed table, whatever their headers."""
-    return intake.load_exports(read_table(spark, sf_dir, "transfer_exports"), inputs.output(spark))
+    return intake.load_exports(inputs.exports(spark, sf_dir), inputs.output(spark))
 
 
 def clean_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def amount_scaling_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_collected_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored transfers after the landed pages are merged in, and where each came from."""
-    raw, pages = inputs.raw(spark, sf_dir), read_table(spark, sf_dir, "api_pages")
+    raw, pages = inputs.raw(spark, sf_dir), inputs.pages(spark, sf_dir)
     return intake.merge_collected(raw, pages, STUDY_PERIOD, inputs.output(spark)).select(
         *IDENTITY, "from_address", "to_address", "raw_value", "time_stamp", "origin"
     )
@@ -48,7 +47,7 @@ def merge_collected_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def chunk_collection_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each collection run fetched for each of its block chunks."""
-    return collection.chunk_log(read_table(spark, sf_dir, "api_pages"), STUDY_PERIOD)
+    return collection.chunk_log(inputs.pages(spark, sf_dir), STUDY_PERIOD)
 
 
 def collection_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,4 +62,4 @@ def block_range_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_schema_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each CSV export's missing and extra columns, and its good and malformed records."""
-    return schema_report(parse_exports(read_table(spark, sf_dir, "transfer_exports")))
+    return schema_report(parse_exports(inputs.exports(spark, sf_dir)))

@@ -1,5 +1,6 @@
 WITH RECURSIVE blocks AS (
-    SELECT block_no, count(*) AS transfers, sum(count(*)) OVER (ORDER BY block_no)::BIGINT AS through
+    SELECT block_no, count(*) AS transfers,
+           sum(count(*)) OVER (ORDER BY block_no)::BIGINT AS through
     FROM parsed_rows
     WHERE load_seq = first_seq AND block_no IS NOT NULL
     GROUP BY block_no

@@ -9,7 +9,8 @@ SELECT exchange_wallet, deposit_wallet, sum(paths)::BIGINT AS path_count,
        count(DISTINCT s.address) AS inner_wallets,
        count(DISTINCT s.address) FILTER (list_contains(i.tag_labels, 'swap')) AS swap_wallets,
        sum(value) FILTER (hop = 1) AS sent_amount, sum(value) FILTER (hop = 3) AS delivered_amount,
-       coalesce(list_sort(list(DISTINCT i.owner_id) FILTER (hop = 1 AND i.owner_id IS NOT NULL)), [])
+       coalesce(list_sort(list(DISTINCT i.owner_id)
+           FILTER (hop = 1 AND i.owner_id IS NOT NULL)), [])
            AS sender_owner_ids,
        min(r.owner_id) AS receiver_owner_id
 FROM stops s

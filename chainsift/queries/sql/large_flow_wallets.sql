@@ -5,5 +5,6 @@ WITH cut AS (
 )
 SELECT address, count(*) FILTER (address = src) AS large_out_edges,
        count(*) FILTER (address = dst) AS large_in_edges, min(cut_value)::DOUBLE / 1e18 AS cut_value
-FROM exact_netted_edges JOIN cut ON net_value >= cut_value JOIN wallet_index ON address IN (src, dst)
+FROM exact_netted_edges JOIN cut ON net_value >= cut_value
+JOIN wallet_index ON address IN (src, dst)
 GROUP BY address

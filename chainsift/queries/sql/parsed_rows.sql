@@ -6,7 +6,8 @@ WITH numbers AS (
            try_cast(regexp_extract(log_index, '^ *([0-9]{1,11}) *$', 1) AS BIGINT) AS log_no,
            try_cast(regexp_extract(time_stamp, '^ *([0-9]{1,11}) *$', 1) AS BIGINT) AS ts,
            ('0' || regexp_extract(coalesce(gas, ''), '^ *([0-9]{1,11}) *$', 1))::BIGINT AS allowed,
-           ('0' || regexp_extract(coalesce(gas_used, ''), '^ *([0-9]{1,11}) *$', 1))::BIGINT AS used,
+           ('0' || regexp_extract(coalesce(gas_used, ''), '^ *([0-9]{1,11}) *$', 1))::BIGINT
+               AS used,
            ('0' || regexp_extract(coalesce(token_decimal, ''), '^ *([0-9]{1,11}) *$', 1))::BIGINT
                AS places,
            ltrim(regexp_extract(coalesce(raw_value, ''), '^ *([0-9]+) *$', 1), '0') AS digits,

@@ -44,6 +44,5 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
             # Local jobs are many short tasks: small memory pages and cheap collections suit them.
             "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
-            "spark.python.unix.domain.socket.enabled": "true",
         }
     )

@@ -62,7 +62,9 @@ def _fits_header(fields: Column) -> Column:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    return files.select("file_id", "file_name", "header", F.posexplode("records").alias("at", "fields"))
+    return files.select(
+        "file_id", "file_name", "header", F.posexplode("records").alias("at", "fields")
+    )
 
 
 def schema_report(files: DataFrame) -> DataFrame:

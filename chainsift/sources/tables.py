@@ -32,6 +32,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/{name}.parquet")
 
 
+def spread_texts(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan of long texts over all cores, if it packs into too few bytes to be split."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def write_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>``, replacing an earlier run's table, and return it as stored."""
     path = f"{folder}/{name}"

@@ -46,7 +46,7 @@ def shortest_distances(costs: np.ndarray) -> np.ndarray:
 
 
 def path_centralities(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Component sizes, closeness and betweenness of the undirected graph, from their definitions."""
+    """Component sizes, closeness and betweenness of the undirected graph, by definition."""
     links, size = ((counts + counts.T) > 0).astype(float), len(counts)
     distance = shortest_distances(links)
     connected = np.isfinite(distance)

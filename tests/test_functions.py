@@ -32,7 +32,9 @@ def as_fraction(value):
 def test_numbers_are_one_to_eleven_ascii_digits(spark):
     cases = {"7": 7, "  007 ": 7, "99999999999": 99_999_999_999}
     cases |= dict.fromkeys(["", " ", None, "1" * 12, "-1", "+1", "1.0", "1e3", "1\n", "\t1", "١٢"])
-    found = evaluate(spark, parsing.parse_number(F.col("t")), [[text] for text in cases], "t string")
+    found = evaluate(
+        spark, parsing.parse_number(F.col("t")), [[text] for text in cases], "t string"
+    )
     assert found == list(cases.values())
 
 
@@ -75,7 +77,12 @@ def test_sums_stay_exact_beyond_38_digits(spark, lossy):
 
 def test_differences_keep_the_last_decimal(spark):
     nearly = Decimal("99999999999999999999.999999999999999998")
-    rows = [(LARGEST, nearly), (nearly, LARGEST), (LARGEST, LARGEST), (Decimal("-1.25"), Decimal(1))]
+    rows = [
+        (LARGEST, nearly),
+        (nearly, LARGEST),
+        (LARGEST, LARGEST),
+        (Decimal("-1.25"), Decimal(1)),
+    ]
     difference = exact.to_double(exact.minus(exact.of(F.col("a")), exact.of(F.col("b"))))
     found = evaluate(spark, difference, rows, "a decimal(38,18), b decimal(38,18)")
     assert found == [1e-18, -1e-18, 0.0, -2.25]
@@ -94,7 +101,9 @@ def test_cosine_with_a_zero_vector_is_zero(spark):
 
 def test_distinct_draws_cover_all_subsets_evenly(spark):
     five = F.lit(5).cast("bigint")
-    rows = spark.range(5000).select(draw_distinct(3, five, 1, "id"), draw_distinct(9, five, 1, "id"))
+    rows = spark.range(5000).select(
+        draw_distinct(3, five, 1, "id"), draw_distinct(9, five, 1, "id")
+    )
     subsets = Counter(frozenset(some) for some, _ in rows.collect())
     assert {len(subset) for subset in subsets} == {3}
     assert len(subsets) == 10

@@ -55,7 +55,9 @@ def table_counts(tables):
 @pytest.mark.usefixtures("any_size")
 def test_pagerank_leaves_out_wallets_without_a_positive_amount(graph):
     names, weights = brute_force.as_matrix(edge for edge in EDGES if edge[2])
-    expected = dict.fromkeys(NAMES, 0) | dict(zip(names, brute_force.pagerank(weights), strict=True))
+    expected = dict.fromkeys(NAMES, 0) | dict(
+        zip(names, brute_force.pagerank(weights), strict=True)
+    )
     assert column(pagerank(graph, 1e-4), "pagerank") == pytest.approx(expected, rel=1e-4, abs=0)
 
 
@@ -147,11 +149,15 @@ def test_communities_depend_on_the_graph_alone(spark, graph):
 
 
 def test_community_profiles(spark):
-    transfers = transfers_of(spark, [pay("a", "b", 1), pay("b", "a", 3), pay("b", "c"), pay("c", "d")])
+    transfers = transfers_of(
+        spark, [pay("a", "b", 1), pay("b", "a", 3), pay("b", "c"), pay("c", "d")]
+    )
     homes = [("a", "a"), ("b", "a"), ("c", "c"), ("d", "d")]
     membership = small_table(spark, homes, "address string, community string")
     members = community_profiles.weighted_members(membership, wallet_neighbours(transfers))
-    statistics = community_profiles.community_statistics(members, transfers, members.where("address = 'b'"))
+    statistics = community_profiles.community_statistics(
+        members, transfers, members.where("address = 'b'")
+    )
     assert_same_rows(
         statistics.where("community < 'd'").collect(),
         [("a", "b", 2, 1.0, 2, 4.0, 2.0, 1.0, 1), ("c", "c", 1, 0.0, 0, 0.0, 0.0, 0.0, 0)],
@@ -165,7 +171,9 @@ def test_community_profiles(spark):
     between = column(community_profiles.community_similarity(centres), "mean_cosine", "community")
     assert between == pytest.approx({"a": 0.3, "c": 0.3, "d": 0})
     assert community_profiles.community_similarity(centres.limit(1)).first().mean_cosine is None
-    within = column(community_profiles.centre_similarity(members, vectors, centres), "cosine_similarity")
+    within = column(
+        community_profiles.centre_similarity(members, vectors, centres), "cosine_similarity"
+    )
     assert within == pytest.approx({"a": 0.8, "b": 0.6, "c": 1, "d": 0})
 
 

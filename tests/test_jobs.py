@@ -50,6 +50,11 @@ def property_folder(run):
     return run("property-graph", "--exact", raw="@token_transfers")
 
 
+@pytest.fixture(scope="module")
+def transfer_folder(run):
+    return run("clean", raw="@token_transfers") / "transfers"
+
+
 @pytest.fixture(scope="module")
 def score_folder(run):
     return run("score", errors="@model_errors") / "scores"
@@ -74,10 +79,13 @@ def assert_trained(spark, folder, model, network, counts, inputs):
     """The saved weights reproduce the sorted result, and beat both no training and no model."""
     kind, result = model.split("_")[0], read_parts(folder / model / "anomalies")
     assert result.z_score.is_monotonic_decreasing
-    assert result.is_anomaly_top5pct.tolist() == (result.recon_mse > result.recon_mse.quantile(0.95)).tolist()
+    above_cut = result.recon_mse > result.recon_mse.quantile(0.95)
+    assert result.is_anomaly_top5pct.tolist() == above_cut.tolist()
     saved = load_weights(spark.read.parquet(f"{folder}/{model}/weights"), model, network)
     fresh = network.unpack(network.fresh_weights(Training.seed))
-    errors, untrained = (brute_force.reconstruction_errors(kind, counts, inputs, it) for it in (saved, fresh))
+    errors, untrained = (
+        brute_force.reconstruction_errors(kind, counts, inputs, it) for it in (saved, fresh)
+    )
     assert errors.mean() < min(untrained.mean(), np.square(inputs).mean())
     if not model.endswith("_mb"):
         assert result.sort_values("address").recon_mse.tolist() == pytest.approx(errors)
@@ -139,7 +147,13 @@ def test_property_graph(spark, small_tables, property_folder, counts):
     ],
 )
 def test_detection_with_features(spark, run, feature_folder, counts, method, models, inputs_name):
-    folder = run("detect-with-features", graph=feature_folder, vectors="@wallet_vectors", method=method, epochs=12)
+    folder = run(
+        "detect-with-features",
+        graph=feature_folder,
+        vectors="@wallet_vectors",
+        method=method,
+        epochs=12,
+    )
     inputs = stored_vectors(spark, folder / inputs_name)
 
     def link_loss(kind, weights):
@@ -155,7 +169,9 @@ def test_detection_with_features(spark, run, feature_folder, counts, method, mod
             assert link_loss(kind, saved) < link_loss(kind, fresh)
 
 
-def test_compared_checkpoints_score_the_same_when_loaded_again(run, feature_folder, counts, spark, tmp_path):
+def test_compared_checkpoints_score_the_same_when_loaded_again(
+    run, feature_folder, counts, spark, tmp_path
+):
     shared = {"graph": feature_folder, "vectors": "@wallet_vectors"}
     folder = run("compare-autoencoders", **shared, epochs=4)
     compared = read_parts(folder / "comparison")
@@ -163,15 +179,27 @@ def test_compared_checkpoints_score_the_same_when_loaded_again(run, feature_fold
     assert compared.is_best.tolist() == (compared.val_mse == compared.val_mse.min()).tolist()
     spark.read.parquet(f"{folder}/*/weights").write.parquet(f"{tmp_path}/all")
     scored = run("validate", "--compared", **shared, weights=tmp_path / "all", tags="@wallet_tags")
-    assert read_parts(scored / "summary").mean_mse.tolist() == pytest.approx(compared.val_mse.tolist())
+    assert read_parts(scored / "summary").mean_mse.tolist() == pytest.approx(
+        compared.val_mse.tolist()
+    )
 
 
-def test_validation_reports_checkpoints_it_cannot_use(spark, run, small_tables, feature_folder, counts, tmp_path):
+def test_validation_reports_checkpoints_it_cannot_use(
+    spark, run, small_tables, feature_folder, counts, tmp_path
+):
     checkpoints = spark.read.parquet(f"{small_tables}/model_weights.parquet")
     checkpoints.where("model_name <> 'sage'").write.parquet(f"{tmp_path}/some")
-    folder = run("validate", graph=feature_folder, vectors="@wallet_vectors", weights=tmp_path / "some", tags="@wallet_tags")
+    folder = run(
+        "validate",
+        graph=feature_folder,
+        vectors="@wallet_vectors",
+        weights=tmp_path / "some",
+        tags="@wallet_tags",
+    )
     assert read_parts(folder / "skipped_checkpoints").model_name.tolist() == ["gcn_narrow", "sage"]
-    inputs = np.array(run_sql(small_tables, "aligned_vectors").sort_by("address")["embedding"].to_pylist())
+    inputs = np.array(
+        run_sql(small_tables, "aligned_vectors").sort_by("address")["embedding"].to_pylist()
+    )
     for kind in ("gcn", "gat"):
         rows = read_parts(folder / f"validation/model_name={kind}")
         weights = load_weights(checkpoints, kind, validation.CHECKPOINT_MODELS[kind])
@@ -204,28 +232,51 @@ def test_report_sheets_come_from_one_run(spark, run, property_folder, counts):
     communities = pd.read_parquet(folder / "community_sheet")
     metrics = pd.read_parquet(folder / "factor_sheet/metrics").set_index("scope").loc["all"]
     assert communities.node_count.sum() == metrics.row_count == len(counts)
-    assert communities.anomaly_count.sum() == metrics.true_pos + metrics.false_neg == sheet.is_anomaly.sum()
+    anomalies = sheet.is_anomaly.sum()
+    assert communities.anomaly_count.sum() == metrics.true_pos + metrics.false_neg == anomalies
     assert len(pd.read_parquet(folder / "factor_sheet/factors")) == 59
     assert len(pd.read_parquet(folder / "attribute_sheet")) == 59 * 58
 
 
-def test_result_files_are_compared_and_investigated(spark, run, small_tables, score_folder):
+def test_stored_errors_are_explained(run, small_tables, transfer_folder):
+    stored = {"vectors": "@wallet_vectors", "errors": "@model_errors"}
+    folder = run("explain", transfers=transfer_folder, **stored, trees=3)
+    matrix = pd.read_parquet(folder / "explanatory_matrix").set_index("address").sort_index()
+    ranking = run_sql(small_tables, "risk_ranking").to_pandas().dropna(subset="recon_mse")
+    expected = ranking.set_index("address").sort_index()
+    targets = ["recon_mse", "is_anomaly"]
+    pd.testing.assert_frame_equal(matrix[targets], expected[targets])
+    senders = expected.in_neighbor_count
+    found = np.stack(matrix.features)[:, VARIABLES.index("in_neighbor_count")]
+    np.testing.assert_allclose(found, (senders - senders.mean()) / senders.std(ddof=0))
+    metrics = pd.read_parquet(folder / "factor_sheet/metrics").set_index("scope")
+    assert metrics.row_count["train"] + metrics.row_count["val"] == len(matrix)
+
+
+def test_result_files_are_compared(run, small_tables, score_folder):
     attention, mean = score_folder / "model_name=gat_ae", score_folder / "model_name=sage_ae"
     lists = run("compare-lists", result=attention, other_result=mean)
     expected = run_sql(small_tables, "compare_anomaly_lists").to_pandas()
     for name in ("both", "only_a", "only_b"):
-        assert read_parts(lists / name).address.tolist() == sorted(expected.address[expected.membership == name])
+        assert read_parts(lists / name).address.tolist() == sorted(
+            expected.address[expected.membership == name]
+        )
     assert read_parts(lists / "overlap").union_count.tolist() == [len(expected)]
 
-    transfers = run("clean", raw="@token_transfers") / "transfers"
-    profiles = spark.read.parquet(f"{run('investigate', result=mean, transfers=transfers)}/profiles")
+
+def test_a_result_file_is_investigated(spark, run, small_tables, score_folder, transfer_folder):
+    result = score_folder / "model_name=sage_ae"
+    folder = run("investigate", result=result, transfers=transfer_folder)
+    profiles = spark.read.parquet(f"{folder}/profiles")
     assert_matches_sql(profiles, small_tables, "investigate_anomalies")
 
 
 def test_a_collected_file_can_be_cleaned(spark, run):
     collected = run("collect", pages="@api_pages") / "transfers"
     cleaned = run("clean", "--csv", raw=collected)
-    kept, dropped = (spark.read.parquet(f"{cleaned}/{name}") for name in ("transfers", "quarantine"))
+    kept, dropped = (
+        spark.read.parquet(f"{cleaned}/{name}") for name in ("transfers", "quarantine")
+    )
     assert 0 < kept.count() == len(read_parts(collected)) - dropped.count()
 
 

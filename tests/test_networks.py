@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from chainsift.graph.blocks import Block
 from chainsift.graph.shards import ShardedGraph
-from chainsift.jobs.validation import CHECKPOINT_MODELS
+from chainsift.jobs.validation import CHECKPOINT_MODELS, score_summary_graph
 from chainsift.learning import networks
 from chainsift.learning.checkpoints import CheckpointError, load_weights, weights_table
 from chainsift.learning.losses import draw_non_edges
 from chainsift.learning.minibatch import SampledGraph, batch_gradient
 from chainsift.learning.training import Training, train
 from chainsift.learning.whole_graph import WholeGraph
-from chainsift.sources.tables import read_table
+from chainsift.sources.tables import read_table, small_table
 from tests import brute_force
 from tests.support import graph_of, in_order, vector_table
 
@@ -78,13 +78,15 @@ def test_sharded_errors_equal_dense_ones(graph, vectors, checkpoints, kind, shar
 
 
 def test_no_shard_holds_a_whole_hub(spark):
-    star = spark.range(1, 3000).select(F.col("id").alias("src"), F.lit(0).cast("bigint").alias("dst"))
+    star = spark.range(1, 3000).selectExpr("id AS src", "0L AS dst", "1 AS weight")
 
     def count_edges(_, rows, __):
         return pa.table({"edges": [Block.from_rows(rows).weight.sum()]})
 
-    with ShardedGraph(spark.range(3000).toDF("node"), star.withColumn("weight", F.lit(1)), 300) as shards:
-        sizes = [row.edges for row in shards.compute(count_edges, [], schema="edges double").collect()]
+    with ShardedGraph(spark.range(3000).toDF("node"), star, 300) as shards:
+        sizes = [
+            row.edges for row in shards.compute(count_edges, [], schema="edges double").collect()
+        ]
     assert sum(sizes) == 2999
     assert max(sizes) < 400
 
@@ -97,16 +99,22 @@ def test_the_sharded_gradient_equals_that_of_one_block(graph, vectors, name, sha
     with WholeGraph(graph, vectors, None, F.col("address") < "w030", shard_size) as whole:
         sharded = whole.gradient(network, Training(seed=5), 7, flat)
     np.testing.assert_allclose(sharded, batch_gradient(network, flat, 0, (5, 7), rows), atol=1e-12)
-    assert_gradient_matches_slope(network, lambda at: batch_gradient(network, at, 0, (5, 7), rows), 0)
+    assert_gradient_matches_slope(
+        network, lambda at: batch_gradient(network, at, 0, (5, 7), rows), 0
+    )
 
 
 @pytest.mark.parametrize("name", ["MEAN", "ATTENTION"])
 def test_joint_gradients_match_finite_differences(graph, vectors, name):
     network, settings = getattr(networks, f"{name}_NETWORK"), Training(link_weight=0.5)
     rows = as_one_batch([address < "w030" for address in NAMES])
-    assert_gradient_matches_slope(network, lambda at: batch_gradient(network, at, 0.5, (1,), rows), 0.5)
+    assert_gradient_matches_slope(
+        network, lambda at: batch_gradient(network, at, 0.5, (1,), rows), 0.5
+    )
     with WholeGraph(graph, vectors, edges_per_shard=TINY_SHARDS) as whole:
-        assert_gradient_matches_slope(network, lambda at: whole.gradient(network, settings, 1, at), 0.5)
+        assert_gradient_matches_slope(
+            network, lambda at: whole.gradient(network, settings, 1, at), 0.5
+        )
 
 
 def test_a_batch_without_edges_among_its_seeds_has_no_link_loss():
@@ -131,6 +139,35 @@ def test_batches_that_sample_every_edge_score_like_the_whole_graph(graph, vector
     assert history[-1][1] < history[0][1]
 
 
+def test_training_is_the_same_however_many_epochs_are_dealt_at_once(graph, vectors, monkeypatch):
+    def losses():
+        sampled = SampledGraph(graph, vectors, Training(epochs=4), batch_seeds=20, fan_outs=(2,))
+        return [loss for _, loss, *_ in sampled.train("mean", networks.MEAN_NETWORK).history]
+
+    together = losses()
+    monkeypatch.setattr("chainsift.learning.minibatch._SEEDS_PER_DRAW", 2 * len(NAMES))
+    assert losses() == together
+
+
+def test_summary_nodes_are_scored_on_their_four_attributes(spark, checkpoints):
+    attributes = [(0.01 * no, no % 7, no % 3, no % 5 == 0) for no in range(len(NAMES) + 1)]
+    nodes = small_table(
+        spark,
+        [(name, *row) for name, row in zip([*NAMES, "without edges"], attributes, strict=True)],
+        "address string, pagerank double, in_edges long, scc_size long, day_value_outlier boolean",
+    )
+    pairs = {edge[:2] for edge in EDGES} | {("w001", "w001")}
+    edges = small_table(spark, sorted(pairs), "src string, dst string")
+    found = score_summary_graph(nodes, edges, checkpoints, "gcn_narrow")
+    weights = load_weights(checkpoints, "gcn_narrow", networks.convolution_network(4))
+    inputs = np.array(attributes, np.float32)
+    expected = brute_force.reconstruction_errors("gcn", np.pad(COUNTS, (0, 1)), inputs, weights)
+    assert in_order(found, "recon_mse") == pytest.approx(expected)
+    assert in_order(found, "z_score") == pytest.approx(
+        (expected - expected.mean()) / expected.std()
+    )
+
+
 def test_adam_first_moves_every_weight_by_the_learning_rate(caplog):
     network = networks.CONVOLUTION_NETWORK
     steady = [lambda flat: np.full(network.size + 2, 3.0)]

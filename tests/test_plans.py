@@ -29,7 +29,7 @@ def plan_of(frame, capsys, mode="simple"):
 
 @pytest.fixture
 def skewed(spark):
-    """300 rows: 200 identical ones with key 0, 50 with a null key, and 50 with keys of their own."""
+    """200 identical rows with key 0, 50 with a null key, and 50 with keys of their own."""
     rows = [(0, 0)] * 200 + [(None, no) for no in range(50)] + [(no, no) for no in range(1, 51)]
     return small_table(spark, rows, "key bigint, value bigint")
 

@@ -33,7 +33,9 @@ def test_the_split_is_exact_even_and_repeatable(spark):
 
 def test_walks_follow_edges_in_proportion_and_stop_only_at_sinks(graph):
     walks = random_walks(graph, WalkSettings(walks_per_wallet=100, length=12)).collect()
-    assert sorted(walk[:2] for walk in walks) == list(itertools.product(range(len(NAMES)), range(100)))
+    assert sorted(walk[:2] for walk in walks) == list(
+        itertools.product(range(len(NAMES)), range(100))
+    )
     for start, _, nodes in walks:
         assert nodes[0] == start
         assert len(nodes) == 12 or (len(nodes) < 12 and not COUNTS[nodes[-1]].any())
@@ -79,7 +81,10 @@ def test_non_edges_are_distinct_unlinked_and_uniform(spark, tables):
 
 
 def test_a_dense_graph_gives_all_its_non_edges(spark):
-    assert sorted(non_edges(graph_of(spark, ["ab", "ab", "ba", "ac", "cb"])).collect()) == [(1, 2), (2, 0)]
+    assert sorted(non_edges(graph_of(spark, ["ab", "ab", "ba", "ac", "cb"])).collect()) == [
+        (1, 2),
+        (2, 0),
+    ]
     assert non_edges(graph_of(spark, ["ab", "ba"])).isEmpty()
 
 

@@ -5,8 +5,6 @@ import io
 import json
 from decimal import Decimal
 
-import pytest
-
 from chainsift.jobs import intake
 from chainsift.sources import exports, pages
 from chainsift.sources.batches import AppendTable, UpsertTable
@@ -30,7 +28,9 @@ def page_table(spark, bodies, first_id=1):
 
 
 def export_table(spark, *texts):
-    return small_table(spark, [(no, f"{no}.csv", text) for no, text in enumerate(texts)], EXPORT_SCHEMA)
+    return small_table(
+        spark, [(no, f"{no}.csv", text) for no, text in enumerate(texts)], EXPORT_SCHEMA
+    )
 
 
 def test_only_well_formed_successful_pages_have_entries(spark):
@@ -73,15 +73,23 @@ def test_collection_keeps_first_copies_within_the_period(spark, tmp_path):
     for _ in range(2):
         kept = intake.collect(page_table(spark, bodies), pages.STUDY_PERIOD, str(tmp_path))
     assert column(kept, "page_id", "tx_hash") == {"a": 2, "b": 1, None: 1, "big": 2}
-    assert column(kept, "amount", "tx_hash") == {"a": Decimal("2.5"), "b": 25, None: 25, "big": None}
+    assert column(kept, "amount", "tx_hash") == {
+        "a": Decimal("2.5"),
+        "b": 25,
+        None: 25,
+        "big": None,
+    }
     written = records(read_transfer_csv(spark, f"{tmp_path}/transfers").orderBy("load_seq"))
     assert [row["tx_hash"] for row in written] == ["b", None, "a", "big"]
     assert written[1]["to_address"] == " X "
-    assert [row.page_id for row in spark.read.parquet(f"{tmp_path}/unusable_pages").collect()] == [3]
+    unusable = spark.read.parquet(f"{tmp_path}/unusable_pages")
+    assert [row.page_id for row in unusable.collect()] == [3]
 
 
 def test_merging_in_batches_or_twice_gives_the_same_store(spark, tmp_path):
-    raw = raw_table(spark, [pay("a", "b", tx_hash=name, log_index=None) for name in ("x", "x", "y")])
+    raw = raw_table(
+        spark, [pay("a", "b", tx_hash=name, log_index=None) for name in ("x", "x", "y")]
+    )
     bodies = [body(entry("x", to="other"), entry("z", to="first")), body(entry("z"), entry(None))]
     stepwise = [page_table(spark, bodies[:1]), page_table(spark, bodies[1:], 2)]
     for name, deliveries in {"twice": [page_table(spark, bodies)] * 2, "steps": stepwise}.items():
@@ -90,7 +98,8 @@ def test_merging_in_batches_or_twice_gives_the_same_store(spark, tmp_path):
         (tmp_path / name / "raw_transfers/batch=1/part-0.parquet").write_text("cut off")
         for delivery in deliveries:
             merged = intake.merge_collected(raw, delivery, pages.STUDY_PERIOD, f"{tmp_path}/{name}")
-        assert merged.select("load_seq", "tx_hash", "to_address", "origin").sort("load_seq").collect() == [
+        stored = merged.select("load_seq", "tx_hash", "to_address", "origin")
+        assert stored.sort("load_seq").collect() == [
             (1, "x", "b", "both"),
             (3, "y", "b", "stored"),
             (4, "z", "first", "new"),
@@ -110,7 +119,9 @@ def test_records_are_split_as_the_csv_module_splits_them(spark, tables):
         "",
         None,
     ]
-    texts = [row.csv_text for row in read_table(spark, tables, "transfer_exports").collect()] + awkward
+    texts = [
+        row.csv_text for row in read_table(spark, tables, "transfer_exports").collect()
+    ] + awkward
     files = records(exports.parse_exports(export_table(spark, *texts)).orderBy("file_id"))
     for text, found in zip(texts, files, strict=True):
         stream = io.StringIO((text or "").removeprefix("\ufeff"), newline="")
@@ -124,7 +135,8 @@ def test_exports_are_matched_by_header_name(spark, tmp_path):
     (tmp_path / "in/two.csv").write_text("timeStamp,Hash,tokenDecimal,value,hash\nn/a,no,1,15,h2\n")
     (tmp_path / "in/readme.txt").write_text("hash\nignored\n")
     rows = keyed(intake.load_export_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out"), "tx_hash")
-    assert [(row["src"], row["ts"], row["amount"], row["gas_used"]) for _, row in sorted(rows.items())] == [
+    ordered = [row for _, row in sorted(rows.items())]
+    assert [(row["src"], row["ts"], row["amount"], row["gas_used"]) for row in ordered] == [
         ("ab", None, 7, 9),
         (None, None, Decimal("1.5"), 0),
     ]
@@ -152,7 +164,9 @@ def test_a_complete_batch_is_never_written_again(spark, tmp_path):
 def test_upserts_replace_rows_across_snapshots(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
     for batch, keys in enumerate([["a", None], ["b"], ["a"], [None]]):
-        table.write(small_table(spark, [(key, batch) for key in keys], "key string, seen int"), batch)
+        table.write(
+            small_table(spark, [(key, batch) for key in keys], "key string, seen int"), batch
+        )
     assert column(table.read(), "seen", "key") == {"a": 2, "b": 1, None: 3}
     assert column(table.read(before=2), "seen", "key") == {"a": 0, "b": 1, None: 0}
     assert not any("batch=1" in name for name in table.read().inputFiles())

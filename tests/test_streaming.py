@@ -46,20 +46,25 @@ def stop_after_writing(patch, table_name):
 def test_the_first_copy_decides_across_batches(spark, tmp_path, arrive):
     good, bad = {"tx_hash": "good", "log_index": None}, {"tx_hash": None, "log_index": None}
     arrive(views.DailyAmounts, pay("a", "b", 1, **good), pay("a", "a", 2, **bad))
-    days = arrive(views.DailyAmounts, pay("a", "b", 4, **good), pay("a", "b", 8, **bad), pay("a", "c", 16))
+    days = arrive(
+        views.DailyAmounts, pay("a", "b", 4, **good), pay("a", "b", 8, **bad), pay("a", "c", 16)
+    )
     assert days.drop("tx_day").collect() == [("a", 2, 17, 16)]
     quarantine = AppendTable(spark, f"{tmp_path}/quarantine").read()
     assert column(quarantine, "first_load_seq", "load_seq") == {2: None, 101: 1, 102: 2}
 
 
 def test_an_edge_turns_when_its_balance_changes_sides(arrive):
-    assert arrive(views.NettedEdges, pay("a", "b", 5, day=9)).collect() == [("a", "b", 5, 1, START + 9 * DAY)]
+    assert arrive(views.NettedEdges, pay("a", "b", 5, day=9)).collect() == [
+        ("a", "b", 5, 1, START + 9 * DAY)
+    ]
     assert arrive(views.NettedEdges, pay("b", "a", 5)).collect() == [("b", "a", 0, 0, START)]
 
 
 def test_a_late_transfer_withdraws_an_alert(arrive):
     history = [pay("a", "b", "0.1", day=1), pay("a", "b", "0.2", day=2)]
-    assert arrive(views.SpikeAlerts, *history, pay("a", "b", "0.3", day=3)).isEmpty(), "on the limit"
+    on_the_limit = pay("a", "b", "0.3", day=3)
+    assert arrive(views.SpikeAlerts, *history, on_the_limit).isEmpty()
     (alert,) = arrive(views.SpikeAlerts, pay("a", "b", "0.2", day=3)).collect()
     assert alert[2:] == pytest.approx((0.5, 2, 0.15, 0.05))
     assert arrive(views.SpikeAlerts, pay("a", "b", 1, day=0)).isEmpty()
@@ -68,14 +73,17 @@ def test_a_late_transfer_withdraws_an_alert(arrive):
 @pytest.mark.parametrize("table_name", ["identities", "wallet_totals"])
 def test_a_stopped_stream_neither_loses_nor_doubles(arrive, monkeypatch, table_name):
     arrive(views.WalletTotals, pay("a", "b", 1))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
+    stopped = pytest.raises(StreamingQueryException, match="for the test")
+    with monkeypatch.context() as patch, stopped:
         stop_after_writing(patch, table_name)
         arrive(views.WalletTotals, pay("a", "b", 2))
     totals = arrive(views.WalletTotals, pay("a", "b", 4))
     assert column(totals, "total_out_amount") == {"a": 7, "b": 0}
 
 
-def test_a_stopped_monitor_finishes_its_run_before_the_next(spark, small_tables, tmp_path, monkeypatch):
+def test_a_stopped_monitor_finishes_its_run_before_the_next(
+    spark, small_tables, tmp_path, monkeypatch
+):
     names = ("token_transfers", "model_errors", "wallet_owners")
     raw, errors, owners = (read_table(spark, small_tables, name) for name in names)
     early, middle, _ = deliveries(raw, 3)

@@ -38,12 +38,16 @@ def standardised(values):
 
 def test_unusable_vectors_become_zeros(spark):
     heads = {"ok": [0.0], "nan": [math.nan], "inf": [-math.inf], "hole": [None], "short": []}
-    rows = [(name, head + [1.0] * 63) for name, head in heads.items()] + [("null", None), ("old", None)]
+    rows = [(name, head + [1.0] * 63) for name, head in heads.items()] + [
+        ("null", None),
+        ("old", None),
+    ]
     saved = small_table(spark, rows, "address string, embedding array<float>")
     wallets = small_table(spark, [[name] for name in [*heads, "null", "new"]], "address string")
     found = align_vectors(wallets, saved)
     assert found.counts == {"ok": 1, "bad": 5, "missing": 1, "stale": 1}
-    assert {name for name, row in column(found.vectors, "embedding").items() if row != [0] * 64} == {"ok"}
+    usable = column(found.vectors, "embedding")
+    assert {name for name, row in usable.items() if row != [0] * 64} == {"ok"}
     assert found.stale.collect() == [("old",)]
     assert not found.matches_in_full
     assert align_vectors(wallets.limit(1), saved.limit(1)).matches_in_full
@@ -51,7 +55,9 @@ def test_unusable_vectors_become_zeros(spark):
 
 def test_scaling_and_its_saved_form(spark, features, tmp_path):
     seconds = F.substring("address", 2, 3).cast("bigint") * 1000
-    table = features.withColumns({"last_tx_time": seconds, "flat": F.lit(0.1), "void": F.lit(math.inf)})
+    table = features.withColumns(
+        {"last_tx_time": seconds, "flat": F.lit(0.1), "void": F.lit(math.inf)}
+    )
     scaled = jobs.scale_features(table, str(tmp_path))
     assert in_order(scaled, "in_amount") == pytest.approx(standardised(np.log1p(FEATURES[:, 0])))
     assert in_order(scaled, "other") == pytest.approx(standardised(FEATURES[:, 2]))
@@ -117,7 +123,9 @@ def test_embeddings_put_linked_wallets_close(spark, tables, pairs_per_shard):
 def test_saved_embeddings_are_reused_only_while_they_fit(spark, tmp_path):
     def files_after(edges, width=8, force=False):
         quick = EmbeddingSettings(WalkSettings(walks_per_wallet=2, length=3), width=width, epochs=1)
-        return jobs.train_embeddings(graph_of(spark, edges), str(tmp_path), quick, force).inputFiles()
+        return jobs.train_embeddings(
+            graph_of(spark, edges), str(tmp_path), quick, force
+        ).inputFiles()
 
     first = files_after(["ab", "bc"])
     assert files_after(["ab", "ca"]) == first
