@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainsift.functions import exact
 from chainsift.operators.edges import keyed_edges, wallets, with_reverse_edges
 from chainsift.plans.joins import lookup
-from chainsift.plans.lineage import pin, pinned_result, row_count
+from chainsift.plans.lineage import pin, pinned_result, row_count, temporary_pins
 from chainsift.plans.ranking import number_rows
 
 LINK_WEIGHTS = ("multiplicity", "tx_count", "amount")
@@ -46,9 +46,10 @@ class WalletGraph:
     @classmethod
     def from_links(cls, links: DataFrame, addresses: DataFrame | None = None) -> Self:
         """Index distinct ``src`` to ``dst`` links; ``addresses`` may add wallets without links."""
-        links = pin(links)
-        index = index_addresses(wallets(links) if addresses is None else addresses)
-        return cls(index, pinned_result(index_edges)(links, index))
+        with temporary_pins() as keep:
+            links = pin(links)
+            index = index_addresses(wallets(links) if addresses is None else addresses)
+            return cls(keep(index), keep(pin(index_edges(links, index))))
 
     @classmethod
     def from_keyed_edges(cls, edges: DataFrame, weights: Sequence[str] = LINK_WEIGHTS) -> Self:

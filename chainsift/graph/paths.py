@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chainsift.operators.edges import with_reverse_edges
 from chainsift.operators.identity import owner_ids, tagged_as, with_tags
 from chainsift.operators.scoring import worst_first
-from chainsift.plans.joins import join_all, lookup
+from chainsift.plans.joins import grid_join, join_all, lookup
 from chainsift.plans.lineage import pin
 
 _ROUTE = ["exchange_wallet", "deposit_wallet"]
@@ -42,10 +42,10 @@ def exchange_paths(
         first = first.where(F.col("src") == start.strip().lower())
     if end is not None:
         last = last.where(F.col("dst") == end.strip().lower())
-    first = pin(first.toDF("exchange_wallet", "via_1", "value_1"))
+    first = first.toDF("exchange_wallet", "via_1", "value_1")
     last = pin(last.toDF("via_2", "deposit_wallet", "value_3"))
     middle = _with_end(inner.toDF("via_1", "via_2", "value_2"), "via_2", last.select("via_2"))
-    return lookup(last, lookup(middle, first, "via_1"), "via_2").select(
+    return grid_join(grid_join(first, middle, "via_1"), last, "via_2").select(
         "exchange_wallet", "via_1", "via_2", "deposit_wallet", "value_1", "value_2", "value_3"
     )
 
@@ -131,7 +131,7 @@ def risky_deposit_paths(
     arrived = []
     for hops in range(1, max_hops + 1):
         extended = pin(
-            lookup(useful.where(F.col("hops_left") <= max_hops - hops), trails, "src")
+            grid_join(trails, useful.where(F.col("hops_left") <= max_hops - hops), "src")
             .where(~F.array_contains("wallets", F.col("dst")))
             .select(
                 F.col("dst").alias("src"),

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.operators import cleaning
+from chainsift.operators import cleaning, collection
 from chainsift.plans.lineage import pin, pin_measured, temporary_pins
 from chainsift.plans.parallel import concurrently
 from chainsift.plans.ranking import number_rows
@@ -33,6 +33,13 @@ def collect(responses: DataFrame, period: pages.Period, output: str) -> DataFram
     return entries
 
 
+@temporary_pins()
+def audit_collection(responses: DataFrame, period: pages.Period, output: str) -> None:
+    """Write what each run fetched per chunk (``chunk_log``) and the blocks it left (``gaps``)."""
+    write_parquet(collection.chunk_log(responses, period), output, "chunk_log")
+    write_parquet(collection.coverage_gaps(responses), output, "gaps")
+
+
 @temporary_pins()
 def load_exports(files: DataFrame, output: str) -> DataFrame:
     """Load CSV files with differing headers into one typed table, and return it.

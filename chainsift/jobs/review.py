@@ -1,17 +1,19 @@
-"""Jobs that review results: score tables, model comparison, investigation and reconciliation."""
+"""Jobs that follow up on results: scores, comparisons, cases, traces and reconciliation."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.functions.parsing import normalise
-from chainsift.graph.paths import ego_networks
+from chainsift.graph import paths
 from chainsift.operators import evaluation, identity, investigation, scoring
-from chainsift.operators.edges import directed_edges, pair_flows
-from chainsift.operators.labels import deposit_wallets
+from chainsift.operators.edges import directed_edges, netted_edges, pair_flows
+from chainsift.operators.labels import deposit_wallets, pattern_labels
 from chainsift.operators.wallets import contact_profiles
-from chainsift.plans.lineage import pin
+from chainsift.plans.lineage import pin, temporary_pins
 from chainsift.plans.parallel import concurrently
 from chainsift.sources.filesystem import require_paths
 from chainsift.sources.schemas import require_columns
@@ -69,19 +71,37 @@ def compare_models(scores: DataFrame, model_a: str, model_b: str, output: str) -
         write_csv(overlap, output, "overlap")
         log.info("overlap: %s", overlap.first().asDict())
 
-    lists = [lambda name=name: write_list(name) for name in ("both", "only_a", "only_b")]
+    lists = [partial(write_list, name) for name in ("both", "only_a", "only_b")]
     concurrently(scores.sparkSession, write_overlap, *lists)
     return compared
 
 
+def read_flag_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """Several models' result CSVs, by model name, as one table with a row per model and address."""
+    require_paths(spark, *files.values())
+    flag = "is_anomaly_top5pct"
+    results = [read_result_file(spark, path, model, flag) for model, path in files.items()]
+    return (
+        reduce(DataFrame.union, results)
+        .groupBy("model_name", "address")
+        .agg(F.max("recon_mse").alias("recon_mse"), F.max(F.col(flag) == 1).cast("int").alias(flag))
+        .fillna(0, [flag])
+    )
+
+
 def compare_result_files(spark: SparkSession, path_a: str, path_b: str, output: str) -> DataFrame:
     """:func:`compare_models` for two result CSVs, by the flags that they hold."""
-    require_paths(spark, path_a, path_b)
-    first = read_result_file(spark, path_a, "a", "is_anomaly_top5pct")
-    second = read_result_file(spark, path_b, "b", "is_anomaly_top5pct")
-    return compare_models(first.union(second), "a", "b", output)
+    return compare_models(read_flag_files(spark, {"a": path_a, "b": path_b}), "a", "b", output)
+
+
+@temporary_pins()
+def write_overlap_matrix(spark: SparkSession, files: Mapping[str, str], output: str) -> None:
+    """Write ``overlap_matrix`` (CSV): how far every two of some result CSVs agree."""
+    matrix = evaluation.overlap_matrix(pin(read_flag_files(spark, files)))
+    write_csv(matrix, output, "overlap_matrix", ["model_a", "model_b"])
 
 
+@temporary_pins()
 def investigate(
     spark: SparkSession, errors_path: str, transfers_path: str, output: str
 ) -> DataFrame:
@@ -100,13 +120,35 @@ def investigate(
         "spike_days": investigation.spike_days(history),
         "calls": investigation.call_profile(history),
         "latest_transfers": investigation.latest_transfers(history),
-        "ego_networks": ego_networks(directed_edges(transfers), targets),
+        "ego_networks": paths.ego_networks(directed_edges(transfers), targets),
     }
     for name, table in details.items():
         write_parquet(table, output, name)
     return write_parquet(investigation.profile_targets(targets, history), output, "profiles")
 
 
+@temporary_pins()
+def trace_exchanges(
+    transfers: DataFrame,
+    tags: DataFrame,
+    owners: DataFrame,
+    output: str,
+    start: str | None = None,
+    end: str | None = None,
+) -> None:
+    """Write the exchange-to-deposit ``paths``, their totals as ``routes``, and their ``wallets``.
+
+    ``start`` and ``end`` narrow the search to one exchange wallet or one deposit wallet.
+    """
+    pairs = pin(pair_flows(transfers))
+    profiles = pin(contact_profiles(pairs))
+    found = paths.exchange_paths(netted_edges(pairs), deposit_wallets(profiles), start, end)
+    stored, labels = write_parquet(found, output, "paths"), pattern_labels(pairs, profiles)
+    write_parquet(paths.route_totals(stored, tags, owners), output, "routes")
+    write_parquet(paths.path_wallets(stored, labels, tags, owners), output, "wallets")
+
+
+@temporary_pins()
 def reconcile(
     transfers: DataFrame, statements: DataFrame, owners: DataFrame, output: str
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that hold up when one key, such as an exchange wallet, owns a third of the rows."""
 
+import math
 import re
 from collections.abc import Sequence
 from typing import Self
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.plans.lineage import pin, row_count, stored_bytes
+from chainsift.plans.parallel import fan_out
 
 HOT_KEY_SETTING = "spark.chainsift.hotKeyRows"
 
@@ -31,34 +33,39 @@ def fits_broadcast(pinned: DataFrame) -> bool:
     return stored_bytes(pinned) <= _broadcast_limit(pinned.sparkSession)
 
 
-def _with_salt_counts(frame: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    # Matching on a struct lets null keys, which often are the hottest, be salted too.
-    keyed = frame.withColumn("_key", F.struct(*keys))
-    return keyed.join(F.broadcast(hot), "_key", "left").fillna(1, ["_salts"]).drop("_key")
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with too many rows for one task, and how many salts each needs.
+class _Salts:
+    """The keys that have more than ``per_salt`` rows, and the salt column that splits them.
 
     There are at most ``_MAX_HOT_KEYS``, so they are always safe to broadcast. Any key beyond those
-    holds less than that fraction of the rows, and is joined without a salt.
+    holds less than that fraction of the rows, and is joined whole under salt 0.
     """
-    per_salt = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    salts = F.ceil(F.count(F.lit(1)) / per_salt).alias("_salts")
-    counts = rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
-    hottest = counts.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
-    return pin(hottest.select(F.struct(*keys).alias("_key"), "_salts"))
 
+    def __init__(self, rows: DataFrame, keys: list[str], per_salt: int, name: str = _SALT) -> None:
+        salts = F.ceil(F.count(F.lit(1)) / per_salt).alias("_salts")
+        counts = rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
+        hottest = counts.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
+        # Matching on a struct lets null keys, which often are the hottest, be salted too.
+        self._key, self._name = F.struct(*keys), name
+        self.hot_keys = pin(hottest.select(self._key.alias("_key"), "_salts"))
 
-def _salted(rows: DataFrame, hot: DataFrame, keys: list[str], salt_by: Sequence[str]) -> DataFrame:
-    """Deal each hot key's rows over its salts, the same way on every retry; others get salt 0."""
-    placed = _with_salt_counts(rows.withColumn(_SALT, F.xxhash64(*salt_by)), hot, keys)
-    return placed.withColumn(_SALT, F.pmod(_SALT, "_salts")).drop("_salts")
+    def _with_counts(self, frame: DataFrame) -> DataFrame:
+        keyed = frame.withColumn("_key", self._key)
+        counted = keyed.join(F.broadcast(self.hot_keys), "_key", "left")
+        return counted.fillna(1, ["_salts"]).drop("_key")
 
+    def deal(self, rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+        """Give each row one of its key's salts, the same on every retry."""
+        hashed = self._with_counts(rows.withColumn(self._name, F.xxhash64(*salt_by)))
+        return hashed.withColumn(self._name, F.pmod(self._name, "_salts")).drop("_salts")
 
-def _copy_per_salt(table: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
-    return _with_salt_counts(table, hot, keys).withColumn(_SALT, salts).drop("_salts")
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of the other side for all of its key's salts."""
+        salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
+        return self._with_counts(table).withColumn(self._name, salts).drop("_salts")
 
 
 def lookup(
@@ -68,11 +75,12 @@ def lookup(
     how: str = "inner",
     salt_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join possibly skewed ``rows`` to ``table``; ``how`` is inner, left, semi or anti.
+    """Join possibly skewed ``rows`` to a ``table`` with few rows per key.
 
-    The table is measured first. A small one is broadcast. Otherwise the hot keys of ``rows`` are
-    salted, and only the table's rows for those keys are copied. ``salt_by`` names columns that tell
-    the rows of one key apart. Without it, the rows are pinned and told apart by their place.
+    ``how`` is inner, left, semi or anti. The table is measured first. A small one is broadcast.
+    Otherwise the hot keys of ``rows`` are salted, and only the table's rows for those keys are
+    copied. ``salt_by`` names columns that tell the rows of one key apart. Without it, the rows are
+    pinned and told apart by their place.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = pin(table)
@@ -80,11 +88,26 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if not salt_by:
         rows, salt_by = pin(rows), _PLACE
-    hot = _hot_keys(rows, keys)
-    if not row_count(hot):
+    salts = _Salts(rows, keys, _rows_per_task(rows.sparkSession))
+    if not row_count(salts.hot_keys):
         return rows.join(table, keys, how)
-    copies = _copy_per_salt(table, hot, keys)
-    return _salted(rows, hot, keys, salt_by).join(copies, [*keys, _SALT], how).drop(_SALT)
+    return salts.deal(rows, salt_by).join(salts.copy(table), [*keys, _SALT], how).drop(_SALT)
+
+
+def grid_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Inner-join tables of distinct rows where a key may be hot on both sides, as paths at a hub.
+
+    Each side of a hot key is cut into strips, and every two strips meet in a cell of their own. So
+    a task's output is bounded as well as its input.
+    """
+    small, large = sorted((pin(left), pin(right)), key=row_count)
+    if fits_broadcast(small):
+        return fan_out(large, *large.columns).join(F.broadcast(small), on)
+    strip = math.isqrt(_rows_per_task(left.sparkSession))
+    down, across = _Salts(small, [on], strip, "_down"), _Salts(large, [on], strip, "_across")
+    rows = across.copy(down.deal(small, small.columns))
+    columns = down.copy(across.deal(large, large.columns))
+    return rows.join(columns, [on, "_down", "_across"]).drop("_down", "_across")
 
 
 def with_group_totals(pinned: DataFrame, key: str, *totals: Column) -> DataFrame:
@@ -105,24 +128,23 @@ class Adjacency:
     def __init__(self, edges: DataFrame, key: str) -> None:
         self._key = key
         self._edges = pin(edges)
-        self._hot = None
+        self._salts = None
         if not fits_broadcast(self._edges):
-            self._hot = _hot_keys(self._edges, [key])
-            salted = _salted(self._edges, self._hot, [key], _PLACE)
+            self._salts = _Salts(self._edges, [key], _rows_per_task(edges.sparkSession))
+            salted = self._salts.deal(self._edges, _PLACE)
             self._edges = salted.repartition(key, _SALT).sortWithinPartitions(key, _SALT).persist()
 
     def join(self, state: DataFrame, how: str = "inner") -> DataFrame:
         """Pair each row of ``state`` with every edge that has the same key."""
-        if self._hot is None:
+        if self._salts is None:
             return state.join(F.broadcast(self._edges), self._key, how)
-        copies = _copy_per_salt(state, self._hot, [self._key])
-        return copies.join(self._edges, [self._key, _SALT], how).drop(_SALT)
+        return self._salts.copy(state).join(self._edges, [self._key, _SALT], how).drop(_SALT)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if self._hot is not None:
+        if self._salts is not None:
             self._edges.unpersist()
 
 

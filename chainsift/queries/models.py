@@ -11,7 +11,7 @@ from chainsift.operators.scoring import ATTENTION_MODEL, MEAN_MODEL, anomaly_sco
 from chainsift.queries import inputs
 from chainsift.sources.tables import read_table
 
-# The loss falls fastest early on. The queries stop there; the jobs run 1000 epochs by default.
+# The queries are for a quick answer and stop early; the jobs run 1000 epochs by default.
 SHORT_TRAINING = Training(epochs=30)
 
 
@@ -82,8 +82,9 @@ def compare_autoencoders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three autoencoders, trained on 80% of the wallets and compared on the rest."""
     graph = inputs.plain_graph(spark, sf_dir)
     vectors = inputs.vectors(spark, sf_dir, graph.index)
-    epochs = validation.COMPARED_EPOCHS | {"gat": SHORT_TRAINING.epochs}
-    return validation.compare_autoencoders(graph, vectors, inputs.output(spark), epochs)
+    return validation.compare_autoencoders(
+        graph, vectors, inputs.output(spark), max_epochs=SHORT_TRAINING.epochs
+    )
 
 
 def detect_sage_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:

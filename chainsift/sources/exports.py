@@ -2,6 +2,7 @@
 
 Spark's CSV reader maps columns by position, so it would need one scan per header layout. Here each
 file is a row, and its records are matched to its own header in a single pass without a shuffle.
+A file must therefore fit in a task; ``tables.read_transfer_csv`` streams files of any size.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

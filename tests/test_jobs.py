@@ -264,6 +264,26 @@ def test_result_files_are_compared(run, small_tables, score_folder):
     assert read_parts(lists / "overlap").union_count.tolist() == [len(expected)]
 
 
+def test_all_result_files_give_the_overlap_matrix(run, small_tables, score_folder):
+    named = [f"{path.name.split('=')[1]}={path}" for path in score_folder.glob("model_name=*")]
+    found = read_parts(run("overlap", "--results", *named) / "overlap_matrix")
+    expected = run_sql(small_tables, "model_overlap_matrix").to_pandas()
+    in_order_of_models = expected.sort_values(["model_a", "model_b"], ignore_index=True)
+    pd.testing.assert_frame_equal(found, in_order_of_models)
+
+
+def test_routes_are_traced_from_clean_transfers(spark, run, small_tables, transfer_folder):
+    folder = run("trace", transfers=transfer_folder, tags="@wallet_tags", owners="@wallet_owners")
+    for table, name in (("routes", "exchange_route_totals"), ("wallets", "exchange_path_wallets")):
+        assert_matches_sql(spark.read.parquet(f"{folder}/{table}"), small_tables, name)
+
+
+def test_collection_runs_are_audited(spark, run, small_tables):
+    folder = run("audit", pages="@api_pages")
+    for table, name in (("chunk_log", "chunk_collection_log"), ("gaps", "collection_gaps")):
+        assert_matches_sql(spark.read.parquet(f"{folder}/{table}"), small_tables, name)
+
+
 def test_a_result_file_is_investigated(spark, run, small_tables, score_folder, transfer_folder):
     result = score_folder / "model_name=sage_ae"
     folder = run("investigate", result=result, transfers=transfer_folder)

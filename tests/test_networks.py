@@ -92,7 +92,9 @@ def test_no_shard_holds_a_whole_hub(spark):
 
 
 @WITH_AND_WITHOUT_SLICES
-@pytest.mark.parametrize("name", ["CONVOLUTION", "MEAN_LINEAR", "ATTENTION_LINEAR"])
+@pytest.mark.parametrize(
+    "name", ["CONVOLUTION", "MEAN_LINEAR", "ATTENTION_LINEAR", "SHALLOW_ATTENTION"]
+)
 def test_the_sharded_gradient_equals_that_of_one_block(graph, vectors, name, shard_size):
     network = getattr(networks, f"{name}_NETWORK")
     flat, rows = network.fresh_weights(1), as_one_batch([address < "w030" for address in NAMES])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainsift.operators.cleaning import clean_transfers
 from chainsift.operators.edges import directed_edges
 from chainsift.plans import lineage
-from chainsift.plans.joins import Adjacency, lookup
+from chainsift.plans.joins import Adjacency, grid_join, lookup
 from chainsift.plans.parallel import concurrently
 from chainsift.plans.ranking import number_rows, row_at, running_total, top_k
 from chainsift.plans.sums import PARTIAL_SCHEMA, tree_sum
@@ -90,6 +90,17 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, skewed):
     assert max(row["count"] for row in sizes) < 100
 
 
+@pytest.mark.usefixtures("any_size")
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_several_tasks(spark):
+    left = spark.range(40).selectExpr("if(id < 30, 0, id) AS key", "id AS before")
+    right = spark.range(50).selectExpr("if(id < 20, 0, id) AS key", "id AS after")
+    with settings(spark, SEPARATE_PARTITIONS):
+        joined = grid_join(left, right, "key").select("key", "before", "after")
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert_same_rows(joined.collect(), left.join(right, "key").collect())
+    assert max(row["count"] for row in sizes) < 300
+
+
 @pytest.mark.usefixtures("any_size")
 def test_ranks_continue_across_ranges(spark):
     rows = [(min(no % 5, 1), no * 37 % 11, no) for no in range(200)]
