@@ -17,7 +17,7 @@ from chainsift.operators.wallets import legs
 from chainsift.plans.joins import lookup
 from chainsift.plans.lineage import pin, row_count
 from chainsift.plans.parallel import concurrently
-from chainsift.plans.ranking import row_at
+from chainsift.plans.ranking import value_at
 
 # The pattern labels, in the order in which a wallet's list shows them.
 LABELS = (
@@ -40,9 +40,9 @@ _MANY, _FEW, _NARROWING = 10, 5, 4
 def large_flow_wallets(pairs: DataFrame, top_percent: int = 1) -> DataFrame:
     """The wallets at either end of the largest netted flows; ties with the cut count as large."""
     netted = pin(exact_netted_edges(pairs).select("src", "dst", "net_value"))
-    position = row_count(netted) * top_percent // 100
-    at_cut = row_at(netted, [F.desc("net_value"), "src", "dst"], position)
-    cut = exact.literal(at_cut.net_value) if at_cut else exact.of(F.lit(0))
+    position = row_count(netted) - 1 - row_count(netted) * top_percent // 100
+    at_cut = value_at(netted, "net_value", position, exact.to_double)
+    cut = exact.literal(at_cut) if at_cut else exact.of(F.lit(0))
     return (
         legs(netted.where(F.col("net_value") >= cut))
         .groupBy("address")
@@ -115,8 +115,8 @@ def supernode_leaves(
     # No wallet lies strictly between the two values that a percentile interpolates, so the lower
     # one draws the same line.
     position = (row_count(profiles) - 1) * small_percentile // 100
-    at_limit = row_at(profiles.select("address", "received"), ["received", "address"], position)
-    limit = exact.literal(at_limit.received) if at_limit else exact.of(F.lit(0))
+    at_limit = value_at(profiles, "received", position, exact.to_double)
+    limit = exact.literal(at_limit) if at_limit else exact.of(F.lit(0))
     _, horizon = chain_ends(pairs)
     leaves = (
         profiles.where((F.col("counterparties") == 1) & (F.col("net_senders") == 1))

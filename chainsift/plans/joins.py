@@ -3,19 +3,19 @@
 import math
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.plans.lineage import pin, row_count, stored_bytes
+from chainsift.plans.lineage import is_pinned, memory_bytes, pin, row_count
 from chainsift.plans.parallel import fan_out
 
 HOT_KEY_SETTING = "spark.chainsift.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 1_000_000
 _MAX_HOT_KEYS = 100_000
-_MAX_BROADCAST_ROWS = 2_000_000
 _SALT = "_salt"
 _PLACE = ("_metadata.file_name", "_metadata.row_index")
 
@@ -27,45 +27,67 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(pinned: DataFrame) -> bool:
-    """Whether a pinned table's measured rows and bytes allow the session to broadcast it."""
-    if row_count(pinned) > _MAX_BROADCAST_ROWS:
-        return False
-    return stored_bytes(pinned) <= _broadcast_limit(pinned.sparkSession)
+    """Whether a pinned table's measured size in memory allows the session to broadcast it."""
+    return memory_bytes(pinned) <= _broadcast_limit(pinned.sparkSession)
 
 
 def _rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-class _Salts:
-    """The keys that have more than ``per_salt`` rows, and the salt column that splits them.
+def _as_key(keys: Sequence[str]) -> Column:
+    # Matching on a struct lets null keys, which often are the hottest, be salted too.
+    return F.struct(*[F.col(key).alias(f"_{no}") for no, key in enumerate(keys)])
 
-    There are at most ``_MAX_HOT_KEYS``, so they are always safe to broadcast. Any key beyond those
-    holds less than that fraction of the rows, and is joined whole under salt 0.
+
+class HotKeys:
+    """The keys with too many rows for one task, found on first use and good for any join on them.
+
+    ``sizes`` has the key columns and then each key's number of rows, or a bound on it. At most
+    ``_MAX_HOT_KEYS`` are kept, so they are always safe to broadcast. Any key beyond those holds
+    less than that fraction of the rows, and is joined whole under salt 0.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str], per_salt: int, name: str = _SALT) -> None:
-        salts = F.ceil(F.count(F.lit(1)) / per_salt).alias("_salts")
-        counts = rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
-        hottest = counts.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
-        # Matching on a struct lets null keys, which often are the hottest, be salted too.
-        self._key, self._name = F.struct(*keys), name
-        self.hot_keys = pin(hottest.select(self._key.alias("_key"), "_salts"))
-
-    def _with_counts(self, frame: DataFrame) -> DataFrame:
-        keyed = frame.withColumn("_key", self._key)
-        counted = keyed.join(F.broadcast(self.hot_keys), "_key", "left")
+    def __init__(self, sizes: DataFrame, per_salt: int | None = None) -> None:
+        self._sizes = sizes
+        self._per_salt = per_salt or _rows_per_task(sizes.sparkSession)
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str, per_salt: int | None = None) -> Self:
+        """The hot keys of some rows, by a count that reads only the key columns."""
+        return cls(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")), per_salt)
+
+    @cached_property
+    def _salts(self) -> DataFrame | None:
+        *keys, size = self._sizes.columns
+        salts = F.ceil(F.col(size) / self._per_salt).alias("_salts")
+        hot = self._sizes.where(F.col(size) > self._per_salt)
+        hottest = hot.select(_as_key(keys).alias("_key"), salts).orderBy(F.desc("_salts"))
+        found = hottest.limit(_MAX_HOT_KEYS).toArrow()
+        return hot.sparkSession.createDataFrame(found, hottest.schema) if len(found) else None
+
+    def exist(self) -> bool:
+        """Whether any key is hot."""
+        return self._salts is not None
+
+    def _with_salts(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if not self.exist():
+            return frame.withColumn("_salts", F.lit(1).cast("bigint"))
+        keyed = frame.withColumn("_key", _as_key(keys))
+        counted = keyed.join(F.broadcast(self._salts), "_key", "left")
         return counted.fillna(1, ["_salts"]).drop("_key")
 
-    def deal(self, rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+    def deal(
+        self, rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], name: str = _SALT
+    ) -> DataFrame:
         """Give each row one of its key's salts, the same on every retry."""
-        hashed = self._with_counts(rows.withColumn(self._name, F.xxhash64(*salt_by)))
-        return hashed.withColumn(self._name, F.pmod(self._name, "_salts")).drop("_salts")
+        hashed = self._with_salts(rows.withColumn(name, F.xxhash64(*salt_by)), keys)
+        return hashed.withColumn(name, F.pmod(name, "_salts")).drop("_salts")
 
-    def copy(self, table: DataFrame) -> DataFrame:
+    def copy(self, table: DataFrame, keys: Sequence[str], name: str = _SALT) -> DataFrame:
         """Repeat each row of the other side for all of its key's salts."""
         salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1))
-        return self._with_counts(table).withColumn(self._name, salts).drop("_salts")
+        return self._with_salts(table, keys).withColumn(name, salts).drop("_salts")
 
 
 def lookup(
@@ -74,24 +96,25 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     salt_by: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` with few rows per key.
 
     ``how`` is inner, left, semi or anti. The table is measured first. A small one is broadcast.
     Otherwise the hot keys of ``rows`` are salted, and only the table's rows for those keys are
-    copied. ``salt_by`` names columns that tell the rows of one key apart. Without it, the rows are
-    pinned and told apart by their place.
+    copied. With the ``hot`` keys given, ``rows`` are computed once and never stored; without, their
+    key columns are counted first. ``salt_by`` names columns that tell the rows of one key apart.
+    It defaults to the place of pinned rows, and to all columns of any others.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = pin(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if not salt_by:
-        rows, salt_by = pin(rows), _PLACE
-    salts = _Salts(rows, keys, _rows_per_task(rows.sparkSession))
-    if not row_count(salts.hot_keys):
+    hot = hot or HotKeys.of(rows, *keys)
+    if not hot.exist():
         return rows.join(table, keys, how)
-    return salts.deal(rows, salt_by).join(salts.copy(table), [*keys, _SALT], how).drop(_SALT)
+    salted = hot.deal(rows, keys, salt_by or (_PLACE if is_pinned(rows) else rows.columns))
+    return salted.join(hot.copy(table, keys), [*keys, _SALT], how).drop(_SALT)
 
 
 def grid_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -104,18 +127,19 @@ def grid_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     if fits_broadcast(small):
         return fan_out(large, *large.columns).join(F.broadcast(small), on)
     strip = math.isqrt(_rows_per_task(left.sparkSession))
-    down, across = _Salts(small, [on], strip, "_down"), _Salts(large, [on], strip, "_across")
-    rows = across.copy(down.deal(small, small.columns))
-    columns = down.copy(across.deal(large, large.columns))
+    down, across = HotKeys.of(small, on, per_salt=strip), HotKeys.of(large, on, per_salt=strip)
+    rows = across.copy(down.deal(small, [on], small.columns, "_down"), [on], "_across")
+    columns = down.copy(across.deal(large, [on], large.columns, "_across"), [on], "_down")
     return rows.join(columns, [on, "_down", "_across"]).drop("_down", "_across")
 
 
 def with_group_totals(pinned: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Add fixed-size aggregates of each row's group, where a window would need a task per group."""
-    groups = pinned.groupBy(key).agg(*totals)
     if fits_broadcast(pinned):
-        return pinned.join(F.broadcast(groups), key)
-    return lookup(pinned, groups, key)
+        return pinned.join(F.broadcast(pinned.groupBy(key).agg(*totals)), key)
+    groups = pin(pinned.groupBy(key).agg(*totals, F.count(F.lit(1)).alias("_members")))
+    hot = HotKeys(groups.select(key, "_members"))
+    return lookup(pinned, groups, key, hot=hot).drop("_members")
 
 
 class Adjacency:
@@ -128,23 +152,24 @@ class Adjacency:
     def __init__(self, edges: DataFrame, key: str) -> None:
         self._key = key
         self._edges = pin(edges)
-        self._salts = None
+        self._hot = None
         if not fits_broadcast(self._edges):
-            self._salts = _Salts(self._edges, [key], _rows_per_task(edges.sparkSession))
-            salted = self._salts.deal(self._edges, _PLACE)
+            self._hot = HotKeys.of(self._edges, key)
+            salted = self._hot.deal(self._edges, [key], _PLACE)
             self._edges = salted.repartition(key, _SALT).sortWithinPartitions(key, _SALT).persist()
 
     def join(self, state: DataFrame, how: str = "inner") -> DataFrame:
         """Pair each row of ``state`` with every edge that has the same key."""
-        if self._salts is None:
+        if self._hot is None:
             return state.join(F.broadcast(self._edges), self._key, how)
-        return self._salts.copy(state).join(self._edges, [self._key, _SALT], how).drop(_SALT)
+        copies = self._hot.copy(state, [self._key])
+        return copies.join(self._edges, [self._key, _SALT], how).drop(_SALT)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if self._salts is not None:
+        if self._hot is not None:
             self._edges.unpersist()
 
 

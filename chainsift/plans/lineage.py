@@ -18,12 +18,14 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from chainsift.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_WORD = 8
 
 _Arguments = ParamSpec("_Arguments")
 
@@ -32,6 +34,7 @@ _Arguments = ParamSpec("_Arguments")
 class _Stored:
     path: str
     rows: int
+    size: int
 
 
 _stored: WeakKeyDictionary[DataFrame, _Stored] = WeakKeyDictionary()
@@ -71,6 +74,25 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
 
+def _size(value: str, kind: DataType) -> tuple[int, list[str]]:
+    """A value's bytes in memory: a fixed part, and SQL terms for the part that varies."""
+    if isinstance(kind, StringType | BinaryType):
+        return 2 * _WORD, [f"ifnull(octet_length({value}), 0)"]
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _size(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        fixed, terms = _size("item", kind.elementType)
+        each = " + ".join([f"{fixed}L", *terms])
+        total = f"aggregate({value}, 0L, (total, item) -> total + {each})"
+        return 2 * _WORD, [f"ifnull({total if terms else f'{each} * array_size({value})'}, 0)"]
+    if isinstance(kind, StructType):
+        prefix = f"{value}." if value else ""
+        parts = [_size(f"{prefix}`{f.name.replace('`', '``')}`", f.dataType) for f in kind]
+        return _WORD + sum(part[0] for part in parts), [term for part in parts for term in part[1]]
+    return _WORD, []
+
+
 def pin_measured(
     frame: DataFrame, partition_by: Sequence[str] = (), **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -78,12 +100,15 @@ def pin_measured(
     spark = frame.sparkSession
     path = scratch_folder(spark, "pinned")
     observation = Observation()
+    fixed, terms = _size("", frame.schema)
+    own = F.expr("count(1) AS _rows"), F.expr(f"sum({' + '.join(['0L', *terms])}) AS _varying")
     named = [measure.alias(name) for name, measure in measures.items()]
-    writer = frame.observe(observation, F.count(F.lit(1)).alias("_rows"), *named).write
+    writer = frame.observe(observation, *own, *named).write
     writer.option(_SUCCESS_MARKER, False).partitionBy(*partition_by).parquet(path)
     values = dict(observation.get)
     pinned = spark.read.schema(frame.schema).parquet(path)
-    _stored[pinned] = _Stored(path, values.pop("_rows"))
+    rows, varying = values.pop("_rows"), values.pop("_varying") or 0
+    _stored[pinned] = _Stored(path, rows, rows * fixed + varying)
     _temporary.get([]).append(pinned)
     return pinned, values
 
@@ -93,15 +118,19 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame if frame in _stored else pin_measured(frame)[0]
 
 
+def is_pinned(frame: DataFrame) -> bool:
+    """Whether a DataFrame is a stored table that :func:`pin` returned."""
+    return frame in _stored
+
+
 def row_count(pinned: DataFrame) -> int:
     """The number of rows of a pinned DataFrame, without a job."""
     return _stored[pinned].rows
 
 
-def stored_bytes(pinned: DataFrame) -> int:
-    """The size of a pinned DataFrame's files."""
-    file_system, location = locate(pinned.sparkSession, _stored[pinned].path)
-    return file_system.getContentSummary(location).getLength()
+def memory_bytes(pinned: DataFrame) -> int:
+    """The size of a pinned DataFrame's rows once they are read and decompressed, without a job."""
+    return _stored[pinned].size
 
 
 def discard(*pinned: DataFrame) -> None:

@@ -1,16 +1,18 @@
 """Exact ranks, running totals and order statistics that never put a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.plans.joins import lookup
-from chainsift.plans.lineage import pin
+from chainsift.plans.lineage import pin, row_count
 
 Ordering = Sequence[Column | str]
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SKETCH_ACCURACY = 10_000
 
 
 def _sorted_ranges(frame: DataFrame, order: Ordering, by: Sequence[str]) -> DataFrame:
@@ -67,10 +69,30 @@ def running_total(frame: DataFrame, order: Ordering, value: str, name: str) -> D
     return ranges.select(*frame.columns, (F.col("_before") + within).alias(name))
 
 
-def row_at(frame: DataFrame, order: Ordering, position: int) -> Row | None:
-    """The row at a position, from 0, of the sorted table; ``None`` if there is none."""
-    numbered = number_rows(frame, order, "_position")
-    return numbered.where(F.col("_position") == position).drop("_position").first()
+def value_at(
+    pinned: DataFrame, column: str, position: int, as_number: Callable[[Column], Column] = F.lit
+) -> Any:
+    """The value at a position, from 0, in the rising order of a column without nulls.
+
+    A quantile sketch brackets the value, and only the bracket is ranked, so the result is exact
+    although the table is neither shuffled nor written. It is ``None`` for a position out of range.
+    ``as_number`` maps values to numbers without reversing the order of any two.
+    """
+    count = row_count(pinned)
+    if not 0 <= position < count:
+        return None
+    values = pinned.select(F.col(column).alias("value"))
+    rough = as_number(F.col("value")).cast("double")
+    if position >= _SKETCH_ACCURACY:
+        slack = 3 / _SKETCH_ACCURACY
+        shares = [max(position / count - slack, 0.0), min(position / count + slack, 1.0)]
+        low, high = values.agg(F.percentile_approx(rough, shares, _SKETCH_ACCURACY)).first()[0]
+        position -= values.where(rough < low).count()
+        values = values.where(rough.between(low, high))
+    if position < _SKETCH_ACCURACY:
+        return values.orderBy("value").offset(position).first()[0]
+    tallies = running_total(values.groupBy("value").count(), ["value"], "count", "so_far")
+    return tallies.where(F.col("so_far") > position).agg(F.min("value")).first()[0]
 
 
 def top_k(frame: DataFrame, order: Ordering, name: str, by: Sequence[str], k: int) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from chainsift.operators.cleaning import clean_transfers
 from chainsift.operators.edges import directed_edges
 from chainsift.plans import lineage
-from chainsift.plans.joins import Adjacency, grid_join, lookup
+from chainsift.plans.joins import Adjacency, HotKeys, fits_broadcast, grid_join, lookup
 from chainsift.plans.parallel import concurrently
-from chainsift.plans.ranking import number_rows, row_at, running_total, top_k
+from chainsift.plans.ranking import number_rows, running_total, top_k, value_at
 from chainsift.plans.sums import PARTIAL_SCHEMA, tree_sum
 from chainsift.sources.tables import read_table, small_table
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
@@ -79,6 +79,21 @@ def test_lookup_equals_a_plain_join(spark, skewed, how, salt_by):
     assert_same_rows(found.collect(), skewed.join(table, "key", how).collect())
 
 
+def test_the_large_side_of_a_lookup_with_known_hubs_is_only_planned(spark, skewed):
+    unreadable = skewed.where(F.raise_error(F.col("value").cast("string")).isNull())
+    with settings(spark, AS_IF_LARGE):
+        hubs = HotKeys.of(skewed, "key")
+        lookup(unreadable, spark.range(60).toDF("key"), "key", hot=hubs)
+        renamed = lookup(skewed.toDF("id", "value"), spark.range(60), "id", hot=hubs)
+        assert hubs.exist() and renamed.count() == 250
+
+
+def test_a_table_that_compresses_well_is_judged_by_its_size_in_memory(spark):
+    zeros = F.array_repeat(F.struct(F.lit("0" * 100), F.array(F.lit(0.0))), 100)
+    assert not fits_broadcast(lineage.pin(spark.range(2_000).select(zeros.alias("zeros"))))
+    assert fits_broadcast(lineage.pin(spark.range(200).select(zeros.alias("zeros"))))
+
+
 def test_a_hot_key_is_joined_by_several_tasks(spark, skewed):
     with settings(spark, AS_IF_LARGE | SEPARATE_PARTITIONS):
         joined = lookup(skewed, spark.range(60).toDF("key"), "key")
@@ -114,9 +129,14 @@ def test_ranks_continue_across_ranges(spark):
     assert [row.so_far for row in totals] == list(itertools.accumulate(row[1] for row in rows))
 
 
-def test_row_at_a_position(spark):
-    assert row_at(spark.range(10), [F.desc("id")], 2).id == 7
-    assert row_at(spark.range(0), ["id"], 0) is None
+def test_the_value_at_a_position_is_exact_without_writing_the_table(spark, monkeypatch):
+    values = lineage.pin(spark.range(90_000).selectExpr("if(id % 3 = 0, 50000, id) AS value"))
+    expected = sorted(50_000 if no % 3 == 0 else no for no in range(90_000))
+    assert value_at(values, "value", 60_000) == expected[60_000]
+    monkeypatch.delattr(lineage, "pin_measured")
+    for position in (0, 9_999, 20_001, 89_999):
+        assert value_at(values, "value", position) == expected[position]
+    assert value_at(values, "value", -1) is value_at(values, "value", 90_000) is None
 
 
 def test_top_k_is_the_same_where_spark_would_not_trim_early(spark, skewed):
