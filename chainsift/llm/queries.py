@@ -7,7 +7,19 @@ The folder holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, `
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.llm import line_templates, packing, quality_ranker, quality_rules, sharding
+from chainsift.llm import (
+    identifier_patterns,
+    licences,
+    line_templates,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    piece_lattice,
+    quality_ranker,
+    quality_rules,
+    sharding,
+)
 from chainsift.sources.tables import read_table
 
 SHARDS = 8
@@ -48,6 +60,13 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return piece_manifest(packing.pack(packing.tokenize(_documents(spark, sf_dir))))
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for every one whose id is divisible by 100."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    index = neighbours.build_index(vectors)
+    return neighbours.search_index(index, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def shard_slots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in shuffled shards of equal row counts, with its size and checksum.
 
@@ -88,3 +107,50 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "reasons",
         "policy",
     )
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of copies and near copies, by four-word shingles."""
+    similarity = near_duplicates.Similarity(shingle_words=4)
+    return near_duplicates.near_duplicate_groups(_documents(spark, sf_dir), similarity)
+
+
+def licence_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's licences, their strictest terms, and whether it is a licence text itself."""
+    found = F.col("licences")
+    return licences.scan_licences(_documents(spark, sf_dir)).select(
+        "doc_id",
+        F.array_join(F.array_distinct(found["licence"]), ",").alias("licences"),
+        "terms",
+        F.array_contains(found["scope"], "text").alias("is_licence_text"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the patterns' spans."""
+    documents = _documents(spark, sf_dir)
+    found = personal_data.find_personal_data(documents, personal_data.train_tagger(documents))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields]))
+        return F.array_join(texts, ",")
+
+    kinds = identifier_patterns.KINDS
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def piece_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    is_same = piece_lattice.decode(F.col("ids")).eqNullSafe(F.col("text"))
+    return piece_lattice.encode(_documents(spark, sf_dir)).select(
+        "doc_id", F.array_size("ids").alias("n_pieces"), is_same.alias("round_trip"), "ids"
+    )
