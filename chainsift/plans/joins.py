@@ -16,6 +16,7 @@ HOT_KEY_SETTING = "spark.chainsift.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 1_000_000
 _MAX_HOT_KEYS = 100_000
+_SIEVE_WORDS = 1 << 21
 _SALT = "_salt"
 _PLACE = ("_metadata.file_name", "_metadata.row_index")
 
@@ -111,10 +112,24 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = hot or HotKeys.of(rows, *keys)
+    # Without the hint, the planner would judge the table by its compressed files.
     if not hot.exist():
-        return rows.join(table, keys, how)
+        return rows.join(table.hint("merge"), keys, how)
     salted = hot.deal(rows, keys, salt_by or (_PLACE if is_pinned(rows) else rows.columns))
-    return salted.join(hot.copy(table, keys), [*keys, _SALT], how).drop(_SALT)
+    return salted.join(hot.copy(table, keys).hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most ``rows`` whose key is not ``wanted``, and none whose key is, without a shuffle.
+
+    It spares a later join the wide rows that it would discard. The wanted keys set bits in a map of
+    fixed size, so the broadcast is bounded; with very many keys, it merely lets more rows through.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _SIEVE_WORDS).alias("_word")
+    bit = F.pmod(F.xxhash64(key), 64).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_marks")
+    marked = rows.select("*", word).join(F.broadcast(wanted.groupBy(word).agg(marks)), "_word")
+    return marked.where(F.bit_get("_marks", bit) == 1).drop("_word", "_marks")
 
 
 def grid_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
