@@ -20,7 +20,7 @@ from chainsift.graph.connectivity import connected_components
 from chainsift.llm.documents import attach, row_key, unused_name
 from chainsift.llm.portions import map_texts
 from chainsift.llm.sketches import ShingleSets
-from chainsift.plans.joins import HotKeys, grid_join, lookup, with_group_totals
+from chainsift.plans.joins import HotKeys, grid_join, lookup, sift, with_group_totals
 from chainsift.plans.lineage import pin, pin_measured, pinned_result, row_count
 
 # A block has about ``block_nodes`` times this many shingles; a smaller set counts as this large.
@@ -148,9 +148,9 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     members = pin(shared.drop("size"))
     led = members.groupBy("node", "n_shingles").agg(F.min("leader").alias("group"))
     homes = pin(_in_blocks(led, "group", similarity).select("group", "tile", "node"))
-    wanted = nodes.join(homes, "node", "semi").select("key", "node")
-    found = attach(documents.select("doc_id", "text"), wanted, "inner")
-    texts = pin(found.select("node", "text").dropDuplicates(["node"]))
+    wanted = pin(nodes.join(homes, "node", "semi").select("key", "node"))
+    found = sift(documents.select(row_key(), "text"), wanted, "key").dropDuplicates(["key"])
+    texts = pin(found.join(wanted, "key").select("node", "text"))
 
     with_leaders = homes.union(homes.withColumn("node", F.col("group"))).distinct()
     components = connected_components(_links(with_leaders, texts, similarity))
