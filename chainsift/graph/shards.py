@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chainsift.functions.vectors import array_total, flat_values
 from chainsift.plans.joins import lookup
 from chainsift.plans.lineage import discard, pin, row_count
-from chainsift.plans.shipping import ship_package
+from chainsift.plans.shipping import settle_worker, ship_package
 
 MESSAGE_SCHEMA = "shard int, kind int, node bigint, numbers binary"
 BLOCK_COLUMNS = ("node", "in_degree", "senders", "weights")
@@ -82,6 +82,7 @@ def block_rows(edges: DataFrame, *keys: str) -> DataFrame:
     """
 
     def by_node(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        settle_worker()
         src, dst, weight = (block[name].to_numpy() for name in ("src", "dst", "weight"))
         order, nodes = np.lexsort((src, dst)), np.union1d(src, dst)
         offsets = np.append(np.searchsorted(dst[order], nodes), len(order)).astype(np.int32)
@@ -180,6 +181,7 @@ class ShardedGraph:
         """
 
         def on_cogroup(key: tuple[pa.Scalar, ...], rows: pa.Table, mail: pa.Table) -> pa.Table:
+            settle_worker()
             return kernel(key[0].as_py(), rows.sort_by("node"), mail)
 
         def on_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:

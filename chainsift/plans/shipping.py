@@ -1,8 +1,10 @@
 """Make this package importable inside tasks, so executors need no installation."""
 
+import gc
 import io
 import threading
 import zipfile
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -31,3 +33,12 @@ def ship_package(spark: SparkSession) -> None:
         write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context.applicationId)
+
+
+@cache
+def settle_worker() -> None:
+    """Exempt what a Python worker has imported from garbage collection; call it inside tasks.
+
+    Spark collects after every task, and walking those modules takes longer than a short task does.
+    """
+    gc.freeze()
