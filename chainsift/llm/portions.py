@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.plans.shipping import ship_package
+from chainsift.plans.shipping import settle_worker, ship_package
 
 _PORTION_BYTES = 2 << 20
 # What a row counts for besides its text, so that a portion of short texts is bounded too.
@@ -32,6 +32,7 @@ def map_texts(
     """A column of type ``kind`` from portions of ``text`` and ``others``; a null text is empty."""
 
     def run(*columns: pa.Array) -> pa.Array:
+        settle_worker()
         filled = [pc.fill_null(columns[0], "").cast(pa.string()), *columns[1:]]
         parts = [[column[rows] for column in filled] for rows in portions(filled[0])]
         return pa.concat_arrays([compute(*part) for part in parts])
