@@ -20,8 +20,8 @@ RULES = {
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
     "many_symbols": "100 * n_symbols > 10 * n_words",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 12 * n_words",
-    "few_letters": "100 * n_letters < 60 * word_chars",
-    "shouting": "100 * n_capitals > 50 * n_letters",
+    "few_letters": "100 * n_non_letters > 40 * word_chars",
+    "shouting": "100 * n_capitals > 50 * (word_chars - n_non_letters)",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "bullet_list": "100 * n_bullet_lines > 90 * n_lines",
     "cut_off_lines": "100 * n_ellipsis_lines > 30 * n_lines",
@@ -112,7 +112,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
+        "n_non_letters": matches(rf"[^a-z\p{{L}}\p{{M}}{BLANKS}]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_bullet_lines": lines_with("left", "^[-*•‣◦▪]"),
         "n_ellipsis_lines": lines_with("right", r"(\.\.\.|…)$"),

@@ -24,6 +24,37 @@ from chainsift.sources.tables import read_table
 
 SHARDS = 8
 
+# What near_copy_groups returns, for DuckDB and with no regard for scale.
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))])
+            AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), links AS (
+    SELECT a.doc_id AS here, b.doc_id AS there
+    FROM (shingles JOIN sizes USING (doc_id)) a JOIN (shingles JOIN sizes USING (doc_id)) b
+        USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM sizes
+    UNION
+    SELECT doc_id, there FROM reached JOIN links ON here = other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n
+"""
+
 _FOLDS = 5
 
 
