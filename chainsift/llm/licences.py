@@ -101,16 +101,19 @@ def _findings(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     lines = F.trim(canonical_lines(F.col("text")), F.lit("\n"))
     keyed = documents.select(row_key(), "text")
     matches = keyed.select("key", F.inline_outer(let(lines, units))).join(catalogue, "digest")
-    findings = F.array_sort(F.collect_set(F.struct("licence", "terms", "scope")))
-    return matches.groupBy("key").agg(findings.alias("licences"))
+    found = F.array_sort(F.collect_set(F.struct("licence", "terms", "scope")))
+    entire = F.filter(found, lambda finding: finding["scope"] == "text")
+    widest = F.when(F.size(entire) > 0, entire).otherwise(found)
+    return matches.groupBy("key").agg(widest.alias("licences"))
 
 
 def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Add the ``licences`` found, each with its terms and scope, and the strictest ``terms``.
 
-    A text without a match, be it null or empty, gets an empty list and null terms. Repeated rows
-    get the same answer, and a licence that several lines cite is listed once. The catalogue is
-    counted before it is broadcast, so only matches are shuffled; a larger one is joined by digest.
+    A match of the entire text stands alone, and a licence that several lines cite is listed once. A
+    text without a match, be it null or empty, gets an empty list and null terms. Repeated rows get
+    the same answer. The catalogue is counted before it is broadcast, so only matches are shuffled;
+    a larger one is joined by digest.
     """
     catalogue = default_catalogue(documents.sparkSession) if catalogue is None else catalogue
     scanned = attach(documents, _findings(documents, catalogue))

@@ -74,7 +74,9 @@ def _added_spans(text: str, labels: dict[int, str], known: list[Span]) -> list[S
         start = word.end() - len(word[0].lstrip(PUNCTUATION))
         end = word.start() + len(word[0].rstrip(PUNCTUATION))
         if spans and spans[-1][0] == labels[number] == labels.get(number - 1):
-            start = spans.pop()[1] if text[spans[-1][2] : start] in (" ", " (", ") ") else start
+            _, earlier, gap = spans[-1]
+            if text[gap:start] in (" ", " (", ") "):
+                start = spans.pop()[1] - (text[earlier - 1 : earlier] + text[gap] == "()")
         if start < end:
             spans.append((labels[number], start, end))
     return spans
