@@ -34,6 +34,15 @@ def finite_or_zero(value: Column) -> Column:
     return F.when(is_finite(number), number).otherwise(0.0)
 
 
+def deviation_of(value: Column | str, sample: bool = False) -> Column:
+    """Aggregate: the standard deviation, exactly 0 where all values are equal.
+
+    Merging partial results can leave a trace of deviation, and dividing by it would make outliers.
+    """
+    spread = F.stddev_samp(value) if sample else F.stddev_pop(value)
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(spread)
+
+
 def beyond(offset: Column, deviation: Column, deviations: float) -> Column:
     """Whether an offset from the mean is strictly above so many positive deviations."""
     above = (deviation > 0) & (offset > deviation * (deviations * _TIE_MARGIN))

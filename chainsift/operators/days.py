@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions import exact
-from chainsift.functions.numeric import beyond, ratio
+from chainsift.functions.numeric import beyond, deviation_of, ratio
 from chainsift.operators.wallets import legs, received, sent
 from chainsift.plans.lineage import pin
 
@@ -85,7 +85,7 @@ def outlier_day_counts(transfers: DataFrame) -> DataFrame:
         .agg(*[value.alias(name) for name, value in measures.items()])
     )
     norms = days.agg(
-        *[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in measures]
+        *[F.array(F.avg(name), deviation_of(name)).alias(name) for name in measures]
     ).first()
 
     def outlier_days(name: str) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions.numeric import beyond, floor_div, is_finite, ratio
+from chainsift.functions.numeric import beyond, deviation_of, floor_div, is_finite, ratio
 from chainsift.functions.parsing import normalise
 from chainsift.operators.identity import with_tags
 from chainsift.plans.joins import lookup
@@ -55,8 +55,8 @@ def usable_errors(errors: DataFrame, *models: str) -> DataFrame:
 def _standardised(errors: DataFrame, *more_statistics: Column) -> DataFrame:
     statistics = errors.groupBy("model_name").agg(
         F.avg("recon_mse").alias("mean"),
-        F.stddev_samp("recon_mse").alias("sample_std"),
-        F.stddev_pop("recon_mse").alias("std"),
+        deviation_of("recon_mse", sample=True).alias("sample_std"),
+        deviation_of("recon_mse").alias("std"),
         *more_statistics,
     )
     offset, deviation = F.col("recon_mse") - F.col("mean"), F.col("std")
@@ -108,7 +108,7 @@ def error_summary(scores: DataFrame) -> DataFrame:
     return scores.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("scored_count"),
         F.avg("recon_mse").alias("mean_mse"),
-        F.stddev_pop("recon_mse").alias("std_mse"),
+        deviation_of("recon_mse").alias("std_mse"),
         F.max("recon_mse").alias("max_mse"),
         F.count_if("anomaly_z2").alias("z2_count"),
         F.count_if("anomaly_z3").alias("z3_count"),
