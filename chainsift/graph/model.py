@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chainsift.functions import exact
 from chainsift.operators.edges import keyed_edges, wallets, with_reverse_edges
-from chainsift.plans.joins import lookup
+from chainsift.plans.joins import HotKeys, lookup
 from chainsift.plans.lineage import pin, pinned_result, row_count, temporary_pins
 from chainsift.plans.ranking import number_rows
 
@@ -25,10 +25,16 @@ def index_addresses(addresses: DataFrame) -> DataFrame:
     return number_rows(addresses.select("address"), ["address"], "node")
 
 
+def hubs_of(edges: DataFrame) -> HotKeys:
+    """The wallets or nodes with very many edges, for joins on either end."""
+    return HotKeys.of(edges.select(F.explode(F.array("src", "dst")).alias("end")), "end")
+
+
 def index_edges(edges: DataFrame, index: DataFrame) -> DataFrame:
     """Replace ``src`` and ``dst`` by their nodes; an edge with an unknown end is dropped."""
+    hubs, index = hubs_of(edges), pin(index)
     for end in ("src", "dst"):
-        nodes = lookup(edges.withColumnRenamed(end, "address"), index, "address")
+        nodes = lookup(edges.withColumnRenamed(end, "address"), index, "address", hot=hubs)
         edges = nodes.withColumnRenamed("node", end).select(*edges.columns)
     return edges
 

@@ -105,16 +105,18 @@ def lookup(
     Otherwise the hot keys of ``rows`` are salted, and only the table's rows for those keys are
     copied. With the ``hot`` keys given, ``rows`` are computed once and never stored; without, their
     key columns are counted first. ``salt_by`` names columns that tell the rows of one key apart.
-    It defaults to the place of pinned rows, and to all columns of any others.
+    It defaults to the place of pinned rows, and to all columns of any others. Only where a hot key
+    comes as a surprise, and nothing tells its rows apart, are they pinned for that.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = pin(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot or HotKeys.of(rows, *keys)
+    is_known, hot = hot is not None, hot or HotKeys.of(rows, *keys)
     # Without the hint, the planner would judge the table by its compressed files.
     if not hot.exist():
         return rows.join(table.hint("merge"), keys, how)
+    rows = rows if salt_by or is_known else pin(rows)
     salted = hot.deal(rows, keys, salt_by or (_PLACE if is_pinned(rows) else rows.columns))
     return salted.join(hot.copy(table, keys).hint("merge"), [*keys, _SALT], how).drop(_SALT)
 

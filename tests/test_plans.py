@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainsift.operators.cleaning import clean_transfers
 from chainsift.operators.edges import directed_edges
 from chainsift.plans import lineage
-from chainsift.plans.joins import Adjacency, HotKeys, fits_broadcast, grid_join, lookup
+from chainsift.plans.joins import Adjacency, HotKeys, fits_broadcast, grid_join, lookup, sift
 from chainsift.plans.parallel import concurrently
 from chainsift.plans.ranking import number_rows, running_total, top_k, value_at
 from chainsift.plans.sums import PARTIAL_SCHEMA, tree_sum
@@ -94,6 +94,11 @@ def test_a_table_that_compresses_well_is_judged_by_its_size_in_memory(spark):
     assert fits_broadcast(lineage.pin(spark.range(200).select(zeros.alias("zeros"))))
 
 
+def test_a_sieve_keeps_the_wanted_rows_and_few_others(spark):
+    kept = {row.id for row in sift(spark.range(100_000), spark.range(0, 100_000, 50), "id").collect()}
+    assert kept >= set(range(0, 100_000, 50)) and len(kept) < 2_020
+
+
 def test_a_hot_key_is_joined_by_several_tasks(spark, skewed):
     with settings(spark, AS_IF_LARGE | SEPARATE_PARTITIONS):
         joined = lookup(skewed, spark.range(60).toDF("key"), "key")
