@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions import parsing
-from chainsift.plans.joins import lookup
+from chainsift.plans.joins import HotKeys, lookup
 from chainsift.plans.lineage import pin
 from chainsift.plans.ranking import first_per_group
 from chainsift.sources.schemas import IDENTITY, conform_raw, pad_raw
@@ -103,18 +103,16 @@ def triage(raw: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """
     rows = conform_raw(raw).select("*", identity())
     copies = rows.select("identity", "load_seq")
-    if seen is not None:
-        # Identities are distinct on both sides, so this join has no hot key.
-        again = seen.join(pin(copies.select("identity").distinct()), "identity", "semi")
-        copies = copies.unionByName(again)
-    repeated = (
-        copies.groupBy("identity")
-        .agg(F.min("load_seq").alias("first_load_seq"), F.count(F.lit(1)).alias("copies"))
+    repeated = pin(
+        (copies if seen is None else copies.unionByName(seen))
+        .groupBy("identity")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("load_seq").alias("first_load_seq"))
         .where(F.col("copies") > 1)
-        .drop("copies")
     )
+    hot = HotKeys(repeated.drop("first_load_seq"))
+    marked = lookup(rows, repeated, "identity", "left", ["load_seq"], hot).drop("copies")
     is_repeat = F.col("load_seq") > F.col("first_load_seq")
-    return _typed(lookup(rows, repeated, "identity", "left", salt_by=["load_seq"])).withColumns(
+    return _typed(marked).withColumns(
         {
             "reason": F.when(is_repeat, "repeat").otherwise(F.col("reason")),
             "first_load_seq": F.when(is_repeat, F.col("first_load_seq")),

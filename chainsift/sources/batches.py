@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.plans.joins import lookup
+from chainsift.plans.joins import fits_broadcast, sift
+from chainsift.plans.lineage import pin, row_count
 from chainsift.plans.ranking import first_per_group
 from chainsift.sources.filesystem import complete_children, is_complete
 
 _PREFIX = "batch="
+_HASH = "_key_hash"
+# More keys than this touch so many pages that one scan is cheaper.
+_MAX_SOUGHT_KEYS = 256
 
 
 class AppendTable:
@@ -55,40 +59,66 @@ class AppendTable:
         return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batches))
 
 
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced disjunction: Parquet skips pages for each term, but not for a list of values."""
+    half = len(conditions) // 2
+    if not half:
+        return "".join(conditions) or "false"
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
+
+
+def _first_merged(batch: int) -> int:
+    """The first of the batches whose rows a batch holds: as many as its lowest set bit says."""
+    return batch - max(batch & -batch, 1) + 1
+
+
 class UpsertTable(AppendTable):
     """A table with one row per key, where a later batch replaces earlier rows.
 
-    A batch holds only the changed rows. Every ``snapshot_every``-th holds the whole table, which
-    bounds the cost of reading; the batches before it may then be expired.
+    Batches merge like the digits of a binary counter: every second one takes in the one before,
+    every fourth the three before, and so on. So a row is rewritten, and a read opens batches, only
+    a logarithmic number of times. Files are sorted by a hash of the first key, and fetching a few
+    keys reads only the pages that can hold them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the rows, unless that batch is already complete."""
-        if batch % self.snapshot_every == 0 and self.batches(batch):
-            changes = rows.withColumn("batch", F.lit(batch))
-            rows = self._latest(self._versions(batch).unionByName(changes))
-        super().write(rows, batch)
+        rows = rows.withColumn(_HASH, F.xxhash64(self.keys[0]))
+        if merged := [number for number in self._live(batch) if number >= _first_merged(batch)]:
+            versions = self._scan(merged).unionByName(rows.withColumn("batch", F.lit(batch)))
+            rows = self._latest(versions).repartitionByRange(_HASH)
+        super().write(rows.sortWithinPartitions(_HASH), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of each key, now or as it was before a batch."""
-        return self._latest(self._versions(before))
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, a table of some of the key columns."""
-        found = lookup(self._versions(None), wanted, wanted.columns, "semi", salt_by=self.keys)
-        return self._latest(found)
-
-    def _versions(self, before: int | None) -> DataFrame:
-        batches = self.batches(before)
-        snapshot = max((n for n in batches if n % self.snapshot_every == 0), default=0)
-        return self._scan([n for n in batches if n >= snapshot])
+        return self._latest(self._scan(self._live(before))).drop(_HASH)
+
+    def fetch(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that match ``wanted``, a table of the first key and maybe more."""
+        wanted, versions = pin(wanted), self._scan(self._live(before))
+        if row_count(wanted) <= _MAX_SOUGHT_KEYS:
+            hashes = {row[0] for row in wanted.select(F.xxhash64(self.keys[0])).collect()}
+            versions = versions.where(_any_of([f"{_HASH} = {value}L" for value in sorted(hashes)]))
+        elif not fits_broadcast(wanted):
+            versions = sift(versions, wanted, self.keys[0])
+        side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("merge")
+        return self._latest(versions.join(side, wanted.columns, "semi")).drop(_HASH)
+
+    def superseded(self) -> list[str]:
+        """The folders of the batches that are never read again, for the store's retention rules."""
+        live = {*self._live(None), *self._live(self.next_batch() - 1)}
+        return [self._folder(number) for number in self.batches() if number not in live]
+
+    def _live(self, before: int | None) -> list[int]:
+        live = []
+        for number in reversed(self.batches(before)):
+            if not live or number < _first_merged(live[-1]):
+                live.append(number)
+        return live
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, [F.desc("batch")], self.keys).drop("batch")

@@ -28,6 +28,16 @@ def complete_children(spark: SparkSession, path: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The path, size and time of change of a file, or of the visible files directly in a folder."""
+    file_system, location = locate(spark, path)
+    return [
+        (status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in file_system.listStatus(location)
+        if status.isFile() and not status.getPath().getName().startswith(("_", "."))
+    ]
+
+
 def require_paths(spark: SparkSession, *paths: str) -> None:
     """Raise ``FileNotFoundError`` naming every path that does not exist."""
     missing = [path for path in paths if not exists(spark, path)]

@@ -45,17 +45,29 @@ def write_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether a quoted value runs on past a line's end, which leaves an odd number of quotes."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV files with one common header, as text unless a schema is given.
 
-    A header that contradicts the schema is an error. Without ``multi_line``, values cannot hold
-    line breaks, but a large file is split among tasks.
+    A header that contradicts the schema is an error. A large file is split among tasks unless values
+    hold line breaks. ``multi_line`` says whether they do; by default, a parallel scan finds out.
     """
-    require_paths(spark, path)
+    paths = [path] if isinstance(path, str) else path
+    require_paths(spark, *paths)
+    if multi_line is None:
+        multi_line = _has_quoted_line_breaks(spark, paths)
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False)
-    return reader.csv(path, schema=schema)
+    return reader.csv(paths, schema=schema)
 
 
 def write_csv(
@@ -74,7 +86,9 @@ def write_csv(
     writer.option("partitionOverwriteMode", "static").csv(f"{folder}/{name}")
 
 
-def read_transfer_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_transfer_csv(
+    spark: SparkSession, path: str | list[str], multi_line: bool | None = None, first_seq: int = 0
+) -> DataFrame:
     """Read CSV files with the explorer's field names as a raw transfer table.
 
     ``load_seq`` follows the file names and then the records within each file. For files whose
@@ -86,7 +100,7 @@ def read_transfer_csv(spark: SparkSession, path: str, multi_line: bool = True) -
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
     placed = records.select(*fields, place.alias("place"))
-    return number_rows(placed, ["place"], "load_seq").drop("place")
+    return number_rows(placed, ["place"], "load_seq", start=first_seq).drop("place")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

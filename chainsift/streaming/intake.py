@@ -9,6 +9,9 @@ from chainsift.plans.lineage import temporary_pins
 from chainsift.sources.schemas import RAW_SCHEMA
 from chainsift.streaming.ledger import TransferLedger
 
+# A backlog is worked off in batches of about this size.
+_LIMITS = {"maxBytesPerTrigger": str(64 << 30)}
+
 
 def drain(
     stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
@@ -38,11 +41,11 @@ class TransferIntake:
 
     def catch_up(self) -> None:
         """Take in the files that have landed since the last call, by this process or another."""
-        arrivals = self.spark.readStream.schema(RAW_SCHEMA).parquet(self.inbox)
+        arrivals = self.spark.readStream.options(**_LIMITS).schema(RAW_SCHEMA).parquet(self.inbox)
         drain(arrivals, self.ledger.take, f"{self.folder}/checkpoints/intake")
 
     def clean_stream(self) -> DataFrame:
         """The ledger's clean transfers as a stream; read it after :meth:`catch_up` has returned."""
         schema = ", ".join(map(" ".join, TRANSFER_COLUMNS.items()))
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(schema).options(**_LIMITS, recursiveFileLookup=True)
         return reader.parquet(self.ledger.transfers.path)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.operators import cleaning
+from chainsift.plans.lineage import pin, temporary_pins
 from chainsift.plans.parallel import concurrently
-from chainsift.sources.batches import AppendTable
+from chainsift.sources.batches import AppendTable, UpsertTable
+from chainsift.sources.schemas import conform_raw
 
 
 class TransferLedger:
@@ -18,12 +20,16 @@ class TransferLedger:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.transfers = AppendTable(spark, f"{folder}/transfers")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
-        self._identities = AppendTable(spark, f"{folder}/identities")
+        self._identities = UpsertTable(spark, f"{folder}/identities", ["identity"])
 
+    @temporary_pins()
     def take(self, raw: DataFrame, batch: int) -> None:
         """Record one delivery of raw rows; taking the same batch again changes nothing."""
-        seen = self._identities.read(before=batch) if self._identities.batches(batch) else None
-        triaged = cleaning.triage(raw, seen)
+        seen = None
+        if self._identities.batches(batch):
+            arrived = conform_raw(raw).select(cleaning.identity()).distinct()
+            seen = self._identities.fetch(arrived, before=batch)
+        triaged = pin(cleaning.triage(raw, seen))
         first_copies = triaged.where(F.col("first_load_seq").isNull())
         concurrently(
             raw.sparkSession,

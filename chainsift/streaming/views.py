@@ -57,7 +57,7 @@ class _AggregateView(LiveView):
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         # Spark commits the aggregate's state only if the batch is consumed, even on a repeat.
-        self._table.write(pin(changes) if batch in self._table.batches() else changes, batch)
+        self._table.write(pin(changes), batch)
 
 
 class DailyAmounts(_AggregateView):
@@ -122,12 +122,13 @@ class SpikeAlerts(_AggregateView):
         return sender_days(transfers)
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
+        changes = pin(changes)
         super()._apply(changes, batch)
-        senders = self._table.read_batch(batch).select("src").distinct()
+        senders = pin(changes.select("src").distinct())
         verdicts = compare_with_history(self._table.fetch(senders))
         to_store = verdicts.where("is_spike")
         if self._verdicts.batches(batch):
-            standing = self._verdicts.read(before=batch).where("is_spike")
+            standing = self._verdicts.fetch(senders, before=batch).where("is_spike")
             withdrawn = verdicts.where(~F.col("is_spike")).join(standing, list(self.keys), "semi")
             to_store = to_store.unionByName(withdrawn)
         self._verdicts.write(to_store, batch)

@@ -16,7 +16,7 @@ from chainsift.graph.model import WalletGraph
 from chainsift.operators.cleaning import clean_transfers
 from chainsift.plans.joins import HOT_KEY_SETTING
 from chainsift.queries.sql import statement
-from chainsift.sources.schemas import RAW_SCHEMA
+from chainsift.sources.schemas import RAW_SCHEMA, STANDARD_FIELDS
 from chainsift.sources.tables import small_table
 
 START = 1_602_547_200
@@ -59,6 +59,13 @@ def raw_table(spark: SparkSession, payments: Iterable[dict], first_seq: int = 1)
     return small_table(spark, rows, RAW_SCHEMA.toDDL())
 
 
+def transfer_csv(*hashes: str) -> str:
+    """An explorer CSV file with one made-up transfer per transaction hash."""
+    fields = dict.fromkeys(STANDARD_FIELDS, "1") | {"timeStamp": str(START), "from": "a"}
+    rows = [(fields | {"hash": name, "to": name}).values() for name in hashes]
+    return "\n".join(map(",".join, [fields, *rows]))
+
+
 def transfers_of(spark: SparkSession, payments: Iterable[dict]) -> DataFrame:
     """The clean transfers of made-up payments."""
     return clean_transfers(raw_table(spark, payments))

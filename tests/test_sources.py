@@ -8,9 +8,10 @@ from decimal import Decimal
 from chainsift.jobs import intake
 from chainsift.sources import exports, pages
 from chainsift.sources.batches import AppendTable, UpsertTable
+from chainsift.sources.deliveries import take_csv_files
 from chainsift.sources.schemas import STANDARD_FIELDS
-from chainsift.sources.tables import read_table, read_transfer_csv, small_table
-from tests.support import START, column, keyed, pay, raw_table, records
+from chainsift.sources.tables import read_csv, read_table, read_transfer_csv, small_table
+from tests.support import START, column, keyed, pay, raw_table, records, settings, transfer_csv
 
 EXPORT_SCHEMA = "file_id bigint, file_name string, csv_text string"
 
@@ -161,8 +162,8 @@ def test_a_complete_batch_is_never_written_again(spark, tmp_path):
     assert (table.read().count(), table.read(before=1).count(), table.next_batch()) == (5, 2, 2)
 
 
-def test_upserts_replace_rows_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+def test_upserts_replace_rows_across_merged_batches(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
     for batch, keys in enumerate([["a", None], ["b"], ["a"], [None]]):
         table.write(
             small_table(spark, [(key, batch) for key in keys], "key string, seen int"), batch
@@ -171,3 +172,41 @@ def test_upserts_replace_rows_across_snapshots(spark, tmp_path):
     assert column(table.read(before=2), "seen", "key") == {"a": 0, "b": 1, None: 0}
     assert not any("batch=1" in name for name in table.read().inputFiles())
     assert table.fetch(small_table(spark, [["b"]], "key string")).collect() == [("b", 1)]
+    assert table.superseded() == [f"{tmp_path}/batch=1"]
+
+
+def test_fetching_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.write(spark.range(1_000_000, numPartitions=1).selectExpr("id AS key", "id AS seen"), 0)
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = statistics.getLong("bytesRead")
+    found = table.fetch(small_table(spark, [[5], [777_777], [-1]], "key bigint")).collect()
+    assert sorted(found) == [(5, 5), (777_777, 777_777)]
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert statistics.getLong("bytesRead") - before < stored / 4
+
+
+def test_a_csv_file_is_split_among_tasks_unless_values_hold_line_breaks(spark, tmp_path):
+    lines = ["hash,input", *[f'h{no},"a,""b"' for no in range(300)]]
+    (tmp_path / "plain.csv").write_text("\n".join(lines))
+    (tmp_path / "broken.csv").write_text("\n".join([*lines, 'last,"two\nlines"']))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert read_csv(spark, f"{tmp_path}/plain.csv").rdd.getNumPartitions() > 3
+        plain = records(read_transfer_csv(spark, f"{tmp_path}/plain.csv").orderBy("load_seq"))
+        broken = records(read_transfer_csv(spark, f"{tmp_path}/broken.csv").orderBy("load_seq"))
+    assert [row["tx_hash"] for row in plain] == [f"h{no}" for no in range(300)]
+    assert broken[:-1] == plain and broken[-1]["input_data"] == "two\nlines"
+
+
+def test_csv_deliveries_continue_their_numbering_and_are_taken_once(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def taken():
+        return column(take_csv_files(spark, str(inbox), f"{tmp_path}/store"), "tx_hash", "load_seq")
+
+    assert taken() == {}
+    (inbox / "b.csv").write_text(transfer_csv("b0", "b1"))
+    assert taken() == {0: "b0", 1: "b1"}
+    (inbox / "a.csv").write_text(transfer_csv("a0"))
+    assert taken() == taken() == {0: "b0", 1: "b1", 2: "a0"}
