@@ -6,109 +6,134 @@ wallet, since funds are pooled there. Edges that cannot reach a deposit wallet i
 left are removed before any path is extended, so the work follows the size of the answer.
 """
 
+from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsift.graph.model import hubs_of
 from chainsift.operators.edges import with_reverse_edges
 from chainsift.operators.identity import owner_ids, tagged_as, with_tags
 from chainsift.operators.scoring import worst_first
-from chainsift.plans.joins import grid_join, join_all, lookup
+from chainsift.plans.joins import HotKeys, grid_join, join_all, lookup
 from chainsift.plans.lineage import pin
 
 _ROUTE = ["exchange_wallet", "deposit_wallet"]
 
 
-def _with_end(edges: DataFrame, end: str, wallets: DataFrame, how: str = "semi") -> DataFrame:
-    """The edges whose ``end`` is (semi) or is not (anti) in a one-column table of wallets."""
-    found = lookup(edges, wallets.toDF(end).distinct(), end, how, salt_by=edges.columns)
-    return found.select(*edges.columns)
+@dataclass(frozen=True)
+class ExchangeRoutes:
+    """The three hops of the routes from an exchange wallet to a deposit wallet, as edge tables.
 
-
-def exchange_paths(
-    netted: DataFrame, deposits: DataFrame, start: str | None = None, end: str | None = None
-) -> DataFrame:
-    """All three-hop routes from an exchange wallet to a deposit wallet.
-
-    ``start`` and ``end`` narrow the search to one exchange wallet or one deposit wallet.
+    Totals are counted hop by hop, so only :meth:`paths` lists every combination.
     """
-    edges, deposits = pin(netted.select("src", "dst", "net_value")), pin(deposits)
-    exchanges = deposits.select("exchange_address")
-    first = _with_end(edges, "src", exchanges)
-    inner = _with_end(edges, "src", exchanges, "anti")
-    last = _with_end(inner, "dst", deposits.select("address"))
-    if start is not None:
-        first = first.where(F.col("src") == start.strip().lower())
-    if end is not None:
-        last = last.where(F.col("dst") == end.strip().lower())
-    first = first.toDF("exchange_wallet", "via_1", "value_1")
-    last = pin(last.toDF("via_2", "deposit_wallet", "value_3"))
-    middle = _with_end(inner.toDF("via_1", "via_2", "value_2"), "via_2", last.select("via_2"))
-    return grid_join(grid_join(first, middle, "via_1"), last, "via_2").select(
-        "exchange_wallet", "via_1", "via_2", "deposit_wallet", "value_1", "value_2", "value_3"
-    )
-
 
-def route_totals(paths: DataFrame, tags: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per exchange and deposit wallet: what left, what arrived and who stands at the two ends.
+    first: DataFrame
+    middle: DataFrame
+    last: DataFrame
+    hubs: HotKeys
+
+    @classmethod
+    def of(
+        cls, netted: DataFrame, deposits: DataFrame, start: str | None = None, end: str | None = None
+    ) -> Self:
+        """``start`` and ``end`` narrow the search to one exchange wallet or one deposit wallet."""
+        edges, deposits = pin(netted.select("src", "dst", "net_value")), pin(deposits)
+        hubs = hubs_of(edges)
+
+        def with_end(rows: DataFrame, side: str, among: DataFrame, how: str = "semi") -> DataFrame:
+            found = lookup(rows, among.toDF(side).distinct(), side, how, hot=hubs)
+            return found.select(*edges.columns)
+
+        exchanges = deposits.select("exchange_address")
+        first, inner = with_end(edges, "src", exchanges), with_end(edges, "src", exchanges, "anti")
+        last = with_end(inner, "dst", deposits.select("address"))
+        if start is not None:
+            first = first.where(F.col("src") == start.strip().lower())
+        if end is not None:
+            last = last.where(F.col("dst") == end.strip().lower())
+        last = pin(last.toDF("via_2", "deposit_wallet", "value_3"))
+        middle = with_end(inner, "dst", last.select("via_2")).toDF("via_1", "via_2", "value_2")
+        return cls(pin(first.toDF("exchange_wallet", "via_1", "value_1")), pin(middle), last, hubs)
+
+    def paths(self) -> DataFrame:
+        """Every route, with its four wallets and three amounts."""
+        return grid_join(grid_join(self.first, self.middle, "via_1"), self.last, "via_2").select(
+            "exchange_wallet", "via_1", "via_2", "deposit_wallet", "value_1", "value_2", "value_3"
+        )
 
-    An edge that several paths share counts once.
-    """
-    nothing = F.lit(None).cast("double")
-    stops = F.array(
-        F.struct(F.col("via_1").alias("address"), F.col("value_1"), nothing.alias("value_3")),
-        F.struct(F.col("via_2").alias("address"), nothing.alias("value_1"), F.col("value_3")),
-    )
-    inner = (
-        paths.select(*_ROUTE, F.inline(stops))
-        .groupBy(*_ROUTE, "address")
-        .agg(
-            F.count("value_1").alias("paths_begun"),
-            F.max("value_1").alias("sent"),
-            F.max("value_3").alias("delivered"),
+    def tails(self) -> DataFrame:
+        """Per ``via_1`` of a route and ``deposit_wallet``: the number of ``ways`` between them."""
+        funded = self.first.select("via_1").distinct()
+        onward = lookup(self.middle, funded, "via_1", "semi", hot=self.hubs)
+        joined = grid_join(onward, self.last, "via_2").groupBy("via_1", "deposit_wallet")
+        return joined.agg(F.count(F.lit(1)).alias("ways"))
+
+    def totals(self, tags: DataFrame, owners: DataFrame) -> DataFrame:
+        """Per exchange and deposit wallet: what left, what arrived and who stands at the two ends.
+
+        An edge that several paths share counts once.
+        """
+        heads = grid_join(self.first, self.middle, "via_1").select("exchange_wallet", "via_2")
+        early = grid_join(self.first, self.tails(), "via_1").withColumnRenamed("via_1", "address")
+        late = grid_join(heads.distinct(), self.last, "via_2").withColumnRenamed("via_2", "address")
+        inner = (
+            early.unionByName(late, allowMissingColumns=True)
+            .groupBy(*_ROUTE, "address")
+            .agg(*[F.max(name).alias(name) for name in ("ways", "value_1", "value_3")])
         )
-    )
-    owner_of = pin(owner_ids(owners))
-    swaps = tagged_as(tags, "swap").withColumn("is_swap", F.lit(True))
-    sender_owner = F.when(F.col("paths_begun") > 0, F.col("owner_id"))
-    routes = (
-        lookup(lookup(inner, swaps, "address", "left"), owner_of, "address", "left")
-        .groupBy(*_ROUTE)
-        .agg(
-            F.sum("paths_begun").alias("path_count"),
-            F.count(F.lit(1)).alias("inner_wallets"),
-            F.count("is_swap").alias("swap_wallets"),
-            F.sum("sent").alias("sent_amount"),
-            F.sum("delivered").alias("delivered_amount"),
-            F.sort_array(F.collect_set(sender_owner)).alias("sender_owner_ids"),
+        owner_of = pin(owner_ids(owners))
+        swaps = tagged_as(tags, "swap").withColumn("is_swap", F.lit(True))
+        sender_owner = F.when(F.col("ways") > 0, F.col("owner_id"))
+        routes = (
+            lookup(pin(inner), swaps.join(owner_of, "address", "full"), "address", "left")
+            .groupBy(*_ROUTE)
+            .agg(
+                F.sum("ways").alias("path_count"),
+                F.count(F.lit(1)).alias("inner_wallets"),
+                F.count("is_swap").alias("swap_wallets"),
+                F.sum("value_1").alias("sent_amount"),
+                F.sum("value_3").alias("delivered_amount"),
+                F.sort_array(F.collect_set(sender_owner)).alias("sender_owner_ids"),
+            )
         )
-    )
-    receivers = owner_of.toDF("deposit_wallet", "receiver_owner_id")
-    return lookup(routes, receivers, "deposit_wallet", "left").select(
-        *routes.columns, "receiver_owner_id"
-    )
+        receivers = owner_of.toDF("deposit_wallet", "receiver_owner_id")
+        return lookup(routes, receivers, "deposit_wallet", "left", hot=self.hubs).select(
+            *routes.columns, "receiver_owner_id"
+        )
+
+    def wallets(self, labels: DataFrame, tags: DataFrame, owners: DataFrame) -> DataFrame:
+        """Per wallet and ``place`` on the routes: how many, and its labels, tags and owner."""
+        middle = self.middle
+        for side, hop, name in (("via_1", self.first, "before"), ("via_2", self.last, "after")):
+            middle = lookup(middle, hop.groupBy(side).count().toDF(side, name), side, hot=self.hubs)
+        through, stops = F.sum(F.col("before") * F.col("after")).alias("paths"), []
+        for side, hop, outer, beyond in (
+            ("via_1", self.first, "exchange_wallet", "after"),
+            ("via_2", self.last, "deposit_wallet", "before"),
+        ):
+            inner = pin(middle.groupBy(side).agg(through, F.sum(beyond).alias("ways")))
+            ends = lookup(hop, inner, side, hot=self.hubs).groupBy(outer).agg(F.sum("ways"))
+            stops += [inner.select(side, "paths", F.lit(side)), ends.select("*", F.lit(outer))]
+        counted = reduce(DataFrame.union, stops).toDF("address", "path_count", "place")
+        known = join_all(with_tags(counted, tags), labels, owner_ids(owners))
+        return known.select("address", "place", "path_count", "labels", "tag_labels", "owner_id")
 
 
-def path_wallets(
-    paths: DataFrame, labels: DataFrame, tags: DataFrame, owners: DataFrame
+def exchange_paths(
+    netted: DataFrame, deposits: DataFrame, start: str | None = None, end: str | None = None
 ) -> DataFrame:
-    """Per wallet and ``place`` on the exchange paths: how many, and its labels, tags and owner."""
-    places = ["exchange_wallet", "via_1", "via_2", "deposit_wallet"]
-    stops = (
-        paths.unpivot([], places, "place", "address")
-        .groupBy("address", "place")
-        .agg(F.count(F.lit(1)).alias("path_count"))
-    )
-    known = join_all(with_tags(stops, tags), labels, owner_ids(owners))
-    return known.select(*stops.columns, "labels", "tag_labels", "owner_id")
+    """All three-hop routes from an exchange wallet to a deposit wallet."""
+    return ExchangeRoutes.of(netted, deposits, start, end).paths()
 
 
-def _hops_to_deposit(inner: DataFrame, deposits: DataFrame, limit: int) -> DataFrame:
+def _hops_to_deposit(inner: DataFrame, hubs: HotKeys, deposits: DataFrame, limit: int) -> DataFrame:
     """Per wallet (``dst``) within ``limit`` inner edges of a deposit wallet: the fewest needed."""
     near = pin(deposits.select(F.col("address").alias("dst"), F.lit(0).alias("hops_left")))
     for _ in range(limit):
-        before = lookup(inner, near, "dst", salt_by=["src"]).select("src", F.col("hops_left") + 1)
+        before = lookup(inner, near, "dst", hot=hubs).select("src", F.col("hops_left") + 1)
         near = pin(near.union(before).groupBy("dst").agg(F.min("hops_left").alias("hops_left")))
     return near
 
@@ -121,8 +146,10 @@ def risky_deposit_paths(
         raise ValueError("max_hops must be at least 1")
     edges, deposits = pin(netted.select("src", "dst", "net_value")), pin(deposits)
     exchanges = pin(deposits.select(F.col("exchange_address").alias("src")).distinct())
-    near = _hops_to_deposit(lookup(edges, exchanges, "src", "anti"), deposits, max_hops - 1)
-    useful = pin(lookup(edges, near, "dst"))
+    hubs = hubs_of(edges)
+    inner = lookup(edges, exchanges, "src", "anti", hot=hubs)
+    near = _hops_to_deposit(inner, hubs, deposits, max_hops - 1)
+    useful = pin(lookup(edges, near, "dst", hot=hubs))
     trails = risky.select(
         F.col("address").alias("src"),
         F.array("address").alias("wallets"),

@@ -142,10 +142,10 @@ def trace_exchanges(
     """
     pairs = pin(pair_flows(transfers))
     profiles = pin(contact_profiles(pairs))
-    found = paths.exchange_paths(netted_edges(pairs), deposit_wallets(profiles), start, end)
-    stored, labels = write_parquet(found, output, "paths"), pattern_labels(pairs, profiles)
-    write_parquet(paths.route_totals(stored, tags, owners), output, "routes")
-    write_parquet(paths.path_wallets(stored, labels, tags, owners), output, "wallets")
+    routes = paths.ExchangeRoutes.of(netted_edges(pairs), deposit_wallets(profiles), start, end)
+    write_parquet(routes.paths(), output, "paths")
+    write_parquet(routes.totals(tags, owners), output, "routes")
+    write_parquet(routes.wallets(pattern_labels(pairs, profiles), tags, owners), output, "wallets")
 
 
 @temporary_pins()
@@ -156,3 +156,26 @@ def reconcile(
     profiles = pin(contact_profiles(pair_flows(transfers)))
     compared = identity.reconcile_deposits(profiles, deposit_wallets(profiles), statements, owners)
     return write_parquet(compared, output, "reconciliation")
+
+
+@temporary_pins()
+def write_case_files(
+    transfers: DataFrame, errors: DataFrame, owners: DataFrame, statements: DataFrame, output: str
+) -> DataFrame:
+    """Write ``case_files``: per owner, risky links, undeclared deposits and other owners' tokens."""
+    spark, pairs = transfers.sparkSession, pin(pair_flows(transfers))
+    profiles, netted = pin(contact_profiles(pairs)), netted_edges(pairs)
+    deposits, risky, owned = concurrently(
+        spark,
+        lambda: pin(deposit_wallets(profiles)),
+        lambda: pin(scoring.risky_wallets(errors)),
+        lambda: pin(identity.owner_ids(owners).join(profiles, "address", "semi")),
+    )
+    reached, routed = concurrently(
+        spark,
+        lambda: paths.risky_deposit_paths(netted, deposits, risky),
+        lambda: paths.ExchangeRoutes.of(netted, deposits).tails(),
+    )
+    reconciled = identity.reconcile_deposits(profiles, deposits, statements, owners)
+    cases = identity.case_files(owned, risky, reached, routed, reconciled)
+    return write_parquet(cases, output, "case_files")

@@ -1,11 +1,14 @@
 """What is known about wallets from outside the chain: tags, owners and declared deposits."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions import exact
 from chainsift.functions.parsing import normalise
-from chainsift.plans.joins import join_all
+from chainsift.plans.joins import join_all, lookup
+from chainsift.plans.lineage import pin
 from chainsift.plans.ranking import first_per_group
 
 
@@ -103,3 +106,28 @@ def reconcile_deposits(
         status.alias("status"),
         "owner_id",
     )
+
+
+def case_files(
+    owned: DataFrame, risky: DataFrame, reached: DataFrame, routed: DataFrame, reconciled: DataFrame
+) -> DataFrame:
+    """Per real-name owner: their wallets, and what speaks against them; 0 where nothing does.
+
+    ``owned`` has the wallets' :func:`owner_ids`. ``reached`` pairs a ``risky_wallet``, and ``routed``
+    the first wallet after an exchange, ``via_1``, with a ``deposit_wallet`` that it leads to.
+    Declaring too much at one address makes up for nothing at another.
+    """
+    receivers = pin(owned.toDF("deposit_wallet", "owner_id"))
+    paid = lookup(pin(routed), receivers, "deposit_wallet")
+    payers = lookup(paid, owned.toDF("via_1", "payer"), "via_1").where("payer != owner_id")
+    sources = lookup(reached, receivers, "deposit_wallet")
+    count, undeclared = F.count(F.lit(1)), F.sum(F.greatest("difference", F.lit(0.0)))
+    findings = {
+        "wallet_count": (owned, count),
+        "anomalous_wallets": (owned.join(risky, "address", "semi"), count),
+        "risky_sources": (sources, F.count_distinct("risky_wallet")),
+        "undeclared_amount": (reconciled.where("owner_id IS NOT NULL"), undeclared),
+        "paying_owners": (payers, F.count_distinct("payer")),
+    }
+    parts = [rows.groupBy("owner_id").agg(it.alias(name)) for name, (rows, it) in findings.items()]
+    return reduce(lambda left, right: left.join(right, "owner_id", "full"), parts).fillna(0)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsift.graph import paths
+from chainsift.graph import paths, peeling
 from chainsift.jobs.monitor import RiskMonitor
-from chainsift.jobs.review import reconcile
+from chainsift.jobs.review import reconcile, write_case_files
 from chainsift.operators.edges import netted_edges, wallets
 from chainsift.operators.identity import identify
 from chainsift.operators.labels import deposit_wallets, pattern_labels
@@ -31,7 +31,8 @@ def exchange_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exchange_route_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much arrived by each exchange-to-deposit route, and who stands at its two ends."""
-    return paths.route_totals(exchange_paths(spark, sf_dir), *_tags_and_owners(spark, sf_dir))
+    routes = paths.ExchangeRoutes.of(*_netted_and_deposits(spark, sf_dir))
+    return routes.totals(*_tags_and_owners(spark, sf_dir))
 
 
 def exchange_path_wallets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,10 +40,10 @@ def exchange_path_wallets(spark: SparkSession, sf_dir: str) -> DataFrame:
     pairs, profiles = inputs.pairs_and_profiles(spark, sf_dir)
     routes, labels = concurrently(
         spark,
-        lambda: paths.exchange_paths(netted_edges(pairs), deposit_wallets(profiles)),
+        lambda: paths.ExchangeRoutes.of(netted_edges(pairs), deposit_wallets(profiles)),
         lambda: pattern_labels(pairs, profiles),
     )
-    return paths.path_wallets(routes, labels, *_tags_and_owners(spark, sf_dir))
+    return routes.wallets(labels, *_tags_and_owners(spark, sf_dir))
 
 
 def risky_deposit_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,6 +52,12 @@ def risky_deposit_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     return paths.risky_deposit_paths(*_netted_and_deposits(spark, sf_dir), risky)
 
 
+def peel_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chains on which wallet after wallet passes most of a sum on, and what is cashed out."""
+    _, deposits = _netted_and_deposits(spark, sf_dir)
+    return peeling.peel_chains(inputs.transfers(spark, sf_dir), deposits)
+
+
 def monitor_risky_wallets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The watch list after the monitor has taken in all transfers in two successive runs."""
     monitor = RiskMonitor(spark, inputs.output(spark))
@@ -75,3 +82,10 @@ def reconcile_deposits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def identified_wallets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every wallet with its outside tags and its latest real-name owner."""
     return identify(wallets(inputs.transfers(spark, sf_dir)), *_tags_and_owners(spark, sf_dir))
+
+
+def owner_case_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per real-name owner: links to risky wallets, undeclared deposits and paying owners."""
+    names = ("model_errors", "wallet_owners", "trade_statements")
+    tables = [read_table(spark, sf_dir, name) for name in names]
+    return write_case_files(inputs.transfers(spark, sf_dir), *tables, inputs.output(spark))
