@@ -7,12 +7,15 @@ neighbourhoods of the hubs, and a path credits a wallet in proportion to its dis
 source (Geisberger, Sanders and Schultes, 2008), so that lying next to a source gains nothing.
 """
 
+import math
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.draws import SEED, shuffle_key
 from chainsift.functions.numeric import floor_div, ratio
-from chainsift.graph.components import connected_components
+from chainsift.graph.connectivity import connected_components
 from chainsift.graph.model import WalletGraph
 from chainsift.graph.searches import MAX_SEARCHES, SUMS, add_sums, search_from
 from chainsift.graph.shards import ShardedGraph
@@ -21,7 +24,13 @@ from chainsift.plans.lineage import pin, pin_measured, pinned_result
 from chainsift.plans.parallel import concurrently
 from chainsift.plans.ranking import number_rows
 
-SOURCES_PER_COMPONENT = 384
+
+def sources_for(margin: float, confidence: float = 0.95) -> int:
+    """The sources that put a share, as betweenness is one, within ``margin`` in a graph of any size."""
+    return math.ceil((NormalDist().inv_cdf((1 + confidence) / 2) / (2 * margin)) ** 2)
+
+
+SOURCES_PER_COMPONENT = sources_for(0.05)
 
 # A node carries an entry per search, so these shards are smaller than those of the networks.
 _EDGES_PER_SHARD = 50_000
@@ -35,7 +44,9 @@ def _lined_up(contacts: DataFrame, seed: int) -> DataFrame:
         .agg(F.max(F.struct("degree", "node")).alias("anchor"), F.count(F.lit(1)).alias("degree"))
     )
     components, anchors = concurrently(
-        contacts.sparkSession, lambda: connected_components(contacts), lambda: pin(anchors)
+        contacts.sparkSession,
+        lambda: connected_components(contacts.where("node < dst").toDF("src", "dst")),
+        lambda: pin(anchors),
     )
     order = ["anchor", "degree", shuffle_key(seed, "node"), "node"]
     nodes = components.join(anchors, "node")

@@ -1,5 +1,7 @@
 """Spread minimum values along edges until nothing changes: the loop behind reach and distance."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,18 @@ from chainsift.plans.lineage import discard, pin_measured
 _STEPS_PER_PIN = 4
 
 
-def spread_minimum(edges: DataFrame, start: DataFrame, **offers: Column) -> DataFrame:
+def spread_minimum(
+    edges: DataFrame,
+    start: DataFrame,
+    shortcut: Callable[[DataFrame], DataFrame] | None = None,
+    **offers: Column,
+) -> DataFrame:
     """Lower each node's values to the least that any chain of edges offers it.
 
     ``edges`` lead from ``node`` to ``dst``. ``start`` has ``node`` and one column per offer; an
     offer says what an edge proposes to its ``dst``, from the columns of both. Nodes that are never
-    reached have no row. Only nodes that changed in the last step send offers.
+    reached have no row. Only nodes that changed in the last step send offers. Between steps,
+    ``shortcut`` may lower the pinned state further and mark those nodes ``changed``.
     """
     # A node keeps its values by way of a negative key that matches no edge. So a step reads the
     # state once, and several steps chain into one plan.
@@ -41,3 +49,4 @@ def spread_minimum(edges: DataFrame, start: DataFrame, **offers: Column) -> Data
             if not progress["changed"]:
                 return state.drop("changed")
             previous = [state]
+            state = shortcut(state) if shortcut else state

@@ -1,17 +1,20 @@
 """The graph algorithms against brute force."""
 
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from chainsift.graph import community_profiles, paths
+from chainsift.graph import community_profiles, components, connectivity, paths
 from chainsift.graph.centrality import closeness, path_centralities
 from chainsift.graph.communities import communities
 from chainsift.graph.components import strong_components
 from chainsift.graph.cycles import short_cycles
 from chainsift.graph.distances import distances_from
+from chainsift.graph.model import WalletGraph
 from chainsift.graph.pagerank import pagerank
+from chainsift.graph.peeling import peel_chains
 from chainsift.graph.searches import MAX_SEARCHES
 from chainsift.operators.edges import directed_edges
 from chainsift.operators.wallets import wallet_neighbours
@@ -73,6 +76,33 @@ def test_strong_components(graph):
     assert_same_rows(strong_components(graph).collect(), expected)
 
 
+def test_components_of_a_long_chain_take_few_steps(spark):
+    chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst").where("src != 1500")
+    with patch.object(connectivity, "_leaders", wraps=connectivity._leaders) as steps:
+        found = column(connectivity.connected_components(chain), "component", "node")
+    assert found == {node: 0 if node <= 1500 else 1501 for node in range(2001)}
+    assert steps.call_count <= 15
+
+
+def test_a_long_ring_is_one_strong_component_after_few_steps(spark):
+    ring = spark.range(2000).selectExpr("string(id) AS src", "string((id + 1) % 2000) AS dst")
+    graph = WalletGraph.from_links(ring.selectExpr("*", "1L AS multiplicity"))
+    with patch.object(components, "_jump", wraps=components._jump) as steps:
+        assert strong_components(graph).drop("address").distinct().collect() == [("0", 2000, 2)]
+    assert steps.call_count <= 20
+
+
+def test_a_peel_chain_is_followed_to_its_end(spark):
+    hops = [pay(f"p{no:02}", f"p{no + 1:02}", 100 - no) for no in range(21)]
+    sides = [pay("p05", "deposit", "0.25"), pay("p21", "half", 40), pay("spam", "p09", 0)]
+    deposits = small_table(spark, [["deposit"], ["p06"]], "address string")
+    found = keyed(peel_chains(transfers_of(spark, hops + sides), deposits))
+    assert {name: row["chain_position"] for name, row in found.items()} == {
+        f"p{no:02}": no for no in range(1, 21)
+    }
+    assert tuple(found["p05"].values()) == ("p05", "p01", "p00", 5, 20, 96, 95, 0.25)
+
+
 @pytest.mark.usefixtures("any_size")
 def test_short_cycles(graph):
     found = brute_force.cycles_through(EDGES)
