@@ -25,6 +25,11 @@ def dot(left: Column, right: Column) -> Column:
     return array_total(F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double")))
 
 
+def dot_of_columns(left: str, right: str, width: int = VECTOR_WIDTH) -> Column:
+    """:func:`dot` for vectors of a known width, written out so that Spark compiles it."""
+    return F.expr(" + ".join(f"double({left}[{no}]) * {right}[{no}]" for no in range(width)))
+
+
 def norm(vector: Column) -> Column:
     """The Euclidean length."""
     return F.sqrt(dot(vector, vector))

@@ -1,6 +1,6 @@
 """Lay a graph out in shards of bounded size, so that passing vectors along it takes one shuffle.
 
-Every node has a home shard, by hash, which stores the edges into it. The edges into a hub are cut
+Every node has a home shard, by its number, which stores the edges into it. Edges into a hub are cut
 into slices on several shards. In each exchange, a shard computes a partial result for the nodes
 that its edges enter and sends it to the shards that use those nodes; they merge a hub's slices on
 arrival. So a vector travels once per shard and not once per edge, no task holds a whole hub, and
@@ -68,6 +68,12 @@ def messages(kind: int, nodes: pa.Table, route: str, rows: np.ndarray) -> pa.Tab
     return post(kind, nodes, route, to_binary(rows, np.arange(len(rows) + 1)))
 
 
+def messages_to(kind: int, shards: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> pa.Table:
+    """One message per row of a matrix, about a node and to a shard."""
+    route = pa.ListArray.from_arrays(np.arange(len(nodes) + 1), shards)
+    return messages(kind, pa.table({"node": nodes, "route": route}), "route", rows)
+
+
 def received(inbox: pa.Table, kind: int, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ascending nodes and the matrix rows in an inbox's :func:`messages` of one kind."""
     chosen = inbox.filter(pc.equal(inbox["kind"], kind)).sort_by("node")
@@ -126,7 +132,7 @@ class ShardedGraph:
 
     def home(self, node: str, slice_no: Column | int = 0) -> Column:
         """The home shard of a column of nodes, or the shard of a later slice of their edges."""
-        return F.pmod(F.pmod(F.xxhash64(node), self.count) + slice_no, self.count).cast("int")
+        return F.pmod(F.col(node) + slice_no, self.count).cast("int")
 
     @staticmethod
     def _hubs(edges: DataFrame, slice_edges: int) -> DataFrame | None:
@@ -137,12 +143,9 @@ class ShardedGraph:
     def _place(self, edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
         slice_no = 0
         if hubs is not None:
-            # Edges between two nodes of one home stay there, so a shard can tell which of its own
-            # pairs are not linked.
-            stays = F.col("slices").isNull() | (self.home("src") == self.home("dst"))
-            elsewhere = 1 + F.pmod(F.xxhash64("dst", "src"), F.col("slices"))
-            slice_no = F.when(stays, 0).otherwise(elsewhere)
-            edges = lookup(edges, hubs, "dst", "left", salt_by=["src"])
+            slice_no = F.coalesce(F.pmod(F.xxhash64("dst", "src"), F.col("slices")), F.lit(0))
+            # There are fewer hubs than shards.
+            edges = edges.join(F.broadcast(hubs), "dst", "left")
         return edges.select(self.home("dst", slice_no).alias("shard"), "src", "dst", "weight")
 
     def _lay_out(self, nodes: DataFrame, placed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from chainsift.functions.draws import SEED, draw_below, draw_distinct, shuffle_k
 from chainsift.functions.numeric import floor_div
 from chainsift.graph.model import WalletGraph
 from chainsift.plans.joins import lookup
-from chainsift.plans.lineage import pin, row_count
+from chainsift.plans.lineage import pin, pinned_result, row_count
 from chainsift.plans.parallel import fan_out
 from chainsift.plans.ranking import number_rows
 
@@ -29,32 +29,44 @@ def split_wallets(
     return shuffled.select("address", F.when(is_train, "train").otherwise("val").alias("split"))
 
 
-def non_edges(graph: WalletGraph, seed: int = SEED) -> DataFrame:
-    """Distinct node pairs without a link, one per edge of the multigraph, or all if fewer exist.
+def non_edge_count(graph: WalletGraph) -> int:
+    """How many non-edges a draw has: one per edge of the multigraph, or all if fewer exist."""
+    available = graph.size * (graph.size - 1) - row_count(graph.links)
+    return min(graph.links.agg(F.sum("multiplicity")).first()[0] or 0, available)
+
+
+@pinned_result
+def non_edges_by_epoch(graph: WalletGraph, epochs: range, seed: int = SEED) -> DataFrame:
+    """For each ``epoch``, a fresh draw of :func:`non_edge_count` distinct pairs without a link.
 
     Pairs are drawn uniformly and the first usable ones kept, so every non-edge is equally likely.
     """
-    size = graph.size
-    available = size * (size - 1) - row_count(graph.links)
-    wanted = min(graph.links.agg(F.sum("multiplicity")).first()[0] or 0, available)
+    size, wanted = graph.size, non_edge_count(graph)
     if not wanted:
-        return graph.links.select("src", "dst").limit(0)
-    draws = int(1.1 * wanted * size * size / available) + 100
+        return graph.links.select(F.lit(0).alias("epoch"), "src", "dst").limit(0)
+    draws = int(1.1 * wanted * size * size / (size * (size - 1) - row_count(graph.links))) + 100
+    ends = [draw_below(size, seed, "epoch", "id", F.lit(end)).alias(end) for end in ("src", "dst")]
     while True:
-        ends = [draw_below(size, seed, "id", F.lit(end)).alias(end) for end in ("src", "dst")]
         found = pin(
             graph.spark.range(draws)
-            .groupBy(*ends)
+            .withColumn("epoch", F.explode(F.sequence(F.lit(epochs[0]), F.lit(epochs[-1]))))
+            .groupBy("epoch", *ends)
             .agg(F.min("id").alias("draw_no"))
             .where(F.col("src") != F.col("dst"))
             .join(graph.links, ["src", "dst"], "anti")
         )
-        if row_count(found) >= wanted:
-            first = number_rows(found, ["draw_no"], "place").where(F.col("place") < wanted)
-            return first.select("src", "dst")
+        numbered = number_rows(found, ["draw_no"], "place", ["epoch"])
+        first = pin(numbered.where(F.col("place") < wanted).select("epoch", "src", "dst"))
+        if row_count(first) == wanted * len(epochs):
+            return first
         draws *= 4
 
 
+def non_edges(graph: WalletGraph, seed: int = SEED) -> DataFrame:
+    """One draw of :func:`non_edges_by_epoch`."""
+    return non_edges_by_epoch(graph, range(1), seed).drop("epoch")
+
+
 class NeighbourSampler:
     """Cuts a graph into batches of seed nodes with a few hops of sampled incoming edges.
 

@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.jobs import detection, graphs, validation
+from chainsift.jobs import detection, graphs, periodic, validation
 from chainsift.learning import links, projection
-from chainsift.learning.training import Training
 from chainsift.operators.edges import wallets
 from chainsift.operators.scoring import ATTENTION_MODEL, MEAN_MODEL, anomaly_scores
 from chainsift.queries import inputs
 from chainsift.sources.tables import read_table
 
-# The queries are for a quick answer and stop early; the jobs run 1000 epochs by default.
-SHORT_TRAINING = Training(epochs=30)
-
 
 def _reconstruct(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
     graph = inputs.graph(spark, folder)
@@ -24,10 +20,16 @@ def _reconstruct(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame
 
 def _detect_from_embeddings(spark: SparkSession, folder: str, model: str) -> DataFrame:
     graph = inputs.graph(spark, folder)
-    scores = detection.detect_from_embeddings(graph, model, inputs.output(spark), SHORT_TRAINING)
+    scores = detection.detect_from_embeddings(graph, model, inputs.output(spark))
     return scores.select(*detection.RESULT_COLUMNS)
 
 
+def _summary_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    output = inputs.output(spark)
+    graphs.build_summary_graph(inputs.raw(spark, folder), output)
+    return graphs.load_summary_graph(spark, output)
+
+
 def sage_reconstruction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every wallet's error under the saved mean-aggregating autoencoder."""
     return _reconstruct(spark, sf_dir, "sage")
@@ -45,13 +47,25 @@ def gat_reconstruction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def summary_graph_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each summary graph node's error under the saved autoencoder of its four attributes."""
-    folder = inputs.output(spark)
-    graphs.build_summary_graph(inputs.raw(spark, sf_dir), folder)
-    nodes, edges = graphs.load_summary_graph(spark, folder)
+    nodes, edges = _summary_graph(spark, sf_dir)
     checkpoints = read_table(spark, sf_dir, "model_weights")
     return validation.score_summary_graph(nodes, edges, checkpoints, "gcn_narrow")
 
 
+def validate_shallow_gat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the shallow attention network on the summary graph, and flag held-out nodes."""
+    nodes, edges = _summary_graph(spark, sf_dir)
+    return validation.validate_on_summary_graph(nodes, edges, inputs.output(spark))
+
+
+def periodic_anomaly_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Review the growing graph at each year's end, and say whose verdict has changed."""
+    checkpoints = read_table(spark, sf_dir, "model_weights")
+    transfers, saved = inputs.transfers(spark, sf_dir), inputs.saved_vectors(spark, sf_dir)
+    reviews = periodic.review_periods(transfers, saved, checkpoints, inputs.output(spark))
+    return reviews.select(F.year("period").alias("review_year"), *reviews.columns[1:])
+
+
 def score_validation_wallets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All saved checkpoints' errors, with flags for held-out wallets far above the mean."""
     graph = inputs.graph(spark, sf_dir)
@@ -70,6 +84,12 @@ def link_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return links.link_losses(graph, inputs.vectors(spark, sf_dir, graph.index))
 
 
+def embedding_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the saved vectors fit today's walks, by the loss that embeddings are trained on."""
+    graph = inputs.graph(spark, sf_dir)
+    return links.walk_losses(graph, inputs.vectors(spark, sf_dir, graph.index))
+
+
 def low_rank_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A cheap baseline: each usable vector's error after 32 principal axes, and the top 5%."""
     vectors = inputs.vectors(spark, sf_dir, wallets(inputs.transfers(spark, sf_dir)))
@@ -82,9 +102,7 @@ def compare_autoencoders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three autoencoders, trained on 80% of the wallets and compared on the rest."""
     graph = inputs.plain_graph(spark, sf_dir)
     vectors = inputs.vectors(spark, sf_dir, graph.index)
-    return validation.compare_autoencoders(
-        graph, vectors, inputs.output(spark), max_epochs=SHORT_TRAINING.epochs
-    )
+    return validation.compare_autoencoders(graph, vectors, inputs.output(spark))
 
 
 def detect_sage_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,19 +118,26 @@ def detect_gat_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def detect_feature_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag the top 5% of an autoencoder over saved vectors and log-scaled features."""
     source, saved = inputs.feature_graph(spark, sf_dir), inputs.saved_vectors(spark, sf_dir)
-    scores = detection.detect_from_features(source, saved, inputs.output(spark), SHORT_TRAINING)
+    scores = detection.detect_from_features(source, saved, inputs.output(spark))
     return scores.select(*detection.RESULT_COLUMNS)
 
 
 def detect_joint_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag the top 5% of two autoencoders that rebuild both vectors and links."""
     source, saved = inputs.feature_graph(spark, sf_dir), inputs.saved_vectors(spark, sf_dir)
-    scores = detection.detect_jointly(source, saved, inputs.output(spark), SHORT_TRAINING)
+    scores = detection.detect_jointly(source, saved, inputs.output(spark))
     return scores.select("model_name", *detection.RESULT_COLUMNS)
 
 
 def detect_minibatch_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag the top 5% of the two joint-loss autoencoders, run on sampled neighbourhoods."""
     source, saved = inputs.feature_graph(spark, sf_dir), inputs.saved_vectors(spark, sf_dir)
-    scores = detection.detect_in_batches(source, saved, inputs.output(spark), SHORT_TRAINING)
+    scores = detection.detect_in_batches(source, saved, inputs.output(spark))
     return scores.select("model_name", *detection.RESULT_COLUMNS)
+
+
+def train_to_convergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The learning curve of the attention detector, trained until its held-out error levels off."""
+    graph = inputs.graph(spark, sf_dir)
+    vectors = inputs.vectors(spark, sf_dir, graph.index)
+    return detection.detect_with_validation(graph, vectors, inputs.output(spark))

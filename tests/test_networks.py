@@ -1,5 +1,7 @@
 """The sharded networks against dense matrices, and their gradients against finite differences."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +14,8 @@ from chainsift.learning import networks
 from chainsift.learning.checkpoints import CheckpointError, load_weights, weights_table
 from chainsift.learning.losses import draw_non_edges
 from chainsift.learning.minibatch import SampledGraph, batch_gradient
-from chainsift.learning.training import Training, train
+from chainsift.learning.sampling import non_edges_by_epoch
+from chainsift.learning.training import Training, train, train_validated
 from chainsift.learning.whole_graph import WholeGraph
 from chainsift.sources.tables import read_table, small_table
 from tests import brute_force
@@ -119,6 +122,80 @@ def test_joint_gradients_match_finite_differences(graph, vectors, name):
         )
 
 
+def test_joint_gradients_do_not_depend_on_the_shards(graph, vectors):
+    network, settings = networks.ATTENTION_NETWORK, Training(link_weight=0.5)
+    found = []
+    for shard_size in (TINY_SHARDS, 1000):
+        with WholeGraph(graph, vectors, edges_per_shard=shard_size) as whole:
+            found.append(whole.gradient(network, settings, 2, network.fresh_weights(1)))
+            _, second = map(whole.steps(network, replace(settings, epochs=2)), (1, 2))
+            found.append(second[0](network.fresh_weights(1)))
+    np.testing.assert_allclose(found[1:], [found[0]] * 3, atol=1e-12)
+
+
+def test_each_epoch_draws_as_many_fresh_non_edges_as_there_are_edges(graph):
+    drawn = non_edges_by_epoch(graph, range(1, 41)).toPandas()
+    assert not drawn.duplicated().any()
+    assert drawn.epoch.value_counts().tolist() == [COUNTS.sum()] * 40
+    assert not (COUNTS + np.eye(len(NAMES)))[drawn.src, drawn.dst].any()
+    unlinked = (COUNTS == 0).sum() - len(NAMES)
+    reached = len(drawn[["src", "dst"]].drop_duplicates()) / unlinked
+    assert reached == pytest.approx(1 - (1 - COUNTS.sum() / unlinked) ** 40, abs=0.02)
+
+
+@pytest.mark.parametrize(("batches_per_step", "steps"), [(1, 12), (5, 3)])
+def test_an_epoch_has_a_step_per_batch_unless_told_otherwise(graph, vectors, batches_per_step, steps):
+    settings = Training(epochs=1, batches_per_step=batches_per_step)
+    sampled = SampledGraph(graph, vectors, settings, batch_seeds=5, fan_outs=(2,))
+    assert len(sampled.steps(networks.MEAN_NETWORK)(1)) == steps
+
+
+def test_training_ends_when_the_loss_levels_off():
+    network = networks.CONVOLUTION_NETWORK
+
+    def falling_until_200(epoch):
+        return [lambda flat: np.append(np.ones(network.size), [0.999 ** min(epoch, 200), 0])]
+
+    assert len(train("falling", network, Training(), falling_until_200).history) == 240
+
+    def lowest_at_80(flat):
+        return 1.0, 0.1 + abs(flat[-1] + 0.08)
+
+    settings = Training(weight_decay=0)
+    trained = train_validated("held out", network, settings, falling_until_200, lowest_at_80)
+    assert [row[0] for row in trained.curve] == list(range(130))
+    assert [row[0] for row in trained.curve if row[3]] == [80]
+    np.testing.assert_allclose(trained.weights[3, "bias"], -0.08, rtol=1e-5)
+
+
+def test_a_converged_detector_flags_misfits_of_ordinary_length():
+    draw, network = np.random.default_rng(4), networks.ATTENTION_NETWORK
+    groups, misfits = np.arange(100) // 20, np.arange(7, 100, 20)
+    centres = draw.normal(size=(5, 64)) * np.linspace(0.5, 1.5, 5)[:, None]
+    inputs = centres[groups] + 0.1 * draw.normal(size=(100, 64))
+    inputs[misfits] = centres[[2, 2, 1, 2, 2]]
+    mates = [np.setdiff1d(np.flatnonzero(groups == groups[no]), no)[no % 3 :: 3] for no in range(100)]
+    rows = pa.table(
+        {
+            "node": range(100),
+            "in_degree": [float(len(senders)) for senders in mates],
+            "senders": [[*senders, no] for no, senders in enumerate(mates)],
+            "weights": [[1.0] * len(senders) + [0.0] for senders in mates],
+            "embedding": list(inputs),
+            "is_seed": [True] * 100,
+        }
+    )
+
+    def steps_of(epoch):
+        return [lambda flat: batch_gradient(network, flat, 0, (1, epoch), rows)]
+
+    weights = train("misfits", network, Training(), steps_of).weights
+    counts = np.array([np.bincount(senders, minlength=100) for senders in mates]).T
+    errors = brute_force.reconstruction_errors("gat", counts, inputs, weights)
+    assert sorted(errors.argsort()[-5:]) == misfits.tolist()
+    assert not set(np.square(inputs).sum(axis=1).argsort()[-30:]) & set(misfits)
+
+
 def test_a_batch_without_edges_among_its_seeds_has_no_link_loss():
     network, rows = networks.MEAN_NETWORK, as_one_batch([address > "w050" for address in NAMES])
     assert batch_gradient(network, network.fresh_weights(1), 0.5, (1,), rows)[-1] == 0
@@ -171,10 +248,10 @@ def test_summary_nodes_are_scored_on_their_four_attributes(spark, checkpoints):
 
 
 def test_adam_first_moves_every_weight_by_the_learning_rate(caplog):
-    network = networks.CONVOLUTION_NETWORK
+    network, settings = networks.CONVOLUTION_NETWORK, Training(100, weight_decay=0, patience=100)
     steady = [lambda flat: np.full(network.size + 2, 3.0)]
     with caplog.at_level("INFO", "chainsift"):
-        trained = train("steady", network, Training(epochs=100, weight_decay=0), lambda _: steady)
+        trained = train("steady", network, settings, lambda _: steady)
     np.testing.assert_allclose(trained.weights[1, "bias"], -0.1, rtol=1e-5)
     assert [record.args[1] for record in caplog.records] == [1, 50, 100]
 

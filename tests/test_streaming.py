@@ -5,13 +5,14 @@ import itertools
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chainsift.cli import main
 from chainsift.jobs.monitor import RiskMonitor
 from chainsift.sources.batches import AppendTable
 from chainsift.sources.tables import read_table
 from chainsift.streaming import views
 from chainsift.streaming.backfill import deliveries
 from chainsift.streaming.intake import TransferIntake
-from tests.support import DAY, START, assert_matches_sql, column, pay, raw_table
+from tests.support import DAY, START, assert_matches_sql, column, pay, raw_table, transfer_csv
 
 
 @pytest.fixture
@@ -98,3 +99,13 @@ def test_a_stopped_monitor_finishes_its_run_before_the_next(
     assert monitor.pairs.batches() == [0, 1, 2]
     assert_matches_sql(monitor.ledger.transfers.read(), small_tables, "clean_transfers")
     assert_matches_sql(monitor.labels.read(), small_tables, "pattern_labels")
+
+
+def test_the_monitor_keeps_every_record_of_separate_csv_deliveries(spark, small_tables, tmp_path):
+    known = ["--errors", f"{small_tables}/model_errors.parquet"]
+    known += ["--owners", f"{small_tables}/wallet_owners.parquet", "--output", f"{tmp_path}/out"]
+    for name, count in (("first", 10), ("second", 14)):
+        (tmp_path / name).write_text(transfer_csv(*[f"{name}{no}" for no in range(count)]))
+        main(["monitor", "--csv", "--raw", str(tmp_path / name), *known])
+    stored = RiskMonitor(spark, f"{tmp_path}/out").ledger.transfers.read()
+    assert sorted(column(stored, "tx_hash", "load_seq")) == list(range(24))

@@ -120,6 +120,13 @@ def test_embeddings_put_linked_wallets_close(spark, tables, pairs_per_shard):
     assert brute_force.auc(linked, chance) > 0.85
 
 
+def test_embeddings_do_not_depend_on_the_shards(spark):
+    graph = graph_of(spark, brute_force.random_edges(wallets=30, count=90, seed=2))
+    quick = EmbeddingSettings(WalkSettings(walks_per_wallet=3, length=6), epochs=1)
+    few, many = (in_order(embed_wallets(graph, quick, size), "embedding") for size in (10_000, 10))
+    np.testing.assert_allclose(few, many, atol=1e-5)
+
+
 def test_saved_embeddings_are_reused_only_while_they_fit(spark, tmp_path):
     def files_after(edges, width=8, force=False):
         quick = EmbeddingSettings(WalkSettings(walks_per_wallet=2, length=3), width=width, epochs=1)
