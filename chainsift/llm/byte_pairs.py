@@ -7,7 +7,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -34,7 +33,7 @@ def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
     wanted = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     if settings["normalizer"] or model["type"] != "BPE" or not wanted.items() <= splitter.items():
         return None
-    if any(re.search(r"\s", item["content"]) or item["rstrip"] for item in settings["added_tokens"]):
+    if any(re.search(r"\s", it["content"]) or it["rstrip"] for it in settings["added_tokens"]):
         return None
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     if merged != sorted(set(merged)):

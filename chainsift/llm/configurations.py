@@ -62,8 +62,9 @@ def _reweigh(
 ) -> tuple[dict[Configuration, float], np.ndarray]:
     """Multiplicative updates on both sides of the program, for the configurations known so far.
 
-    A length's weight, ``exp(_RATE * price)``, is multiplied by a power of its demand over its cover.
-    A configuration's use is multiplied by the weights of its lengths over that of one sequence.
+    A length's weight, ``exp(_RATE * price)``, is multiplied by a power of its demand over its
+    cover. A configuration's use is multiplied by the weights of its lengths over that of one
+    sequence.
     """
     entries = [(no, *entry) for no, configuration in enumerate(uses) for entry in configuration]
     owners, lengths, times = np.array(entries).T
@@ -133,7 +134,7 @@ def _best_fitting(room: int, left: list[int]) -> list[int]:
 
 
 def _fill_up(counts: list[int], fill: Callable[[int, list[int]], list[int]]) -> Uses:
-    """Whole uses that cover ``counts``: each longest piece, with a filling of the room it leaves."""
+    """Whole uses that cover ``counts``: each longest piece, with its room filled."""
     left, uses = list(counts), Counter()
     for longest in range(len(left) - 1, 0, -1):
         while left[longest]:

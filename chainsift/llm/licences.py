@@ -1,9 +1,9 @@
 """Recognise licences by the digest of their canonical form.
 
-Following the SPDX matching guidelines, case, white space, punctuation, list markers, copyright lines
-and equivalent spellings do not count. Everything else does: a text with one word changed, such as
-"not licensed under", has another digest. Besides the entire text, each entire paragraph and line is
-looked up, since that is how a notice stands in a longer document.
+Following the SPDX matching guidelines, case, white space, punctuation, list markers, copyright
+lines and equivalent spellings do not count. Everything else does: a text with one word changed,
+such as "not licensed under", has another digest. Besides the entire text, each entire paragraph and
+line is looked up, since that is how a notice stands in a longer document.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +65,7 @@ def _digest(lines: Column) -> Column:
 
 
 def digest_catalogue(texts: DataFrame) -> DataFrame:
-    """Turn rows of ``licence``, ``terms`` and ``text`` into a catalogue for :func:`scan_licences`."""
+    """Turn rows of ``licence``, ``terms`` and ``text`` into a catalogue of digests."""
     lines = canonical_lines(F.col("text"))
     telling = texts.where(lines.rlike("[^\n]"))
     return telling.select("licence", "terms", _digest(lines).alias("digest"))

@@ -33,9 +33,9 @@ class TemplateTree:
     """How lines are parsed, and when a template counts as boilerplate.
 
     ``depth`` leading tokens choose the leaf. Lines with fewer than ``min_tokens`` recur by chance
-    and are left alone. A template's constant tokens are at least ``similarity`` of all, and at least
-    ``min_constants`` if a field without digits varies. It recurs if ``min_documents`` different
-    texts have it, so copies of a document do not make its lines boilerplate.
+    and are left alone. A template's constant tokens are at least ``similarity`` of all, and at
+    least ``min_constants`` if a field without digits varies. It recurs if ``min_documents``
+    different texts have it, so copies of a document do not make its lines boilerplate.
     """
 
     depth: int = 2
@@ -177,4 +177,6 @@ def drop_recurring_lines(
 
     text = F.when(dropped.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
     cleaned = with_text(marked, text)
-    return cleaned.withColumn(name, F.coalesce(dropped, F.array())) if report else cleaned.drop(name)
+    if not report:
+        return cleaned.drop(name)
+    return cleaned.withColumn(name, F.coalesce(dropped, F.array()))

@@ -101,8 +101,8 @@ def _are_announced(row: np.ndarray, places: np.ndarray) -> np.ndarray:
 class MentionGraph:
     """A chain of nodes over the texts of a portion, with skip edges from ``earlier`` to ``later``.
 
-    Mentions of one entity are equal but for case, punctuation or a possessive, or are the name in an
-    e-mail address. Each is tied to the next one in its text only, so the edges stay linear.
+    Mentions of one entity are equal but for case, punctuation or a possessive, or are the name in
+    an e-mail address. Each is tied to the next one in its text only, so the edges stay linear.
 
     A lower-case word is never personal data, nor is a capitalised one that no mention in its text
     announces. A run of those, like the gap between two texts, is one ``fixed`` node. ``words`` has

@@ -104,7 +104,7 @@ def _able_to_link(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 
 def _crowd_tiles(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles of two blocks for the groups that exceed one; no tile lies within the main component."""
+    """Tiles of two blocks for groups that exceed one; none lies within the main component."""
     sizes = crowds.groupBy("group", "component").count()
     mains = sizes.groupBy("group").agg(F.max_by("component", "count").alias("main"))
     is_main = (F.col("component") == F.col("main")).alias("is_main")
@@ -189,10 +189,10 @@ def _survivors(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row: ``n_shingles``, the least ``doc_id`` that its links reach, and whether it is that one.
+    """Per row: ``n_shingles``, the least id its links reach, and whether that is its own.
 
-    A null text or one without words has no shingles and no links. Repeated rows get the same answer.
-    A null id sorts before all others.
+    A null text or one without words has no shingles and no links. Repeated rows get the same
+    answer. A null id sorts before all others.
     """
     doc_id, component = F.col("key.doc_id"), F.col("survivor.doc_id")
     verdict = component.alias("component_id"), doc_id.eqNullSafe(component).alias("kept")

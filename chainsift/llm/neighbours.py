@@ -1,8 +1,8 @@
 """Approximate nearest neighbours: a small-world graph per shard, and the shards' answers merged.
 
 Tables have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if its vector is
-null, empty, all zeros or has a null or non-finite number. Only vectors of equal length are compared.
-An id that repeats counts once, with the least of its vectors.
+null, empty, all zeros or has a null or non-finite number. Only vectors of equal length are
+compared. An id that repeats counts once, with the least of its vectors.
 """
 
 import math
@@ -114,9 +114,9 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, width: int) -> pa.
 def search_index(index: DataFrame, queries: DataFrame, k: int = 10, width: int = 160) -> DataFrame:
     """Each query's ``k`` nearest rows found, other than that of its own id.
 
-    Columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance
-    in double precision; ties go to the smaller id. A wider beam raises the recall. A task searches
-    one shard for one bounded block of queries and returns ``k`` rows per query.
+    Columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean
+    distance in double precision; ties go to the smaller id. A wider beam raises the recall. A task
+    searches one shard for one bounded block of queries and returns ``k`` rows per query.
     """
     ship_package(index.sparkSession)
     asked = pin(first_per_group(_usable(queries), ["embedding"], ["vec_id"]))

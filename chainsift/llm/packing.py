@@ -38,7 +38,7 @@ def tokenize(documents: DataFrame, tokenizer: str | None = None, end_id: int = E
 
 
 def _pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
-    """Cut documents beyond ``capacity`` into full pieces, after a first piece with the remainder."""
+    """Cut documents beyond ``capacity`` into full pieces, after a first one with the remainder."""
     tokens = floor_div(F.octet_length("ids"), ID_TYPE.itemsize)
     last, head = floor_div(tokens - 1, capacity), (tokens - 1) % capacity + 1
 
@@ -111,7 +111,7 @@ def pack(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """Assemble :func:`pack` rows: per sequence its ``ids``, and each piece's document and offset."""
+    """Assemble :func:`pack` rows: each sequence's ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda before, part: F.concat(before, part))
     return placed.groupBy("sequence_id").agg(

@@ -107,8 +107,8 @@ def _redacted(text: str, spans: list[Span]) -> str:
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans`` of ``kind``, ``start`` and exclusive ``end`` in code points.
 
-    Spans of different patterns may overlap; the tagger's never overlap any. A null or empty text has
-    none, and a row's spans depend on its text alone.
+    Spans of different patterns may overlap; the tagger's never overlap any. A null or empty text
+    has none, and a row's spans depend on its text alone.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

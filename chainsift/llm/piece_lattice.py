@@ -5,7 +5,8 @@ piece table, the matching edges are grouped by word, and Viterbi is a higher-ord
 
 In a unigram model a path scores the sum of its pieces. In a BPE model it scores the list of all the
 merges inside its pieces, earliest first, and lists compare element by element. The best path then
-holds exactly the merges that BPE makes, so both kinds give the ids of the ``sentencepiece`` library.
+holds exactly the merges that BPE makes, so both kinds give the ids of the ``sentencepiece``
+library.
 """
 
 import math
@@ -172,8 +173,8 @@ def encode(
 ) -> DataFrame:
     """Add each whole text's piece ``ids``: null for a null text, and none for an empty one.
 
-    The ids of at most ``resident_words`` of the commonest words are broadcast, and tasks string them
-    together. Any rarer words reach their documents by a join. The seldom words beyond
+    The ids of at most ``resident_words`` of the commonest words are broadcast, and tasks string
+    them together. Any rarer words reach their documents by a join. The seldom words beyond
     ``MAX_WORD_BYTES`` are encoded exactly where they stand. Equal texts get equal ids.
     """
     spark = documents.sparkSession

@@ -45,14 +45,16 @@ class PieceModel:
         model, piece = self._library, self._library.id_to_piece(no)
         if model.is_control(no) or model.is_unknown(no) or model.is_unused(no):
             return b""
-        return bytes.fromhex(piece[3:5]) if model.is_byte(no) else piece.replace(SPACE, " ").encode()
+        if model.is_byte(no):
+            return bytes.fromhex(piece[3:5])
+        return piece.replace(SPACE, " ").encode()
 
     def pack(self, ids: list[int]) -> bytes:
         """Ids in the compact form that tables of words hold."""
         return np.array(ids, self.id_type).tobytes()
 
     def _merges(self, piece: str) -> list[float] | None:
-        """How BPE builds a piece: each merge's score, less a fraction for its distance from the left."""
+        """How BPE builds a piece: each merge's score, less a fraction for its place."""
         parts, merges = list(piece), []
         while len(parts) > 1:
             scores = [self._scores.get(left + right, -np.inf) for left, right in pairwise(parts)]

@@ -1,8 +1,8 @@
 """A quality classifier learnt from preferences (Bradley and Terry, 1952).
 
-A text's *strength* is linear in its features, and one text is preferred to another with the logistic
-of the difference of their strengths. Preferences fix only an order, so the line between kept and
-rejected texts is drawn at a quantile of the strengths of the whole corpus.
+A text's *strength* is linear in its features, and one text is preferred to another with the
+logistic of the difference of their strengths. Preferences fix only an order, so the line between
+kept and rejected texts is drawn at a quantile of the strengths of the whole corpus.
 """
 
 import math
@@ -38,7 +38,7 @@ class Classifier:
     threshold: float
 
     def verdicts(self, strength: Column) -> dict[str, Column]:
-        """``score`` from 0 to 1, whose odds are those of beating a fixed text, and ``predicted``."""
+        """``score``, the chance of being preferred to a fixed text, and ``predicted``."""
         odds = (1 - CUT_SCORE) * F.exp(self.threshold - strength)
         score = CUT_SCORE / (CUT_SCORE + odds)
         return {"score": score, "predicted": (score >= CUT_SCORE).cast("int")}
@@ -76,14 +76,14 @@ def preference_pairs(labels: DataFrame, max_pairs: int = MAX_PAIRS, seed: int =
 
 def _minimise_loss(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
     """Accelerated descent on the mean logistic loss of the pairs' feature differences."""
-    centred = features - features.mean(axis=0)
+    centred, count = features - features.mean(axis=0), len(features)
     lengths = np.linalg.norm(centred, axis=1)
     curvature = np.mean((lengths[winners] + lengths[losers]) ** 2) / 4 + _PENALTY
     weights = ahead = np.zeros(features.shape[1], np.float32)
     for step in range(_STEPS):
         strengths = centred @ ahead
         upsets = (1 - np.tanh((strengths[winners] - strengths[losers]) / 2)) / (2 * len(winners))
-        pull = np.bincount(winners, upsets, len(centred)) - np.bincount(losers, upsets, len(centred))
+        pull = np.bincount(winners, upsets, count) - np.bincount(losers, upsets, count)
         moved = ahead + (pull.astype(np.float32) @ centred - _PENALTY * ahead) / curvature
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights.astype(float)
@@ -143,8 +143,8 @@ def fit_classifier(
     """Learn from ``labels`` (``doc_id``, ``quality``), and judge every row by its whole text.
 
     The table has ``doc_id``, ``strength``, ``score`` and ``predicted``. The threshold is the exact
-    ``reject_share`` quantile of all strengths; texts that tie with it are kept. By default the share
-    is that of the corpus which ranks with the bad labels. ``max_pairs`` bounds only the fit.
+    ``reject_share`` quantile of all strengths; texts that tie with it are kept. By default the
+    share is that of the corpus which ranks with the bad labels. ``max_pairs`` bounds only the fit.
 
     A null text counts as empty, and equal texts score alike. Null and contradictory labels are
     ignored, and unless both marks occur, all texts tie and are kept.

@@ -40,7 +40,7 @@ def mask_of(rules: Sequence[str]) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Keep a document that fails no ``hard`` rule and at most ``tolerance`` of the ``soft`` ones."""
+    """Keep a document that fails no ``hard`` rule and at most ``tolerance`` ``soft`` ones."""
 
     name: str
     version: int
@@ -72,7 +72,7 @@ WEB = Policy(
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more; sorting puts such windows together."""
+    """How many words lie in windows that occur twice or more, found by sorting the windows."""
     count = F.size(words) - (_WINDOW - 1)
 
     def window(start: Column) -> Column:

@@ -33,9 +33,9 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))])
-            AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))
+    ]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL

@@ -21,8 +21,8 @@ _ROUNDS = 8
 class Permutation:
     """A seeded one-to-one map of the numbers below ``size``, as column expressions.
 
-    A Feistel network permutes a near-square grid that just covers ``size``. A result beyond ``size``
-    is fed in again until it falls inside: cycle walking (Black and Rogaway, 2002).
+    A Feistel network permutes a near-square grid that just covers ``size``. A result beyond
+    ``size`` is fed in again until it falls inside: cycle walking (Black and Rogaway, 2002).
     """
 
     size: int

@@ -101,7 +101,7 @@ class ShingleSets:
         return overlaps
 
     def components(self, percent: int) -> np.ndarray:
-        """Per non-empty set, the first that it reaches by links of at least ``percent`` similarity."""
+        """Per non-empty set, the first that it reaches by links of ``percent`` or more."""
         overlaps = self.overlaps()
         linked = 100 * overlaps >= percent * (self.sizes[:, None] + self.sizes - overlaps)
         labels = np.arange(len(linked))

@@ -13,9 +13,7 @@ from chainsift.llm.mentions import KIND_AXES, OFFSETS, MentionGraph
 LABELS = ("other", "name", "number", "secret", "mailbox")
 
 # Per kind of word, which shape, cue and ending it has.
-_TRAITS = np.hstack(
-    [np.eye(size)[axis.ravel()] for size, axis in zip(KIND_AXES, np.indices(KIND_AXES), strict=True)]
-)
+_TRAITS = np.hstack([np.eye(axis.max() + 1)[axis.ravel()] for axis in np.indices(KIND_AXES)])
 _STEPS, _SWEEPS_PER_STEP = 150, 3
 # For the nodes' weights, and for the edges', which must move slowly for the messages to keep up.
 _RATES, _PENALTIES = (0.25, 0.1), (0.1, 1.0)

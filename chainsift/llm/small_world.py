@@ -1,8 +1,8 @@
 """One shard's hierarchical navigable small-world graph (Malkov and Yashunin, 2018).
 
 Points come in random order and each layer holds the first so many, so a layer is one flat array of
-neighbours with -1 in unused places, and point 0 is the entry. Searches run many at a time, and so do
-insertions, in batches that stay small against the graph (Manohar et al., 2024).
+neighbours with -1 in unused places, and point 0 is the entry. Searches run many at a time, and so
+do insertions, in batches that stay small against the graph (Manohar et al., 2024).
 """
 
 import numpy as np

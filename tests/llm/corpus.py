@@ -39,7 +39,7 @@ ODD_ROWS = [
 
 
 def documents_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """A table of ``(doc_id, text)`` rows, with a column of its own name for each of ``CLASHING``."""
+    """A table of ``(doc_id, text)`` rows, with the ``CLASHING`` columns holding their names."""
     table = small_table(spark, list(rows), "doc_id bigint, text string")
     return table.select("*", *[F.lit(name).alias(name) for name in CLASHING])
 

@@ -25,18 +25,21 @@ def test_variants_match_and_changed_words_do_not(spark):
     # The copyright holders are made up.
     commented = textwrap.indent(textwrap.fill(MIT.replace("sublicense", "sub-licence"), 37), " * ")
     bulleted = BSD.replace("1. ", "- ").replace("2. ", "(b) ").replace("HOLDER", "OWNER")
+    heading = "The MIT Licence\n\n * Copyright © 2031 Ada Example"
+    two_notices = "SPDX-License-Identifier: ISC\nLicensed under CC BY-NC 4.0."
     texts = {
-        f"The MIT Licence\n\n * Copyright © 2031 Ada Example\n{commented.upper()}": [("MIT", "text")],
+        f"{heading}\n{commented.upper()}": [("MIT", "text")],
         f"Copyright (c) 1999, Acme\r\n{bulleted}": [("BSD-3-Clause", "text")],
         MIT.replace("free of charge", "for a fee"): [],
         f"{prose(30, 1)}\n\n# Released under the\n# MIT License\n\nx = 1": [("MIT", "paragraph")],
         "This work is not licensed under the MIT License.": [],
-        "SPDX-License-Identifier: ISC\nLicensed under CC BY-NC 4.0.": [("CC-BY-NC-4.0", "line"), ("ISC", "line")],
+        two_notices: [("CC-BY-NC-4.0", "line"), ("ISC", "line")],
     }
     rows = records(scan_licences(documents_of(spark, [*enumerate(texts), *ODD_ROWS])))
     assert len(rows) == len(texts) + len(ODD_ROWS)
     for row in rows:
-        assert [(it["licence"], it["scope"]) for it in row["licences"]] == texts.get(row["text"], [])
+        found = [(it["licence"], it["scope"]) for it in row["licences"]]
+        assert found == texts.get(row["text"], [])
     assert [row["terms"] for row in rows if row["doc_id"] == 5] == ["restricted"]
     assert_passes_through(rows)
 

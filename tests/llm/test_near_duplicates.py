@@ -22,7 +22,8 @@ def numbered(start, stop):
 def by_all_pairs(rows, width):
     def shingles(text):
         words = words_in(text.encode().lower().decode())
-        return {tuple(words[no : no + width]) for no in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[no : no + width]) for no in starts} - {()}
 
     sets, groups = {no: shingles(text) for no, text in rows}, {no: {no} for no, _ in rows}
     for one, left in sets.items():
@@ -56,7 +57,7 @@ def test_no_link_is_lost_in_buckets_of_many_blocks(spark):
 
     def edited(count):
         places = draw.sample(range(len(base)), count)
-        return " ".join(str(draw.random()) if no in places else word for no, word in enumerate(base))
+        return " ".join(str(draw.random()) if no in places else it for no, it in enumerate(base))
 
     texts = [edited(no % 4 + 1) for no in range(40)]
     texts += [numbered(start, start + 100) for start in range(0, 120, 8)]

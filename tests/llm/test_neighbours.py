@@ -38,7 +38,8 @@ def test_shards_merge_with_ties_copies_and_unusable_vectors(spark, monkeypatch):
     grid = np.random.default_rng(1).integers(1, 4, size=(150, 3)).astype(float).tolist()
     vectors = dict(enumerate(grid + [[2.0, 2.0, 2.0]] * 90 + [[1.0], [2.0**100], [5.0, 5.0]]))
     unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [1.0, np.nan, 1.0], [np.inf, 1.0, 1.0]]
-    rows = [*vectors.items(), *enumerate(unusable, 900), (None, [2.0] * 3), (3, grid[3]), (4, [9.0] * 3)]
+    rows = [*vectors.items(), *enumerate(unusable, 900)]
+    rows += [(None, [2.0] * 3), (3, grid[3]), (4, [9.0] * 3)]
     table = small_table(spark, [(*row, "clash") for row in rows], VECTORS)
     index, asked = neighbours.build_index(table, shard_rows=60), [3, 4, 200, 240, 242]
     assert sorted(no for row in index.collect() for no in row.vec_ids) == list(vectors)

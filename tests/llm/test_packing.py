@@ -17,8 +17,9 @@ from tests.support import records
 
 DEFINITION = Path(tokenizer_file(packing.TOKENIZER)).read_text(encoding="utf-8")
 TOKENIZER = Tokenizer.from_str(DEFINITION)
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "'s", "a", "the", "7", ".", "é", "漢", "<|endoftext|>"]
-TEXTS = strategies.lists(strategies.sampled_from(FRAGMENTS) | strategies.text(max_size=2)).map("".join)
+FRAGMENTS = [*" \n\t\xa0\u2003a7.é漢", "  ", "'s", "the", "<|endoftext|>"]
+PARTS = strategies.sampled_from(FRAGMENTS) | strategies.text(max_size=2)
+TEXTS = strategies.lists(PARTS).map("".join)
 
 
 def ids_of(text):
@@ -38,7 +39,8 @@ def sequence_count(pieces, capacity):
 @given(strategies.lists(TEXTS, min_size=1, max_size=4))
 def test_word_wise_encoding_gives_the_tokenizers_ids(texts):
     found = shared_encoder(DEFINITION)(pa.array(texts)).to_pylist()
-    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == [ids_of(it)[:-1] for it in texts]
+    for ids, text in zip(found, texts, strict=True):
+        assert np.frombuffer(ids, ID_TYPE).tolist() == ids_of(text)[:-1]
 
 
 def test_other_tokenizers_get_whole_texts():
@@ -66,7 +68,8 @@ def test_the_rounded_program_holds_every_piece_near_its_bound(lengths):
         assert sum(length * times for length, times in configuration) <= 1024
         packed.update({length: times * use for length, times in configuration})
     assert packed == Counter(lengths.tolist())
-    assert lengths.sum() / 1024 <= solution.lower_bound <= uses.total() <= 1.01 * solution.lower_bound
+    assert lengths.sum() / 1024 <= solution.lower_bound <= uses.total()
+    assert uses.total() <= 1.01 * solution.lower_bound
 
 
 def test_all_documents_are_packed_tightly(spark, tables):
@@ -88,7 +91,8 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
     placed = packing.pack(packing.tokenize(documents_of(spark, rows)), capacity=32)
     pieces, sequences = records(placed), records(packing.sequences(placed))
     assert sequence_count(pieces, 32) == len(sequences)
-    assert sorted((p["doc_id"], p["length"]) for p in pieces if p["doc_id"] in (1, 2)) == [(1, 32), (2, 1), (2, 32)]
+    at_the_limit = [(p["doc_id"], p["length"]) for p in pieces if p["doc_id"] in (1, 2)]
+    assert sorted(at_the_limit) == [(1, 32), (2, 1), (2, 32)]
     packed = {row["sequence_id"]: row["ids"] for row in sequences}
     assert all(packed[p["sequence_id"]][4 * p["offset"] :].startswith(p["ids"]) for p in pieces)
     found = np.frombuffer(b"".join(packed.values()), ID_TYPE).tolist()

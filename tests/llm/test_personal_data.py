@@ -38,8 +38,9 @@ def plain_spans(text):
         luhn = sum(int(part) for no, digit in enumerate(digits) for part in str(digit << no % 2))
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        valid = {"card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}
-        return valid.get(kind, True)
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [(kind, match) for kind in PLAIN for match in re.finditer(PLAIN[kind], text)]
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
@@ -47,7 +48,8 @@ def plain_spans(text):
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    return personal_data.train_tagger(documents_of(spark, [(no, prose(90, no)) for no in range(99)]))
+    documents = documents_of(spark, [(no, prose(90, no)) for no in range(99)])
+    return personal_data.train_tagger(documents)
 
 
 def found_in(text, tagger):
@@ -79,21 +81,23 @@ def test_loopy_beliefs_are_close_to_the_exact_marginals(tagger):
     graph = MentionGraph.of(Words.split(pa.array(["name of Ada Bo Ada"])))
     evidence = Messages(graph, tagger).beliefs()
     exact = np.zeros(evidence.shape)
-    for choice in itertools.product(*[[0] if fixed else range(len(LABELS)) for fixed in graph.fixed]):
+    options = [[0] if fixed else range(len(LABELS)) for fixed in graph.fixed]
+    for choice in itertools.product(*options):
         labels, nodes = np.array(choice), np.arange(len(choice))
         chain = tagger.edges[0][labels[:-1], labels[1:]].sum()
         skips = tagger.edges[1][labels[graph.earlier], labels[graph.later]].sum()
         exact[labels, nodes] += evidence[labels, nodes].prod() * np.exp(chain + skips)
     assert len(graph.earlier) == 1
-    np.testing.assert_allclose(Messages(graph, tagger).sweep(20), exact / exact.sum(axis=0), atol=0.01)
+    beliefs = Messages(graph, tagger).sweep(20)
+    np.testing.assert_allclose(beliefs, exact / exact.sum(axis=0), atol=0.01)
 
 
 def test_held_out_examples_are_labelled(tagger):
     examples = plant([prose(90, f"held out {no}") for no in range(200)], 200, seed=7)
     graph = MentionGraph.of(Words.of_lists(pa.array([[w for w, _ in it] for it in examples])))
     truth = np.array([LABELS.index(label) for example in examples for _, label in example])
-    found = np.zeros_like(truth)
-    found[graph.words[~graph.fixed]] = Messages(graph, tagger).sweep(40).argmax(axis=0)[~graph.fixed]
+    found, beliefs = np.zeros_like(truth), Messages(graph, tagger).sweep(40)
+    found[graph.words[~graph.fixed]] = beliefs.argmax(axis=0)[~graph.fixed]
     for label in range(1, len(LABELS)):
         hits = ((found == label) & (truth == label)).sum()
         assert hits >= 0.85 * max((found == label).sum(), (truth == label).sum())
@@ -112,7 +116,8 @@ def test_the_corpus_gets_its_base_spans_and_its_secrets_but_no_others(spark, tab
 
 def test_redaction_changes_the_spans_alone(spark, tagger):
     text = "🙂 Mr. Tanaka, t@10.1.2.3.example, (414) 555-0100; the password is hunter22x. In 2020."
-    rows = records(personal_data.redact_personal_data(documents_of(spark, [(1, text), *ODD_ROWS]), tagger))
+    documents = documents_of(spark, [(1, text), *ODD_ROWS])
+    rows = records(personal_data.redact_personal_data(documents, tagger))
     expected = "🙂 Mr. [NAME], [EMAIL], [NUMBER]; the password is [SECRET]. In 2020."
     assert [(row["doc_id"], row["text"]) for row in rows] == [(1, expected), *ODD_ROWS]
     assert_passes_through(rows)

@@ -50,7 +50,8 @@ def assert_like_the_library(spark, rows, model, **options):
 def test_the_corpus_is_encoded_like_the_library_does(spark, small_tables):
     texts = stored(small_tables, "documents", "text")
     rows = records(queries.piece_encodings(spark, small_tables))
-    assert {row["doc_id"]: row["ids"] for row in rows} == {no: LIBRARY.encode(it) for no, it in texts.items()}
+    expected = {doc_id: LIBRARY.encode(text) for doc_id, text in texts.items()}
+    assert {row["doc_id"]: row["ids"] for row in rows} == expected
     assert all(row["round_trip"] and row["n_pieces"] == len(row["ids"]) for row in rows)
 
 
@@ -59,14 +60,16 @@ def test_odd_texts_with_any_share_of_words_joined(spark, resident_words):
     draw = random.Random(3)
     pieces = [LIBRARY.id_to_piece(no) for no in range(259, LIBRARY.vocab_size())]
     texts = ["".join(draw.choices(pieces, k=40)).replace("▁", gap) for gap in ("", " ") * 20]
-    texts += [unit * count + "x" for unit in (" ", "a", "ab", "-", "=") for count in (3, 15, 17, 40, 200)]
+    runs = itertools.product((" ", "a", "ab", "-", "="), (3, 15, 17, 40, 200))
+    texts += [unit * count + "x" for unit, count in runs]
     rows = [*enumerate([*texts, " a▁b\r\n<s>\x00"]), *ODD_ROWS[:3], *ODD_ROWS[4:]]
     assert_like_the_library(spark, rows, MODEL, resident_words=resident_words)
 
 
 def test_a_unigram_model_takes_the_likeliest_path(spark):
     draw = random.Random(4)
-    rows = [(no, "".join(draw.choices(["a", "bc", "cab", "ba", " ", "é"], k=12))) for no in range(40)]
+    parts = ["a", "bc", "cab", "ba", " ", "é"]
+    rows = [(no, "".join(draw.choices(parts, k=12))) for no in range(40)]
     assert not PieceModel(unigram_model()).is_bpe
     assert_like_the_library(spark, rows, unigram_model())
     with pytest.raises(ValueError, match="lose no byte"):

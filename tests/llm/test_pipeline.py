@@ -15,7 +15,8 @@ FOOTER = "Subscribe to our letter for more like this."
 
 
 def write_labels(spark, folder, marks):
-    small_table(spark, marks, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = small_table(spark, marks, "doc_id bigint, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
 
 
 def test_every_stage_takes_effect(spark, tmp_path):

@@ -16,7 +16,7 @@ from tests.support import keyed, records
 
 LABELS = "doc_id bigint, quality int"
 # Deliberately spoiled texts take turns with good ones.
-MIXED = [(no, prose(80, no).replace(" ", "### ") if no % 4 == 0 else prose(80, no)) for no in range(40)]
+MIXED = [(no, prose(80, no).replace(" ", " " if no % 4 else "### ")) for no in range(40)]
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -30,14 +30,16 @@ def measured(text):
 
 
 def test_held_out_labels_are_predicted(spark, tables):
-    scores, labels = keyed(queries.quality_scores(spark, tables), "doc_id"), stored(tables, "labels", "quality")
+    scores = keyed(queries.quality_scores(spark, tables), "doc_id")
+    labels = stored(tables, "labels", "quality")
     assert scores.keys() == stored(tables, "documents", "text").keys()
     for doc_id, row in scores.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
-    hits = [scores[no]["predicted"] == label for no, label in labels.items() if scores[no]["held_out"]]
+    held_out = {doc_id for doc_id in labels if scores[doc_id]["held_out"]}
+    hits = [scores[doc_id]["predicted"] == labels[doc_id] for doc_id in held_out]
     assert len(hits) > 50 and np.mean(hits) >= 0.97
-    assert not any(scores[row.doc_id]["held_out"] for row in queries.training_labels(spark, tables).collect())
+    assert held_out.isdisjoint(it.doc_id for it in queries.training_labels(spark, tables).collect())
 
 
 def test_the_threshold_is_a_quantile_of_all_rows_however_odd(spark):
@@ -66,7 +68,8 @@ def test_pairs_are_bounded_and_prefer_the_good(spark):
 
 
 def test_rule_verdicts_equal_plain_counts_and_keep_the_good(spark, tables):
-    verdicts, labels = keyed(queries.rule_verdicts(spark, tables), "doc_id"), stored(tables, "labels", "quality")
+    verdicts = keyed(queries.rule_verdicts(spark, tables), "doc_id")
+    labels = stored(tables, "labels", "quality")
     for doc_id, text in stored(tables, "documents", "text").items():
         row, expected = verdicts[doc_id], measured(text)
         assert tuple(row[name] for name in MEASURES) == expected
@@ -97,4 +100,4 @@ def test_policies_and_ablations_need_only_the_ledger(spark):
     assert effects["too_short"] == (1, 0, 0, rules.mask_of(["shouting"]))
     assert effects["repeated_lines"] == (2, 1, 10_000, 0)
     changes = rules.compare_policies(ledger, rules.STRICT_WEB, rules.WEB).collect()
-    assert sorted(changes) == [(False, False, 3, 10_110), (False, True, 1, 1000), (True, True, 1, 1)]
+    assert set(changes) == {(False, False, 3, 10_110), (False, True, 1, 1000), (True, True, 1, 1)}

@@ -35,7 +35,7 @@ def test_places_among_a_trillion_rows_are_computed(spark):
 def test_documents_are_shuffled_into_even_shards(spark, tables):
     rows, texts = records(queries.shard_slots(spark, tables)), stored(tables, "documents", "text")
     assert_evenly_dealt(rows, 8)
-    digests = {no: (len(text.encode()) + 1, zlib.crc32(text.encode())) for no, text in texts.items()}
+    digests = {no: (len(it.encode()) + 1, zlib.crc32(it.encode())) for no, it in texts.items()}
     assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows} == digests
     slots = [row["slot"] for row in sorted(rows, key=lambda row: row["doc_id"])]
     assert abs(np.corrcoef(slots, range(len(slots)))[0, 1]) < 0.1
