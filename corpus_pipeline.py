@@ -38,7 +38,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece with its ids and its place in a sequence; a null text is packed as empty."""
+    """One row per piece, with its ids and its place in a sequence; a null text is empty."""
     return piece_manifest(packing.pack(packing.tokenize(docs)), "ids")
 
 
