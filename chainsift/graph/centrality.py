@@ -26,7 +26,7 @@ from chainsift.plans.ranking import number_rows
 
 
 def sources_for(margin: float, confidence: float = 0.95) -> int:
-    """The sources that put a share, as betweenness is one, within ``margin`` in a graph of any size."""
+    """The sources that put a share, like betweenness, within ``margin`` at any graph size."""
     return math.ceil((NormalDist().inv_cdf((1 + confidence) / 2) / (2 * margin)) ** 2)
 
 

@@ -37,7 +37,11 @@ class ExchangeRoutes:
 
     @classmethod
     def of(
-        cls, netted: DataFrame, deposits: DataFrame, start: str | None = None, end: str | None = None
+        cls,
+        netted: DataFrame,
+        deposits: DataFrame,
+        start: str | None = None,
+        end: str | None = None,
     ) -> Self:
         """``start`` and ``end`` narrow the search to one exchange wallet or one deposit wallet."""
         edges, deposits = pin(netted.select("src", "dst", "net_value")), pin(deposits)

@@ -10,7 +10,7 @@ from chainsift.plans.ranking import first_per_group
 
 
 def _peelers(edges: DataFrame) -> DataFrame:
-    """Wallets with one ``payer`` whose largest payment, to ``onward``, is most but not all of it."""
+    """Wallets with one ``payer`` that pass most, but not all, of its payment ``onward``."""
     entering = F.max(F.struct(F.col("src").alias("payer"), F.col("amount").alias("received")))
     fed = (
         edges.groupBy(F.col("dst").alias("address"))
@@ -24,7 +24,7 @@ def _peelers(edges: DataFrame) -> DataFrame:
 
 
 def _places(peelers: DataFrame) -> DataFrame:
-    """Each peeler's ``chain_start`` and ``hops`` from there, by doubling the reach in every step."""
+    """Each peeler's ``chain_start`` and ``hops`` from there, by doubling its reach."""
     previous = peelers.select(F.col("onward").alias("address"), F.col("address").alias("before"))
     is_first = F.col("before").isNull()
     places = peelers.join(previous, "address", "left").select(

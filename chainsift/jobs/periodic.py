@@ -30,9 +30,10 @@ def review_periods(
 ) -> DataFrame:
     """Score the graph as it stood at the end of each UTC ``period`` that has a transfer.
 
-    Writes and returns ``reviews``: per first day of a period and wallet seen so far, its error under
-    the saved attention model, whether that is over two deviations above the review's mean, and the
-    ``alert`` against the review before. ``alerts`` holds the rows that are raised or cleared.
+    Writes and returns ``reviews``: per first day of a period and wallet seen so far, its error
+    under the saved attention model, whether that is over two deviations above the review's mean,
+    and the ``alert`` against the review before. ``alerts`` holds the rows that are raised or
+    cleared.
 
     The graphs of all reviews lie side by side as one graph, so the network runs only once.
     """

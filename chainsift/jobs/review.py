@@ -162,7 +162,7 @@ def reconcile(
 def write_case_files(
     transfers: DataFrame, errors: DataFrame, owners: DataFrame, statements: DataFrame, output: str
 ) -> DataFrame:
-    """Write ``case_files``: per owner, risky links, undeclared deposits and other owners' tokens."""
+    """Write ``case_files``: per owner, risky links, undeclared deposits and paying owners."""
     spark, pairs = transfers.sparkSession, pin(pair_flows(transfers))
     profiles, netted = pin(contact_profiles(pairs)), netted_edges(pairs)
     deposits, risky, owned = concurrently(

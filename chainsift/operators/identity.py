@@ -113,9 +113,9 @@ def case_files(
 ) -> DataFrame:
     """Per real-name owner: their wallets, and what speaks against them; 0 where nothing does.
 
-    ``owned`` has the wallets' :func:`owner_ids`. ``reached`` pairs a ``risky_wallet``, and ``routed``
-    the first wallet after an exchange, ``via_1``, with a ``deposit_wallet`` that it leads to.
-    Declaring too much at one address makes up for nothing at another.
+    ``owned`` has the wallets' :func:`owner_ids`. ``reached`` pairs a ``risky_wallet``, and
+    ``routed`` the first wallet after an exchange, ``via_1``, with a ``deposit_wallet`` that it
+    leads to. Declaring too much at one address makes up for nothing at another.
     """
     receivers = pin(owned.toDF("deposit_wallet", "owner_id"))
     paid = lookup(pin(routed), receivers, "deposit_wallet")

@@ -98,7 +98,7 @@ class UpsertTable(AppendTable):
         return self._latest(self._scan(self._live(before))).drop(_HASH)
 
     def fetch(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` that match ``wanted``, a table of the first key and maybe more."""
+        """The rows of :meth:`read` that match ``wanted``, which has at least the first key."""
         wanted, versions = pin(wanted), self._scan(self._live(before))
         if row_count(wanted) <= _MAX_SOUGHT_KEYS:
             hashes = {row[0] for row in wanted.select(F.xxhash64(self.keys[0])).collect()}

@@ -59,8 +59,9 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with one common header, as text unless a schema is given.
 
-    A header that contradicts the schema is an error. A large file is split among tasks unless values
-    hold line breaks. ``multi_line`` says whether they do; by default, a parallel scan finds out.
+    A header that contradicts the schema is an error. A large file is split among tasks unless
+    values hold line breaks. ``multi_line`` says whether they do; by default, a parallel scan finds
+    out.
     """
     paths = [path] if isinstance(path, str) else path
     require_paths(spark, *paths)

@@ -144,7 +144,7 @@ def test_each_epoch_draws_as_many_fresh_non_edges_as_there_are_edges(graph):
 
 
 @pytest.mark.parametrize(("batches_per_step", "steps"), [(1, 12), (5, 3)])
-def test_an_epoch_has_a_step_per_batch_unless_told_otherwise(graph, vectors, batches_per_step, steps):
+def test_the_steps_of_an_epoch_follow_one_setting(graph, vectors, batches_per_step, steps):
     settings = Training(epochs=1, batches_per_step=batches_per_step)
     sampled = SampledGraph(graph, vectors, settings, batch_seeds=5, fan_outs=(2,))
     assert len(sampled.steps(networks.MEAN_NETWORK)(1)) == steps
@@ -174,7 +174,8 @@ def test_a_converged_detector_flags_misfits_of_ordinary_length():
     centres = draw.normal(size=(5, 64)) * np.linspace(0.5, 1.5, 5)[:, None]
     inputs = centres[groups] + 0.1 * draw.normal(size=(100, 64))
     inputs[misfits] = centres[[2, 2, 1, 2, 2]]
-    mates = [np.setdiff1d(np.flatnonzero(groups == groups[no]), no)[no % 3 :: 3] for no in range(100)]
+    members = np.arange(100).reshape(5, 20)
+    mates = [np.setdiff1d(members[groups[no]], no)[no % 3 :: 3] for no in range(100)]
     rows = pa.table(
         {
             "node": range(100),

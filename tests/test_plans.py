@@ -95,7 +95,8 @@ def test_a_table_that_compresses_well_is_judged_by_its_size_in_memory(spark):
 
 
 def test_a_sieve_keeps_the_wanted_rows_and_few_others(spark):
-    kept = {row.id for row in sift(spark.range(100_000), spark.range(0, 100_000, 50), "id").collect()}
+    sifted = sift(spark.range(100_000), spark.range(0, 100_000, 50), "id")
+    kept = {row.id for row in sifted.collect()}
     assert kept >= set(range(0, 100_000, 50)) and len(kept) < 2_020
 
 
