@@ -70,7 +70,8 @@ def _filled(phrase: str, label: str, values: dict[str, str], draw: random.Random
         for field, value in values.items():
             word = word.replace(f"{{{field}}}", value)
         words.append((word, kind))
-    return words
+    # In real text, a name does not run straight on into another capitalised word.
+    return [*words, ("and", "other")] if phrase.endswith("}") else words
 
 
 def _filler(draw: random.Random) -> str:

@@ -57,7 +57,8 @@ def test_the_threshold_is_a_quantile_of_all_rows_however_odd(spark):
 
 @pytest.mark.parametrize("rows", [[], MIXED])
 def test_without_both_marks_everything_is_kept(spark, rows):
-    _, scores = ranker.fit_classifier(documents_of(spark, rows), small_table(spark, [(1, 0)], LABELS))
+    labels = small_table(spark, [(1, 0)], LABELS)
+    _, scores = ranker.fit_classifier(documents_of(spark, rows), labels)
     assert [row.predicted for row in scores.collect()] == [1] * len(rows)
 
 
