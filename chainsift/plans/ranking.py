@@ -83,13 +83,14 @@ def value_at(
         return None
     values = pinned.select(F.col(column).alias("value"))
     rough = as_number(F.col("value")).cast("double")
-    if position >= _SKETCH_ACCURACY:
+    if count > _SKETCH_ACCURACY:
         slack = 3 / _SKETCH_ACCURACY
         shares = [max(position / count - slack, 0.0), min(position / count + slack, 1.0)]
         low, high = values.agg(F.percentile_approx(rough, shares, _SKETCH_ACCURACY)).first()[0]
-        position -= values.where(rough < low).count()
-        values = values.where(rough.between(low, high))
-    if position < _SKETCH_ACCURACY:
+        is_inside = rough.between(low, high)
+        below, count = values.agg(F.count_if(rough < low), F.count_if(is_inside)).first()
+        values, position = values.where(is_inside), position - below
+    if count <= _SKETCH_ACCURACY:
         return values.orderBy("value").offset(position).first()[0]
     tallies = running_total(values.groupBy("value").count(), ["value"], "count", "so_far")
     return tallies.where(F.col("so_far") > position).agg(F.min("value")).first()[0]
