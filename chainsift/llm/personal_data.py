@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions.draws import SEED, shuffle_key
+from chainsift.functions.draws import SEED, draw_below, shuffle_key
 from chainsift.llm import identifier_patterns
 from chainsift.llm.documents import BLANKS, unused_name, with_text
 from chainsift.llm.identifier_patterns import TELLTALE, Span, pattern_spans
@@ -29,6 +29,7 @@ KINDS = (*identifier_patterns.KINDS, *LABELS[1:])
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _WORD = re.compile(f"[^{BLANKS}]+")
 _PASSAGE_CHARACTERS = (200, 2000)
+_DOCUMENTS_PER_PASSAGE = 2
 # A label travels one mention further with each sweep.
 _SWEEPS = 40
 
@@ -42,7 +43,9 @@ def train_tagger(
     their own are not drawn. An empty corpus gives a tagger that has seen only filler words.
     """
     line = F.col("line")
-    lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    one_in = max(documents.count() // (_DOCUMENTS_PER_PASSAGE * max_passages), 1)
+    sampled = documents.where(draw_below(one_in, SEED, "doc_id", "text") == 0)
+    lines = sampled.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     usable = lines.where(F.length(line).between(*_PASSAGE_CHARACTERS) & ~line.rlike(TELLTALE))
     drawn = usable.select(shuffle_key(SEED, "doc_id", line).alias("draw"), line)
     passages = [row.line for row in drawn.orderBy("draw").limit(max_passages).collect()]
