@@ -41,7 +41,7 @@ _FORMS = {
 _FORM = re.compile("|".join(f"(?P<{name}>{form})" for name, form in _FORMS.items()), re.DOTALL)
 _SHAPES = ("gap", "lower", "capitalised", "upper", "checked_number", *_FORMS)
 _LOWER, _CAPITALISED, _UPPER = range(1, 4)
-_ENDINGS = (",;", ".!?", ":", ")")
+_ENDINGS = (",;", ".!?", ":", ")>")
 _CUE_WORDS = {word: no for no, words in enumerate(CUES.values(), 1) for word in words.split()}
 
 # A word's *kind* numbers its shape, its cue and its ending; kind 0 is the gap between two texts.
@@ -90,11 +90,12 @@ def _kinds_and_keys(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _are_announced(row: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the words at some places follow a cue for a name, or lead up to a mailbox."""
-    shapes, cues, _ = np.indices(KIND_AXES).reshape(len(KIND_AXES), -1)
+    """Whether words follow a cue for a name, are a mailbox, or lead up to one in brackets."""
+    shapes, cues, endings = np.indices(KIND_AXES).reshape(len(KIND_AXES), -1)
     is_cue, is_mailbox = (cues > 0) & (cues <= _NAME_CUES), shapes == _SHAPES.index("mailbox")
-    after_cue = [is_cue[row[places - step]] for step in (1, 2)]
-    return np.any(after_cue + [is_mailbox[row[places + step]] for step in (0, 1, 2)], axis=0)
+    is_bracketed = is_mailbox & (endings == len(_ENDINGS))
+    signs = {-2: is_cue, -1: is_cue, 0: is_mailbox, 1: is_bracketed, 2: is_bracketed}
+    return np.any([is_sign[row[places + step]] for step, is_sign in signs.items()], axis=0)
 
 
 @dataclass(frozen=True)
