@@ -50,11 +50,10 @@ KIND_AXES = (len(_SHAPES), len(CUES) + 1, len(_ENDINGS) + 1)
 
 def _describe(core: str) -> tuple[int, str | None]:
     """The shape of a word with more than letters, and the key under which it counts as repeated."""
-    name = re.sub("['’]s$", "", core)
-    if name[:1].isupper() and re.sub("['’-]", "", name).isalpha():
-        return _CAPITALISED, name.lower()
     if not (match := _FORM.fullmatch(core)):
-        return _LOWER, None
+        name = re.sub("['’]s$", "", core)
+        is_name = name[:1].isupper() and re.sub("['’-]", "", name).isalpha()
+        return (_CAPITALISED, name.lower()) if is_name else (_LOWER, None)
     form = match.lastgroup
     if form == "mailbox":
         names = re.findall(r"[^\W\d_]{4,}", core.partition("@")[0].lower())
@@ -77,6 +76,8 @@ def _kinds_and_keys(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         test(cores).to_numpy(zero_copy_only=False)
         for test in (pc.utf8_is_alpha, pc.utf8_is_title, pc.utf8_is_upper)
     ]
+    # A long run of capitals may be a key that happens to have no digit.
+    is_plain = is_plain & ~(is_upper & (pc.binary_length(cores).to_numpy() >= 20))
     shapes = np.select([is_title, is_upper], [_CAPITALISED, _UPPER], _LOWER)
     described = [_describe(core) for core in cores.filter(~is_plain).to_pylist()]
     shapes[~is_plain] = [shape for shape, _ in described]
