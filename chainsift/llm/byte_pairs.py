@@ -68,9 +68,11 @@ class Encoder:
             self._is_delicate = np.isin(np.arange(256), [*range(0xE0, 256), *added])
             self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(int)
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+    def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The blanks that a word of the same text follows."""
         starts = (data == ord(" ")) | (data == ord("\n"))
         starts[:-1] &= self._begins_word[data[1:]]
+        starts[bounds[bounds > 0] - 1] = False
         return starts
 
     def _encode(self, texts: pa.Array) -> pa.Array:
@@ -86,7 +88,7 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> np.ndarray:
         data, bounds = raw_bytes(words)
-        is_plain = self._word_starts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
+        is_plain = self._word_starts(data, bounds)[bounds[:-1]]
         is_plain &= ~np.logical_or.reduceat(self._is_delicate[data], bounds[:-1])
         ids = np.empty(len(words), object)
         ids[is_plain] = as_bytes(self._encode_fast(words.filter(is_plain)))

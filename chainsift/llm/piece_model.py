@@ -77,7 +77,7 @@ class PieceModel:
         """Put a space before each text, and cut it between any two bytes that no piece joins."""
         spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE, " "), " ")
 
-        def starts(data: np.ndarray) -> np.ndarray:
+        def starts(data: np.ndarray, _: np.ndarray) -> np.ndarray:
             return self._may_cut.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data]
 
         return Words.cut(pc.if_else(pc.equal(texts, ""), texts, spaced), starts)

@@ -90,10 +90,13 @@ class Words:
         return cls.of_lists(pc.ascii_split_whitespace(texts))
 
     @classmethod
-    def cut(cls, texts: pa.Array, starts_of: Callable[[np.ndarray], np.ndarray]) -> Self:
-        """Binary words that lose no byte: one starts with each text and at each marked byte."""
+    def cut(cls, texts: pa.Array, starts_of: Callable[..., np.ndarray]) -> Self:
+        """Binary words that lose no byte: one starts with each text and at each marked byte.
+
+        ``starts_of`` marks them, given the :func:`raw_bytes` of the texts.
+        """
         data, bounds = raw_bytes(texts)
-        is_start = np.append(starts_of(data), True)
+        is_start = np.append(starts_of(data, bounds), True)
         is_start[bounds] = True
         starts = np.flatnonzero(is_start)
         encoded = cut_bytes(data, starts).dictionary_encode()

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import example, given, settings, strategies
 from tokenizers import Tokenizer
 
 from chainsift.llm import configurations, packing, queries
@@ -37,6 +37,7 @@ def sequence_count(pieces, capacity):
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
 @given(strategies.lists(TEXTS, min_size=1, max_size=4))
+@example(["a\n\n", "b", "", "\n\n"])
 def test_word_wise_encoding_gives_the_tokenizers_ids(texts):
     found = shared_encoder(DEFINITION)(pa.array(texts)).to_pylist()
     for ids, text in zip(found, texts, strict=True):

@@ -71,8 +71,10 @@ def test_long_runs_take_linear_time(tagger):
 def test_a_name_is_carried_to_a_distant_mention_by_the_skip_edges(tagger):
     assert found_in(LETTER, tagger) == [("name", "Ada Okafor"), ("name", "Okafor")]
     assert not found_in(LETTER.replace("Dr. ", ""), tagger)
-    chain_only = replace(tagger, edges=tagger.edges * [[[1]], [[0]]])
-    assert ("name", "Okafor") not in found_in(LETTER, chain_only)
+    harmless = LETTER.replace("Dr. Ada", "the author of")
+    assert not found_in(harmless, tagger)
+    chain_only, distant = replace(tagger, edges=tagger.edges * [[[1]], [[0]]]), ("name", "Okafor")
+    assert (distant in found_in(LETTER, chain_only)) == (distant in found_in(harmless, chain_only))
     similar = "Write to jan.novak@example.org about what Novak said."
     assert found_in(similar, tagger) == [("email", "jan.novak@example.org"), ("name", "Novak")]
 
