@@ -35,7 +35,9 @@ def map_texts(
         settle_worker()
         filled = [pc.fill_null(columns[0], "").cast(pa.string()), *columns[1:]]
         parts = [[column[rows] for column in filled] for rows in portions(filled[0])]
-        return pa.concat_arrays([compute(*part) for part in parts])
+        result = pa.concat_arrays([compute(*part) for part in parts])
+        pa.default_memory_pool().release_unused()
+        return result
 
     ship_package(spark)
     # Marked so only to keep the optimiser from copying the call into filters.
