@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chainsift.functions.binding import let
 from chainsift.llm.documents import BLANKS, attach, row_key, unused_name, with_text, words_of
-from chainsift.plans.joins import HotKeys, lookup
+from chainsift.plans.joins import HotKeys, lookup, sift
 from chainsift.plans.lineage import pin, pinned_result
 
 WILDCARD = "<*>"
@@ -102,15 +102,16 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     """Each line, by ``key`` and ``line_no``, with each recurring ``template`` that it matches.
 
     ``documents`` counts the template's different texts, and ``is_first`` marks the text with the
-    smallest ``doc_id``. Only hashes are shuffled; counts combine in each task, and the joins split
-    hot leaves and templates.
+    smallest ``doc_id``. Only hashes are shuffled; counts combine in each task, and the join splits
+    hot templates.
     """
     line, text_hash, rows = F.col("line"), F.col("key.text_hash"), F.count(F.lit(1)).alias("rows")
     parsed = let(_tokens(line), lambda tokens: _parse(line, tokens, tree))
     lines = pin(_lines(documents).select("key", "line_no", F.inline(parsed)))
     leaves = lines.groupBy("leaf").agg(rows, (F.min(text_hash) < F.max(text_hash)).alias("shared"))
     crowded = pin(leaves.where(F.col("shared") & (F.col("rows") >= tree.min_documents)))
-    suspects = pin(lookup(lines, crowded, "leaf", "semi", hot=HotKeys(crowded.drop("shared"))))
+    # A line that slips through the sieve only gives templates that do not recur.
+    suspects = pin(sift(lines, crowded, "leaf"))
     instances = suspects.select("key", "line_no", F.explode("templates").alias("template"))
     recurring = pin(
         instances.groupBy("template", text_hash)
