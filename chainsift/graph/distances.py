@@ -1,27 +1,88 @@
-"""Shortest directed distances from one wallet."""
+"""Shortest directed distances from one wallet.
 
-from pyspark.sql import DataFrame
+A wallet with a single payer can be reached only through that payer. Such wallets, which make up
+peel chains and the fans around distributors, are tied to the nearest *junction* above them: the
+start, or a wallet with several payers. Only the junctions take part in the search, so a chain costs
+steps by the logarithm of its length.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.graph.model import WalletGraph
 from chainsift.graph.propagation import spread_minimum
-from chainsift.plans.lineage import pinned_result
+from chainsift.plans.joins import lookup
+from chainsift.plans.lineage import discard, pin_measured, pinned_result
+
+_NO_NODE = -1
+
+
+def _climb(ties: DataFrame) -> DataFrame:
+    """Double the reach of each tie that has not arrived; one below an unpaid wallet goes."""
+    above = ties.toDF("top", "further", "more_hops", "more_cost", "arrives")
+    moved = lookup(ties.where(~F.col("arrived")), above, "top", salt_by=["node"]).selectExpr(
+        "node", "further", "hops + more_hops", "cost + more_cost", "arrives"
+    )
+    return ties.where("arrived").union(moved)
+
+
+def _ties(links: DataFrame, start: int) -> DataFrame:
+    """Per ``node``: its junction, the ``top``, and the ``hops`` and ``cost`` down from there.
+
+    A junction is its own top. Wallets below no junction cannot be reached and have no row.
+    """
+    is_junction = (F.count(F.lit(1)) > 1) | (F.col("dst") == start)
+
+    def either(own: Column | int, payers: Column, name: str) -> Column:
+        return F.when(is_junction, own).otherwise(payers).alias(name)
+
+    entrance = links.sparkSession.range(start, start + 1, numPartitions=1).select("id", "id", "id")
+    payments = links.union(entrance).groupBy("dst")
+    ties = payments.agg(
+        either(F.col("dst"), F.min("src"), "top"),
+        either(0, F.count(F.lit(1)), "hops"),
+        either(0, F.min("cost"), "cost"),
+        is_junction.alias("arrived"),
+    ).withColumnRenamed("dst", "node")
+    counts = {"arrived": F.count_if("arrived"), "open": F.count_if(~F.col("arrived"))}
+    spent, arrived = [], 0
+    while True:
+        ties, found = pin_measured(ties, **counts)
+        discard(*spent)
+        # Once a step brings no arrival, what is still open hangs on a ring or an unpaid wallet.
+        if not found["open"] or found["arrived"] == arrived:
+            return ties.where("arrived").drop("arrived")
+        spent, arrived, ties = [ties], found["arrived"], _climb(ties)
+
+
+def _junction_links(links: DataFrame, ties: DataFrame) -> DataFrame:
+    """The least ``hops`` and ``cost`` from one junction, the ``node``, to a next one."""
+    junctions = ties.where("hops = 0").select(F.col("node").alias("dst"))
+    entering = lookup(links, junctions, "dst", "semi", salt_by=["src"])
+    last_hops = entering.select(F.col("src").alias("node"), "dst", F.col("cost").alias("last_cost"))
+    return (
+        lookup(last_hops, ties, "node", salt_by=["dst"])
+        .where("top != dst")
+        .groupBy(F.col("top").alias("node"), "dst")
+        .agg(F.expr("min(hops + 1) AS hops"), F.expr("min(cost + last_cost) AS cost"))
+    )
 
 
 @pinned_result
 def distances_from(graph: WalletGraph, address: str | None, cost: str = "tx_count") -> DataFrame:
     """Per wallet: the fewest hops from ``address``, and the least summed ``cost`` of the links.
 
-    The two may come from different paths. Both are null for a wallet that cannot be reached.
+    The two may come from different paths. Both are null for a wallet that cannot be reached, and
+    so for all if ``address`` is not in the graph.
     """
-    zero = F.lit(0).cast("bigint")
-    start = graph.index.where(F.col("address") == F.lit(address)).select(
-        "node", zero.alias("hop_distance"), zero.alias("weighted_distance")
-    )
-    reached = spread_minimum(
-        graph.links.select(F.col("src").alias("node"), "dst", cost),
-        start,
-        hop_distance=F.col("hop_distance") + 1,
-        weighted_distance=F.col("weighted_distance") + F.col(cost),
-    )
-    return graph.by_address(reached)
+    origin = graph.index.where(F.col("address") == F.lit(address)).select("node")
+    links = graph.links.select("src", "dst", F.col(cost).alias("cost"))
+    ties = _ties(links, (origin.first() or [_NO_NODE])[0])
+    onward = {
+        "hop_distance": F.col("hop_distance") + F.col("hops"),
+        "weighted_distance": F.col("weighted_distance") + F.col("cost"),
+    }
+    start = origin.withColumns(dict.fromkeys(onward, F.lit(0).cast("bigint")))
+    reached = spread_minimum(_junction_links(links, ties), start, **onward)
+    below = lookup(ties, reached.withColumnRenamed("node", "top"), "top", salt_by=["node"])
+    return graph.by_address(below.withColumns(onward).select("node", *onward))
