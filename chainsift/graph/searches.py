@@ -6,8 +6,8 @@ On the way out an entry counts shortest paths. On the way back it carries the pu
 behind the node (Brandes, 2001), each weighted by 1 / its distance.
 """
 
-import itertools
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -30,6 +30,8 @@ _UNDER_WAY, _CREDITED = -1, -2
 _SCHEMA = f"{MESSAGE_SCHEMA}, credit double"
 _ENTRY = np.dtype([("search", np.int16), ("value", np.float64)])
 _LEVELS_PER_PIN = 5
+# A frontier is narrow if it touches at most this share of the shards.
+_NARROW_SHARE = 0.25
 
 
 class _Entries:
@@ -132,37 +134,52 @@ def _step_back(distance: int, _: int, rows: pa.Table, inbox: pa.Table) -> pa.Tab
     return _rows(onward.post(_UNDER_WAY, rows, "readers"), earned.filter(credit > 0), others)
 
 
-def _go_out(shards: ShardedGraph, sources: DataFrame) -> list[tuple[range, DataFrame]]:
-    """Search until nothing is under way; return pinned rows, and which distances they add."""
+@dataclass(frozen=True)
+class _Stretch:
+    """Pinned rows, the ``distances`` that they add, and their shards if those are ``few``."""
+
+    distances: range
+    stored: DataFrame
+    few: list[int] | None
+
+    def levels(self) -> DataFrame:
+        is_own = F.col("kind").between(self.distances.start, self.distances.stop - 1)
+        return self.stored.where(is_own)
+
+
+def _go_out(shards: ShardedGraph, sources: DataFrame) -> list[_Stretch]:
+    """Search until nothing is under way.
+
+    A wide frontier takes several levels in one plan. A narrow one, as on a long chain, takes one
+    level at a time, on the few shards that it touches.
+    """
     at_home = sources.select(shards.home("node").alias("shard"), "node", "search")
     state = shards.compute(_start, ["readers"], at_home, _SCHEMA)
-    is_under_way, stretches = F.col("kind") == _UNDER_WAY, []
-    for first in itertools.count(0, _LEVELS_PER_PIN):
-        for distance in range(first, first + _LEVELS_PER_PIN):
-            step = partial(_step_out, distance)
-            state = shards.compute(step, ["readers"], state, _SCHEMA)
-        state, found = pin_measured(state, going=F.count_if(is_under_way), far=F.max("kind"))
-        stretches.append((range(max(first, 1), found["far"] + 1), state))
-        if not found["going"]:
-            break
+    is_under_way = F.col("kind") == _UNDER_WAY
+    busy = F.collect_set(F.when(is_under_way, F.col("shard")))
+    stretches, first, few = [], 0, None
+    while True:
+        for distance in range(first, first + (1 if few else _LEVELS_PER_PIN)):
+            state = shards.compute(partial(_step_out, distance), ["readers"], state, _SCHEMA, few)
+        state, found = pin_measured(state, busy=busy, far=F.max("kind"))
+        stretches.append(_Stretch(range(max(first, 1), found["far"] + 1), state, few))
+        if not found["busy"]:
+            return stretches
         state = state.where(is_under_way | (F.col("kind") == found["far"]))
-    return stretches
-
-
-def _levels(distances: range, stored: DataFrame) -> DataFrame:
-    return stored.where(F.col("kind").between(distances.start, distances.stop - 1))
+        first = found["far"] + 1
+        few = found["busy"] if len(found["busy"]) <= _NARROW_SHARE * shards.count else None
 
 
-def _go_back(shards: ShardedGraph, stretches: list[tuple[range, DataFrame]]) -> list[DataFrame]:
+def _go_back(shards: ShardedGraph, stretches: list[_Stretch]) -> list[DataFrame]:
     """Return pinned rows whose ``credit`` adds up to each node's."""
     credited = []
-    for distances, stored in reversed(stretches):
-        state = _levels(distances, stored)
+    for stretch in reversed(stretches):
+        state = stretch.levels()
         if credited:
             state = state.union(credited[-1].where(F.col("kind") == _UNDER_WAY))
-        for distance in reversed(distances):
+        for distance in reversed(stretch.distances):
             step = partial(_step_back, distance)
-            state = shards.compute(step, ["readers"], state, _SCHEMA)
+            state = shards.compute(step, ["readers"], state, _SCHEMA, stretch.few)
         credited.append(pin(state))
     return credited
 
@@ -184,12 +201,12 @@ def search_from(shards: ShardedGraph, sources: DataFrame, with_credit: bool) ->
     credited = _go_back(shards, stretches) if with_credit else []
     searches = floor_div(F.octet_length("numbers"), _ENTRY.itemsize)
     counted = [
-        _levels(*stretch)
+        stretch.levels()
         .where(F.col("shard") == shards.home("node"))
         .withColumns({"searches": searches, "distance": F.col("kind") * searches})
         for stretch in stretches
     ]
     earned = [rows.where(F.col("kind") == _CREDITED) for rows in credited]
     sums = add_sums(*counted, *earned)
-    discard(*[stored for _, stored in stretches], *credited)
+    discard(*[stretch.stored for stretch in stretches], *credited)
     return sums

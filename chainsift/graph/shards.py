@@ -177,10 +177,12 @@ class ShardedGraph:
         columns: Sequence[str],
         sent: DataFrame | None = None,
         schema: str = MESSAGE_SCHEMA,
+        only: Sequence[int] | None = None,
     ) -> DataFrame:
         """Deliver the rows ``sent`` to their ``shard``, and call a kernel on every shard.
 
-        The kernel gets ``columns`` of the layout beside the ``BLOCK_COLUMNS``.
+        The kernel gets ``columns`` of the layout beside the ``BLOCK_COLUMNS``. If ``only`` lists
+        shards, the others are not read, and the rows sent to them are dropped.
         """
 
         def on_cogroup(key: tuple[pa.Scalar, ...], rows: pa.Table, mail: pa.Table) -> pa.Table:
@@ -190,10 +192,13 @@ class ShardedGraph:
         def on_group(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
             return on_cogroup(key, rows, pa.table({}))
 
-        shards = self._layout.select("shard", *BLOCK_COLUMNS, *columns).groupBy("shard")
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.where(F.col("shard").isin(*only))
+
+        shards = chosen(self._layout).select("shard", *BLOCK_COLUMNS, *columns).groupBy("shard")
         if sent is None:
             return shards.applyInArrow(on_group, schema)
-        inboxes = self._deliver(sent).groupBy("shard")
+        inboxes = self._deliver(chosen(sent)).groupBy("shard")
         return shards.cogroup(inboxes).applyInArrow(on_cogroup, schema)
 
     def __enter__(self) -> Self:
