@@ -18,9 +18,10 @@ from chainsift.operators.edges import with_reverse_edges
 from chainsift.operators.identity import owner_ids, tagged_as, with_tags
 from chainsift.operators.scoring import worst_first
 from chainsift.plans.joins import HotKeys, grid_join, join_all, lookup
-from chainsift.plans.lineage import pin
+from chainsift.plans.lineage import pin, pinned_result
 
 _ROUTE = ["exchange_wallet", "deposit_wallet"]
+_WATCHED_HOPS = 3
 
 
 @dataclass(frozen=True)
@@ -142,18 +143,25 @@ def _hops_to_deposit(inner: DataFrame, hubs: HotKeys, deposits: DataFrame, limit
     return near
 
 
-def risky_deposit_paths(
-    netted: DataFrame, deposits: DataFrame, risky: DataFrame, max_hops: int = 3
-) -> DataFrame:
-    """All paths of up to ``max_hops`` from a risky wallet to a deposit wallet, no wallet twice."""
-    if max_hops < 1:
-        raise ValueError("max_hops must be at least 1")
+def _towards_deposits(
+    netted: DataFrame, deposits: DataFrame, max_hops: int
+) -> tuple[DataFrame, DataFrame]:
+    """The edges that lead on to a deposit wallet, with ``hops_left``, and the exchange wallets."""
     edges, deposits = pin(netted.select("src", "dst", "net_value")), pin(deposits)
     exchanges = pin(deposits.select(F.col("exchange_address").alias("src")).distinct())
     hubs = hubs_of(edges)
     inner = lookup(edges, exchanges, "src", "anti", hot=hubs)
     near = _hops_to_deposit(inner, hubs, deposits, max_hops - 1)
-    useful = pin(lookup(edges, near, "dst", hot=hubs))
+    return pin(lookup(edges, near, "dst", hot=hubs)), exchanges
+
+
+def risky_deposit_paths(
+    netted: DataFrame, deposits: DataFrame, risky: DataFrame, max_hops: int = _WATCHED_HOPS
+) -> DataFrame:
+    """All paths of up to ``max_hops`` from a risky wallet to a deposit wallet, no wallet twice."""
+    if max_hops < 1:
+        raise ValueError("max_hops must be at least 1")
+    useful, exchanges = _towards_deposits(netted, deposits, max_hops)
     trails = risky.select(
         F.col("address").alias("src"),
         F.array("address").alias("wallets"),
@@ -183,11 +191,36 @@ def risky_deposit_paths(
     )
 
 
-def watch_list(paths: DataFrame, risky: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per risky wallet and deposit wallet it reaches: the paths, its error and the owner."""
-    reached = paths.groupBy("risky_wallet", "deposit_wallet").agg(
-        F.count(F.lit(1)).alias("path_count"), F.min("hops").alias("min_hops")
+@pinned_result
+def risky_path_counts(netted: DataFrame, deposits: DataFrame, risky: DataFrame) -> DataFrame:
+    """Per risky and deposit wallet: how many :func:`risky_deposit_paths` there are, and how short.
+
+    No path is listed: the ways from a risky wallet that meet at a wallet go on as one count. Netted
+    edges never point both ways, so three hops can repeat a wallet only by returning to the first.
+    """
+    useful, exchanges = _towards_deposits(netted, deposits, _WATCHED_HOPS)
+    reached = risky.selectExpr("address AS risky_wallet", "address AS src", "1L AS ways")
+    arrived = []
+    for hops in range(1, _WATCHED_HOPS + 1):
+        onward = useful.where(F.col("hops_left") <= _WATCHED_HOPS - hops).drop("net_value")
+        extended = pin(
+            grid_join(reached, onward, "src")
+            .where("dst != risky_wallet")
+            .groupBy("risky_wallet", F.col("dst").alias("src"), "hops_left")
+            .agg(F.sum("ways").alias("ways"))
+        )
+        arrived.append(extended.where("hops_left = 0").withColumn("hops", F.lit(hops)))
+        if hops < _WATCHED_HOPS:
+            reached = lookup(extended, exchanges, "src", "anti").drop("hops_left")
+    return (
+        reduce(DataFrame.unionByName, arrived)
+        .groupBy("risky_wallet", F.col("src").alias("deposit_wallet"))
+        .agg(F.sum("ways").alias("path_count"), F.min("hops").alias("min_hops"))
     )
+
+
+def watch_list(reached: DataFrame, risky: DataFrame, owners: DataFrame) -> DataFrame:
+    """:func:`risky_path_counts` with the risky wallet's error and the deposit wallet's owner."""
     scored = lookup(reached, risky.withColumnRenamed("address", "risky_wallet"), "risky_wallet")
     owner_of = owner_ids(owners).withColumnRenamed("address", "deposit_wallet")
     return lookup(scored, owner_of, "deposit_wallet", "left").select(

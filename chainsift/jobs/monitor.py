@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.functions import exact
-from chainsift.graph.paths import risky_deposit_paths, watch_list
+from chainsift.graph.paths import risky_path_counts, watch_list
 from chainsift.operators.edges import netted_edges, pair_flows
 from chainsift.operators.labels import deposit_wallets, pattern_labels
 from chainsift.operators.scoring import risky_wallets
@@ -58,8 +58,8 @@ class RiskMonitor:
         )
 
         def write_watch_list() -> DataFrame:
-            paths = risky_deposit_paths(netted_edges(pairs), deposit_wallets(profiles), risky)
-            return write_parquet(watch_list(paths, risky, owners), self._folder, "watch_list")
+            reached = risky_path_counts(netted_edges(pairs), deposit_wallets(profiles), risky)
+            return write_parquet(watch_list(reached, risky, owners), self._folder, "watch_list")
 
         listed, _ = concurrently(
             self._spark, write_watch_list, lambda: self._refresh_labels(pairs, profiles)
