@@ -6,7 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from chainsift.graph import community_profiles, components, connectivity, paths
+from chainsift.graph import community_profiles, components, connectivity, distances, paths
 from chainsift.graph.centrality import closeness, path_centralities
 from chainsift.graph.communities import communities
 from chainsift.graph.components import strong_components
@@ -16,8 +16,10 @@ from chainsift.graph.model import WalletGraph
 from chainsift.graph.pagerank import pagerank
 from chainsift.graph.peeling import peel_chains
 from chainsift.graph.searches import MAX_SEARCHES
+from chainsift.graph.shards import ShardedGraph
 from chainsift.operators.edges import directed_edges
 from chainsift.operators.wallets import wallet_neighbours
+from chainsift.plans.joins import Adjacency
 from chainsift.queries import inputs
 from chainsift.sources.tables import small_table
 from tests import brute_force
@@ -111,6 +113,7 @@ def test_short_cycles(graph):
     assert_same_rows(short_cycles(graph).collect(), [(n, *c, sum(c)) for n, c in counts.items()])
 
 
+@pytest.mark.usefixtures("any_size")
 def test_hops_and_weights_may_take_different_paths(spark, graph):
     found = distances_from(graph, "w000")
     for name, costs in (("hop_distance", np.sign(COUNTS)), ("weighted_distance", COUNTS)):
@@ -120,6 +123,27 @@ def test_hops_and_weights_may_take_different_paths(spark, graph):
     assert distances_from(detour, "a").where("address = 'c'").first() == ("c", 1, 2)
 
 
+def test_distances_cross_a_long_chain_in_few_steps(spark):
+    chain = [(str(no), str(no + 1), 2) for no in range(2000)]
+    ring = [("ring0", "ring1", 1), ("ring1", "ring2", 1), ("ring2", "ring0", 1)]
+    rows = [*chain, *ring, ("ring0", "700", 1), ("500", "1500", 5000), ("2000", "10", 1)]
+    graph = WalletGraph.from_links(small_table(spark, rows, "src string, dst string, cost long"))
+    with (
+        patch.object(distances, "_climb", wraps=distances._climb) as climbs,
+        patch.object(Adjacency, "join", autospec=True, side_effect=Adjacency.join) as steps,
+    ):
+        found = {row[0]: row[1:] for row in distances_from(graph, "10", "cost").collect()}
+    expected = dict.fromkeys([*map(str, range(10)), "ring0", "ring1", "ring2"], (None, None))
+    expected |= {str(no): (no - 10 - 999 * (no >= 1500), 2 * (no - 10)) for no in range(10, 2001)}
+    assert found == expected
+    assert climbs.call_count + steps.call_count <= 20
+
+
+@pytest.mark.parametrize("address", [None, "unknown"])
+def test_nothing_is_reached_from_outside_the_graph(graph, address):
+    assert sorted(distances_from(graph, address).collect()) == [(it, None, None) for it in NAMES]
+
+
 def assert_exact_centralities(found, counts):
     expected = brute_force.path_centralities(counts)
     for name, values in zip(found.columns[1:], expected, strict=True):
@@ -134,6 +158,17 @@ def test_exact_centralities_with_hubs_cut_into_slices(spark):
     assert_exact_centralities(found, brute_force.as_matrix(edges)[1])
 
 
+def test_late_search_levels_run_only_the_shards_of_their_frontier(spark):
+    star = [("hub", f"spoke{no:03}") for no in range(400)]
+    edges = star + [(f"chain{no}", f"chain{no + 1}") for no in range(7)]
+    compute = ShardedGraph.compute
+    with patch.object(ShardedGraph, "compute", autospec=True, side_effect=compute) as steps:
+        found = path_centralities(graph_of(spark, edges), sources=None, edges_per_shard=20)
+    assert_exact_centralities(found, brute_force.as_matrix(edges)[1])
+    narrow = [call.args[-1] for call in steps.call_args_list if isinstance(call.args[-1], list)]
+    assert list(map(len, narrow)) == [8, 6, 4, 4, 6, 8]
+
+
 def test_small_components_are_exact_by_default(graph):
     assert_exact_centralities(path_centralities(graph), COUNTS)
 
@@ -238,6 +273,23 @@ def test_risky_paths_of_any_length(spark, netted, deposits, max_hops):
     assert expected and sorted(keyed(found, "path")) == sorted(expected)
 
 
+@pytest.mark.usefixtures("any_size")
+def test_risky_paths_are_counted_without_listing_them(spark, netted, deposits):
+    paid, targets, lengths = defaultdict(set), set(keyed(deposits)), defaultdict(list)
+    for src, dst, _ in netted.collect():
+        paid[src].add(dst)
+    trails = starts = [(name,) for name in NAMES]
+    for hops in (1, 2, 3):
+        trails = [(*trail, step) for trail in trails for step in paid[trail[-1]] - set(trail)]
+        for first, *inner, last in trails:
+            if last in targets and "w000" not in inner:
+                lengths[first, last].append(hops)
+    expected = [(*ends, len(found), min(found)) for ends, found in lengths.items()]
+    risky = small_table(spark, starts, "address string")
+    counted = paths.risky_path_counts(netted, deposits, risky)
+    assert max(map(len, lengths.values())) > 1 and sorted(counted.collect()) == sorted(expected)
+
+
 def test_exchange_paths_between_two_given_wallets(netted, deposits):
     every = paths.exchange_paths(netted, deposits).collect()
     end = every[0].deposit_wallet
