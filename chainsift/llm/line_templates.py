@@ -32,10 +32,11 @@ _WITH_DIGIT = f"(?<![^{BLANKS}])[^{BLANKS}0-9]*+[0-9][^{BLANKS}]*+"
 class TemplateTree:
     """How lines are parsed, and when a template counts as boilerplate.
 
-    ``depth`` leading tokens choose the leaf. Lines with fewer than ``min_tokens`` recur by chance
-    and are left alone. A template's constant tokens are at least ``similarity`` of all, and at
-    least ``min_constants`` if a field without digits varies. It recurs if ``min_documents``
-    different texts have it, so copies of a document do not make its lines boilerplate.
+    ``depth`` leading tokens choose the leaf. A template's constant tokens are at least
+    ``similarity`` of all, and at least ``min_constants`` if a field without digits varies. It
+    recurs if ``min_documents`` different texts have it, so copies of a document do not make its
+    lines boilerplate. Lines with fewer than ``min_tokens`` meet by chance more easily, so they must
+    also reach ``min_short_documents``. Blank lines are layout, and stay.
     """
 
     depth: int = 2
@@ -43,6 +44,7 @@ class TemplateTree:
     similarity: float = 0.4
     min_constants: int = 4
     min_documents: int = 3
+    min_short_documents: int = 10
 
     def __post_init__(self) -> None:
         if self.min_documents < 2:
@@ -61,7 +63,7 @@ def _summary(tokens: Column) -> Column:
 
 
 def _parse(line: Column, tokens: Column, tree: TemplateTree) -> Column:
-    """A line's ``leaf``, and the ids of the ``templates`` that it is an instance of."""
+    """A line's ``leaf``, whether it ``is_short``, and the ids of its ``templates``."""
     count = F.size(tokens)
 
     def strand(first: int) -> Column:
@@ -85,11 +87,17 @@ def _parse(line: Column, tokens: Column, tree: TemplateTree) -> Column:
             F.array_compact(F.array(*loose)),
             lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(strict)),
         )
-        return F.struct(leaf.alias("leaf"), names.alias("templates"))
+        is_short = (count < tree.min_tokens).alias("is_short")
+        return F.struct(leaf.alias("leaf"), is_short, names.alias("templates"))
 
     parts = [F.slice(tokens, 1, tree.depth), *[strand(tree.depth + no) for no in range(_STRANDS)]]
     parsed = let(F.transform(F.array(*parts), _summary), templates)
-    return F.when(count >= tree.min_tokens, F.array(parsed))
+    return F.when(count > 0, F.array(parsed))
+
+
+def _is_enough(count: str, tree: TemplateTree) -> Column:
+    for_short = max(tree.min_short_documents, tree.min_documents)
+    return F.col(count) >= F.when(F.col("is_short"), for_short).otherwise(tree.min_documents)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -108,25 +116,28 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     line, text_hash, rows = F.col("line"), F.col("key.text_hash"), F.count(F.lit(1)).alias("rows")
     parsed = let(_tokens(line), lambda tokens: _parse(line, tokens, tree))
     lines = pin(_lines(documents).select("key", "line_no", F.inline(parsed)))
-    leaves = lines.groupBy("leaf").agg(rows, (F.min(text_hash) < F.max(text_hash)).alias("shared"))
-    crowded = pin(leaves.where(F.col("shared") & (F.col("rows") >= tree.min_documents)))
+    shared = (F.min(text_hash) < F.max(text_hash)).alias("shared")
+    leaves = lines.groupBy("leaf", "is_short").agg(rows, shared)
+    crowded = pin(leaves.where(F.col("shared") & _is_enough("rows", tree)))
     # A line that slips through the sieve only gives templates that do not recur.
     suspects = pin(sift(lines, crowded, "leaf"))
-    instances = suspects.select("key", "line_no", F.explode("templates").alias("template"))
+    template = F.explode("templates").alias("template")
+    instances = suspects.select("key", "line_no", "is_short", template)
     recurring = pin(
-        instances.groupBy("template", text_hash)
+        instances.groupBy("template", "is_short", text_hash)
         .agg(F.min("key.doc_id").alias("doc_id"), rows)
-        .groupBy("template")
+        .groupBy("template", "is_short")
         .agg(
             F.sum("rows").alias("rows"),
             F.count(F.lit(1)).alias("documents"),
             F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text"),
         )
-        .where(F.col("documents") >= tree.min_documents)
+        .where(_is_enough("documents", tree))
+        .drop("is_short")
     )
     hot = HotKeys(recurring.select("template", "rows"))
     is_first = (text_hash == F.col("first_text")).alias("is_first")
-    matched = lookup(instances, recurring, "template", hot=hot)
+    matched = lookup(instances.drop("is_short"), recurring, "template", hot=hot)
     return matched.select("key", "line_no", "template", "documents", is_first)
 
 

@@ -46,12 +46,23 @@ def test_variable_fields_become_wildcards(spark):
     ]
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_short_lines_go_once_ten_different_texts_have_them(spark, keep_first):
+    own = [f"{prose(12, no)}\n\n{no}" + "\nThe end." * (no < 9) for no in range(10)]
+    texts = [f"Home\n{text}\nRead more\nPage {no}" for no, text in enumerate(own)]
+    documents = documents_of(spark, enumerate([*texts, texts[1]]))
+    cleaned = drop_recurring_lines(documents, keep_first=keep_first).orderBy("doc_id")
+    expected = [texts[0] if keep_first else own[0], *own[1:], own[1]]
+    assert [row.text for row in cleaned.collect()] == expected
+
+
 def test_no_line_of_three_texts_is_left_and_few_others_go(spark, tables):
     texts, holders = stored(tables, "documents", "text"), defaultdict(set)
     for text in texts.values():
         for line in text.split("\n"):
             holders[line].add(text)
     recurring = {line for line, own in holders.items() if min(len(own), len(words_in(line))) >= 3}
+    recurring |= {line for line, own in holders.items() if words_in(line) and len(own) >= 10}
     dropped = set()
     for row in records(queries.boilerplate_free_texts(spark, tables)):
         lines = texts[row["doc_id"]].split("\n")
