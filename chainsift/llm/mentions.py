@@ -99,20 +99,30 @@ def _are_announced(row: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.any([is_sign[row[places + step]] for step, is_sign in signs.items()], axis=0)
 
 
+def _are_near_secret_cue(row: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether words see a cue for a secret, or hold one as an assignment does."""
+    shapes, cues, _ = np.indices(KIND_AXES).reshape(len(KIND_AXES), -1)
+    seen = [(cues == _CUE_WORDS["secret"])[row[places + step]] for step in OFFSETS if step]
+    return np.any([*seen, (shapes == _SHAPES.index("assignment"))[row[places]]], axis=0)
+
+
 @dataclass(frozen=True)
 class MentionGraph:
-    """A chain of nodes over the texts of a portion, with skip edges from ``earlier`` to ``later``.
+    """A chain of nodes over the texts of a portion, and the nodes that mention one entity.
 
     Mentions of one entity are equal but for case, punctuation or a possessive, or are the name in
-    an e-mail address. Each is tied to the next one in its text only, so the edges stay linear.
+    an e-mail address. ``later`` has each repeat, and ``earlier`` the first mention in its text.
 
     A lower-case word is never personal data, nor is a capitalised one that no mention in its text
     announces. A run of those, like the gap between two texts, is one ``fixed`` node. ``words`` has
     each other node's place among the words, and ``context`` the kinds at its ``OFFSETS``.
+    ``owners`` has each node's text, or -1 for the first; a text's last node is always fixed.
     """
 
     words: np.ndarray
+    owners: np.ndarray
     fixed: np.ndarray
+    announced: np.ndarray
     context: np.ndarray
     earlier: np.ndarray
     later: np.ndarray
@@ -128,11 +138,40 @@ class MentionGraph:
         is_open = row >= np.ravel_multi_index((_SHAPES.index("checked_number"), 0, 0), KIND_AXES)
         keyed = np.flatnonzero((keys >= 0)[words.codes])
         entities, mentions = owners[keyed] * len(keys) + keys[words.codes[keyed]], places[keyed]
-        is_open[mentions] |= np.isin(entities, entities[_are_announced(row, mentions)])
+        announced = np.zeros_like(is_open)
+        announced[mentions] = _are_announced(row, mentions)
+        is_open[mentions] |= np.isin(entities, entities[announced[mentions]])
+        announced[mentions] |= is_open[mentions] & _are_near_secret_cue(row, mentions)
         nodes = np.flatnonzero(is_open | np.append(True, is_open[:-1]))
         entities, mentions = entities[is_open[mentions]], mentions[is_open[mentions]]
-        order = entities.argsort(kind="stable")
-        linked, again = np.searchsorted(nodes, mentions[order]), np.diff(entities[order]) == 0
-        context = row[nodes + np.array(OFFSETS)[:, None]]
-        edges = linked[:-1][again], linked[1:][again]
-        return cls(np.searchsorted(places, nodes), ~is_open[nodes], context, *edges)
+        _, firsts, numbers = np.unique(entities, return_index=True, return_inverse=True)
+        later, own = np.searchsorted(nodes, mentions), np.searchsorted(places, nodes, "right")
+        earlier = later[firsts[numbers]]
+        return cls(
+            words=np.searchsorted(places, nodes),
+            owners=np.append(-1, owners)[own],
+            fixed=~is_open[nodes],
+            announced=announced[nodes],
+            context=row[nodes + np.array(OFFSETS)[:, None]],
+            earlier=earlier[earlier < later],
+            later=later[earlier < later],
+        )
+
+    def part(self, kept: np.ndarray) -> Self:
+        """The graph of the ``kept`` nodes, which are the first and those of some entire texts."""
+        numbers, linked = np.cumsum(kept) - 1, kept[self.later]
+        columns = self.words, self.owners, self.fixed, self.announced, self.context
+        edges = numbers[self.earlier[linked]], numbers[self.later[linked]]
+        return type(self)(*[column[..., kept] for column in columns], *edges)
+
+    def skip_edges(self, doubts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edges from each entity's *hub* to all its other mentions, so they stay linear.
+
+        The hub is the announced mention with the least of the nodes' ``doubts``.
+        """
+        firsts = np.unique(self.earlier)
+        entities, mentions = np.append(firsts, self.earlier), np.append(firsts, self.later)
+        order = np.lexsort((mentions, doubts[mentions], ~self.announced[mentions], entities))
+        entities, mentions = entities[order], mentions[order]
+        hubs = mentions[np.searchsorted(entities, entities)]
+        return hubs[hubs != mentions], mentions[hubs != mentions]

@@ -21,7 +21,7 @@ from chainsift.llm.identifier_patterns import TELLTALE, Span, pattern_spans
 from chainsift.llm.mentions import PUNCTUATION, MentionGraph
 from chainsift.llm.planted_examples import Example, plant
 from chainsift.llm.portions import Words, map_texts
-from chainsift.llm.skip_chain import LABELS, Messages, Tagger, fit
+from chainsift.llm.skip_chain import LABELS, Tagger, fit, infer
 
 # The order in which spans are listed.
 KINDS = (*identifier_patterns.KINDS, *LABELS[1:])
@@ -30,8 +30,6 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _WORD = re.compile(f"[^{BLANKS}]+")
 _PASSAGE_CHARACTERS = (200, 2000)
 _DOCUMENTS_PER_PASSAGE = 2
-# A label travels one mention further with each sweep.
-_SWEEPS = 40
 
 
 def train_tagger(
@@ -59,7 +57,7 @@ def _tagged_words(texts: pa.Array, tagger: Tagger) -> dict[int, dict[int, str]]:
     """By text and then by word number, the labels other than ``other``."""
     words = Words.split(texts)
     graph = MentionGraph.of(words)
-    labels = Messages(graph, tagger).sweep(_SWEEPS).argmax(axis=0)
+    labels = infer(graph, tagger).argmax(axis=0)
     places, found = graph.words[labels > 0], defaultdict(dict)
     for place, owner, label in zip(places, words.owners[places], labels[labels > 0], strict=True):
         found[owner][place - words.bounds[owner]] = LABELS[label]

@@ -1,10 +1,13 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004), by loopy belief propagation.
 
 All neighbouring nodes share one table of potentials and all skip edges another, so a mention whose
-context gives it away passes its label on to the same name elsewhere in the text.
+context gives it away passes its label on to the same name elsewhere in the text. That mention is
+the *hub* of all skip edges of its entity, so no repeat is more than one edge away. The repeats'
+messages back to the hub are averaged: saying a word again is no new evidence, and hundreds of faint
+leanings would otherwise outweigh the one clear sign.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -17,6 +20,10 @@ _TRAITS = np.hstack([np.eye(axis.max() + 1)[axis.ravel()] for axis in np.indices
 _STEPS, _SWEEPS_PER_STEP = 150, 3
 # For the nodes' weights, and for the edges', which must move slowly for the messages to keep up.
 _RATES, _PENALTIES = (0.25, 0.1), (0.1, 1.0)
+# Messages have settled once a sweep moves none of their logarithms by this much.
+_TOLERANCE = 1e-4
+# After so many sweeps the steps shrink, so that messages which swing round a loop come to rest too.
+_UNDAMPED_SWEEPS = 20
 
 
 @dataclass(frozen=True)
@@ -30,10 +37,16 @@ class Tagger:
 class Messages:
     """The sum-product messages along both directions of the chain and of the skip edges."""
 
-    def __init__(self, graph: MentionGraph, tagger: Tagger) -> None:
+    def __init__(
+        self, graph: MentionGraph, tagger: Tagger, doubts: np.ndarray | None = None
+    ) -> None:
         self._graph = graph
-        self._ends = [(slice(None, -1), slice(1, None)), (graph.earlier, graph.later)]
-        self._incoming = np.ones((2, 2, len(LABELS), len(graph.fixed)), np.float32)
+        self._doubts = np.zeros(len(graph.fixed)) if doubts is None else doubts
+        hubs, repeats = graph.skip_edges(self._doubts)
+        self._ends = [(slice(None, -1), slice(1, None)), (hubs, repeats)]
+        self._shares = [1, 1 / np.bincount(hubs)[hubs].astype(np.float32)]
+        # Logarithms by family and direction, kept at the second end of their edge.
+        self._sent = np.zeros((2, 2, len(LABELS), len(graph.fixed)), np.float32)
         self.adopt(tagger)
 
     def adopt(self, tagger: Tagger) -> None:
@@ -41,31 +54,52 @@ class Messages:
         tables = (tagger.nodes @ _TRAITS.T).astype(np.float32)
         scores = sum(map(lambda table, kinds: table.take(kinds, 1), tables, self._graph.context))
         scores[1:, self._graph.fixed] = -np.inf
-        self._evidence = np.exp(scores - scores.max(axis=0))
+        self._tagger, self._evidence = tagger, scores
         self._potentials = np.exp(tagger.edges).astype(np.float32)
 
     def beliefs(self) -> np.ndarray:
         """Each label's probability at each node."""
-        weights = self._evidence * self._incoming.prod(axis=(0, 1))
+        ((onward, back), (outward, inward)), (hubs, repeats) = self._sent, self._ends[1]
+        scores = self._evidence + onward + outward
+        scores[:, :-1] += back[:, 1:]
+        for row, replies in zip(scores, inward[:, repeats] * self._shares[1], strict=True):
+            row += np.bincount(hubs, replies, len(row))
+        weights = np.exp(scores - scores.max(axis=0))
         return weights / weights.sum(axis=0)
 
     def _cavities(self, beliefs: np.ndarray, family: int) -> tuple[np.ndarray, np.ndarray]:
         """What each end of an edge believes without the message from the other end."""
-        (first, second), (from_first, from_second) = self._ends[family], self._incoming[family]
-        return beliefs[:, first] / from_second[:, first], beliefs[:, second] / from_first[:, second]
+        first, second = self._ends[family]
+        onward, back = self._sent[family][..., second]
+        at_first = beliefs[:, first] * np.exp(-back * self._shares[family])
+        return at_first, beliefs[:, second] * np.exp(-onward)
 
-    def sweep(self, times: int) -> np.ndarray:
-        """Renew all messages so many times, and return the beliefs."""
+    def sweep(self, times: int, step: float = 1.0) -> np.ndarray:
+        """Renew all messages so many times, by ``step`` of the way, and return the beliefs."""
         for _ in range(times):
             beliefs = self.beliefs()
-            for family, (first, second) in enumerate(self._ends):
+            for family, (_, second) in enumerate(self._ends):
                 at_first, at_second = self._cavities(beliefs, family)
-                onward = self._potentials[family].T @ at_first
-                back = self._potentials[family] @ at_second
-                self._incoming[family, 0][:, second] = onward / onward.sum(axis=0)
-                self._incoming[family, 1][:, first] = back / back.sum(axis=0)
+                table, sent = self._potentials[family], self._sent[family]
+                renewed = np.array([table.T @ at_first, table @ at_second])
+                renewed = np.log(renewed / renewed.sum(axis=1, keepdims=True))
+                sent[..., second] += step * (renewed - sent[..., second])
         return self.beliefs()
 
+    def settle(self) -> np.ndarray:
+        """Sweep each text until its own messages have settled, and return the beliefs."""
+        beliefs, rest, nodes, sweeps = self.beliefs(), self, np.arange(len(self._doubts)), 0
+        while len(nodes) > 1:
+            graph, before, sweeps = rest._graph, rest._sent.copy(), sweeps + 1
+            beliefs[:, nodes] = rest.sweep(1, min(1.0, _UNDAMPED_SWEEPS / sweeps))
+            moved = np.abs(rest._sent - before).max(axis=(0, 1, 2)) >= _TOLERANCE
+            kept = np.isin(graph.owners, np.append(-1, graph.owners[moved]))
+            if not kept.all():
+                sent, nodes = rest._sent[..., kept], nodes[kept]
+                rest = Messages(graph.part(kept), self._tagger, self._doubts[nodes])
+                rest._sent[:] = sent
+        return beliefs
+
     def edge_gradient(self, truth: np.ndarray) -> np.ndarray:
         """Per family of edges and pair of labels: the true count less the expected one."""
         beliefs, gradients = self.beliefs(), []
@@ -77,6 +111,12 @@ class Messages:
         return np.array(gradients)
 
 
+def infer(graph: MentionGraph, tagger: Tagger) -> np.ndarray:
+    """The settled beliefs, with the mentions as hubs that the chain alone finds least harmless."""
+    chain = replace(graph, earlier=graph.earlier[:0], later=graph.later[:0])
+    return Messages(graph, tagger, doubts=Messages(chain, tagger).settle()[0]).settle()
+
+
 def fit(graph: MentionGraph, labels: np.ndarray) -> Tagger:
     """Maximise the likelihood of the words' ``labels`` by Adam, with beliefs for marginals."""
     count = len(LABELS)

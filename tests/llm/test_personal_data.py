@@ -79,6 +79,31 @@ def test_a_name_is_carried_to_a_distant_mention_by_the_skip_edges(tagger):
     assert found_in(similar, tagger) == [("email", "jan.novak@example.org"), ("name", "Novak")]
 
 
+@pytest.mark.parametrize("repeats", [1, 100, 700])
+@pytest.mark.parametrize("sentence", ["Later on Okafor left.", "Then Okafor left.", "Okafor left."])
+def test_one_mention_decides_for_any_number_of_repeats(tagger, sentence, repeats):
+    rest, name = " ".join([sentence] * repeats), ("name", "Okafor")
+    telling, harmless = "We met Dr. Okafor there.", "We met the author of Okafor there."
+    assert found_in(f"{telling} {rest}", tagger) == [name] * (repeats + 1)
+    assert found_in(f"{rest} {telling}", tagger) == [name] * (repeats + 1)
+    assert not found_in(f"{harmless} {rest}", tagger)
+    assert found_in(f"{harmless} {rest} {telling}", tagger).count(name) > repeats
+
+
+def test_each_text_is_swept_until_its_own_messages_settle(tagger):
+    examples = plant([prose(90, f"settling {no}") for no in range(40)], 40, seed=3)
+    texts = [[word for word, _ in example] for example in examples]
+
+    def beliefs(lists, passing):
+        graph = MentionGraph.of(Words.of_lists(pa.array(lists)))
+        return passing(Messages(graph, tagger))[:, ~graph.fixed]
+
+    settled = beliefs(texts, Messages.settle)
+    np.testing.assert_allclose(settled, beliefs(texts, lambda it: it.sweep(500, 0.5)), atol=1e-3)
+    alone = np.hstack([beliefs([text], Messages.settle) for text in texts])
+    np.testing.assert_allclose(settled, alone, atol=1e-5)
+
+
 def test_loopy_beliefs_are_close_to_the_exact_marginals(tagger):
     graph = MentionGraph.of(Words.split(pa.array(["name of Ada Bo Ada"])))
     evidence = Messages(graph, tagger).beliefs()
