@@ -20,15 +20,23 @@ CUES = {
     "title": "mr mrs ms miss dr prof herr frau monsieur madame mme sr sra señor señora",
     "greeting": "dear hello hi regards sincerely hallo bonjour hola",
     "role": "name author contact signed written patient customer",
-    "secret": "password passwd passphrase pwd secret token apikey api_key bearer credential",
+    "password": "password passwd passphrase pwd",
+    "secret": "secret token apikey api_key bearer credential",
     "dial": "tel phone telephone telefon call fax mobile",
     "copula": "is = by",
 }
 _NAME_CUES = 3
+# What is usually said of a secret. These words have a shape of their own, for the tagger to weigh.
+REMARKS = (
+    "a an the this that your my our his her their its not no too very also now still never always "
+    "only then being what when for to in on at of with must should can will was has required "
+    "optional needed missing empty wrong correct incorrect valid invalid expired weak strong set "
+    "reset changed stored saved sent used shown hidden hashed encrypted case-sensitive"
+).split()
 # The forms of words that are not plain letters; the first that matches holds.
 _FORMS = {
     "mailbox": r"[^@]+@[^@.]+\.[^@]+",
-    "assignment": r"(?i:[\w.-]{0,40}(?:password|passwd|pwd|secret|token|_key)\W?[=:]\W?.{4,})",
+    "assignment": r"(?i:[\w.-]{0,40}(?:password|passwd|pwd|secret|token|_key)\W?[=:].+)",
     "vendor_key": r"A[KS]IA[A-Z0-9]{16}|(?:gh[pousr]_|sk[-_]|xox[abprs]-|AIza)[\w-]{20,}",
     "three_groups": r"\d{3}[-.]\d{2,3}[-.]\d{4}",
     "two_groups": r"\d{3}-\d{4}",
@@ -39,8 +47,9 @@ _FORMS = {
     "mixture": r"(?=\D*\d)\S{8,}",
 }
 _FORM = re.compile("|".join(f"(?P<{name}>{form})" for name, form in _FORMS.items()), re.DOTALL)
-_SHAPES = ("gap", "lower", "capitalised", "upper", "checked_number", *_FORMS)
-_LOWER, _CAPITALISED, _UPPER = range(1, 4)
+_WORD_SHAPES = ("lower", "remark", "short_mixture", "capitalised", "upper", "initial")
+_SHAPES = ("gap", *_WORD_SHAPES, "checked_number", *_FORMS)
+_LOWER, _REMARK, _SHORT_MIXTURE, _CAPITALISED, _UPPER, _INITIAL = range(1, 7)
 _ENDINGS = (",;", ".!?", ":", ")>")
 _CUE_WORDS = {word: no for no, words in enumerate(CUES.values(), 1) for word in words.split()}
 
@@ -48,20 +57,27 @@ _CUE_WORDS = {word: no for no, words in enumerate(CUES.values(), 1) for word in
 KIND_AXES = (len(_SHAPES), len(CUES) + 1, len(_ENDINGS) + 1)
 
 
+def _value_key(core: str) -> str:
+    """The key of a word that is no name; its mark keeps "baker" apart from "Baker"."""
+    return "=" + (re.sub(r"\W", "", re.split("[=:]", core)[-1]) or core)
+
+
 def _describe(core: str) -> tuple[int, str | None]:
     """The shape of a word with more than letters, and the key under which it counts as repeated."""
     if not (match := _FORM.fullmatch(core)):
         name = re.sub("['’]s$", "", core)
         is_name = name[:1].isupper() and re.sub("['’-]", "", name).isalpha()
-        return (_CAPITALISED, name.lower()) if is_name else (_LOWER, None)
+        if is_name:
+            return _CAPITALISED, name.lower()
+        return _SHORT_MIXTURE if re.search(r"\d", core) else _LOWER, _value_key(core)
     form = match.lastgroup
     if form == "mailbox":
         names = re.findall(r"[^\W\d_]{4,}", core.partition("@")[0].lower())
         return _SHAPES.index(form), names[-1] if names else None
     if form == "figure" and any(end - start == len(core) for _, start, end in pattern_spans(core)):
         form = "checked_number"
-    key = re.sub(r"\W", "", re.split("[=:]", core)[-1])
-    return _SHAPES.index(form), key if len(key) >= 7 else None
+    key = _value_key(core)
+    return _SHAPES.index(form), key if len(key) > 7 or form == "assignment" else None
 
 
 def _places(words: pa.Array, among: dict[str, int]) -> np.ndarray:
@@ -78,32 +94,78 @@ def _kinds_and_keys(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ]
     # A long run of capitals may be a key that happens to have no digit.
     is_plain = is_plain & ~(is_upper & (pc.binary_length(cores).to_numpy() >= 20))
-    shapes = np.select([is_title, is_upper], [_CAPITALISED, _UPPER], _LOWER)
+    is_initial = is_upper & (pc.utf8_length(cores).to_numpy() == 1)
+    is_remark = _places(cores, dict.fromkeys(REMARKS, 1)) > 0
+    tests = {_INITIAL: is_initial, _CAPITALISED: is_title, _UPPER: is_upper, _REMARK: is_remark}
+    shapes = np.select(list(tests.values()), list(tests), _LOWER)
     described = [_describe(core) for core in cores.filter(~is_plain).to_pylist()]
     shapes[~is_plain] = [shape for shape, _ in described]
     cues = _places(lowered, _CUE_WORDS)
     marks = {mark: no for no, group in enumerate(_ENDINGS, 1) for mark in group}
     endings = _places(pc.utf8_slice_codeunits(vocabulary, -1), marks)
-    keys = pc.if_else((is_title | is_upper) & (cues == 0), lowered, None)
+    keys = pc.if_else(is_title | is_upper, lowered, pc.utf8_replace_slice(cores, 0, 0, "="))
+    keys = pc.if_else((cues == 0) & ~is_initial, keys, None)
     keys = pc.replace_with_mask(keys, ~is_plain, pa.array([k for _, k in described], pa.string()))
     numbers = pc.fill_null(keys.dictionary_encode().indices, -1).to_numpy()
     return np.ravel_multi_index((shapes, cues, endings), KIND_AXES), numbers
 
 
-def _are_announced(row: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether words follow a cue for a name, are a mailbox, or lead up to one in brackets."""
+def _join_copulas(row: np.ndarray) -> None:
+    """Let the "is" of "password is" read as "password:", since features only add up."""
+    _, cues, endings = np.indices(KIND_AXES).reshape(len(KIND_AXES), -1)
+    cue, colon = _CUE_WORDS["password"], _ENDINGS.index(":") + 1
+    places = np.flatnonzero(((cues == cue) & (endings == 0))[row]) + 1
+    places = places[cues[row[places]] == _CUE_WORDS["is"]]
+    row[places] = np.ravel_multi_index((_LOWER, cue, colon), KIND_AXES)
+
+
+def _signs(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are capitalised, and which are announced as a name or as a secret.
+
+    A name follows its cue, is in a mailbox, or leads up to one in brackets. A secret sees its cue
+    at one of the ``OFFSETS``, or holds it as an assignment does.
+    """
     shapes, cues, endings = np.indices(KIND_AXES).reshape(len(KIND_AXES), -1)
-    is_cue, is_mailbox = (cues > 0) & (cues <= _NAME_CUES), shapes == _SHAPES.index("mailbox")
-    is_bracketed = is_mailbox & (endings == len(_ENDINGS))
-    signs = {-2: is_cue, -1: is_cue, 0: is_mailbox, 1: is_bracketed, 2: is_bracketed}
-    return np.any([is_sign[row[places + step]] for step, is_sign in signs.items()], axis=0)
 
+    def sees(is_sign: np.ndarray, *steps: int) -> np.ndarray:
+        signs = is_sign[row]
+        return np.any([np.roll(signs, -step) for step in steps], axis=0)
+
+    is_mailbox, is_assignment = [shapes == _SHAPES.index(it) for it in ("mailbox", "assignment")]
+    capitalised = sees(np.isin(shapes, (_CAPITALISED, _UPPER, _INITIAL)), 0)
+    names = sees((cues > 0) & (cues <= _NAME_CUES), -2, -1)
+    names |= sees(is_mailbox & (endings == len(_ENDINGS)), 1, 2)
+    is_cue = np.isin(cues, (_CUE_WORDS["password"], _CUE_WORDS["secret"]))
+    secrets = sees(is_cue, *filter(None, OFFSETS))
+    return capitalised, names & capitalised | secrets | sees(is_mailbox | is_assignment, 0)
 
-def _are_near_secret_cue(row: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether words see a cue for a secret, or hold one as an assignment does."""
-    shapes, cues, _ = np.indices(KIND_AXES).reshape(len(KIND_AXES), -1)
-    seen = [(cues == _CUE_WORDS["secret"])[row[places + step]] for step in OFFSETS if step]
-    return np.any([*seen, (shapes == _SHAPES.index("assignment"))[row[places]]], axis=0)
+
+def _context(row: np.ndarray, capitalised: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The kinds at the nodes' ``OFFSETS``; all parts of a name see what surrounds the whole."""
+    shapes, cues, endings = np.indices(KIND_AXES).reshape(len(KIND_AXES), -1)
+    is_part = capitalised & (cues == 0)[row]
+    runs_on = is_part & ((endings == 0) | (shapes == _INITIAL))[row]
+    bounds = np.flatnonzero(~(is_part & np.roll(runs_on, 1)))
+    after = bounds.searchsorted(nodes, "right")
+    origins = {-1: bounds[after - 1], 0: nodes, 1: bounds[after] - 1}
+    return np.array([row[origins[np.sign(step)] + step] for step in OFFSETS])
+
+
+def _spread(found: np.ndarray, *groupings: np.ndarray) -> np.ndarray:
+    """All items that any chain of shared groups joins to one ``found``; each group is read once."""
+    found, waiting, tables = found.copy(), np.flatnonzero(found).tolist(), []
+    for groups in groupings:
+        order = groups.argsort()
+        tables.append((groups, order, groups[order], set()))
+    while waiting:
+        item = waiting.pop()
+        for groups, order, ordered, done in tables:
+            if (group := groups[item]) not in done:
+                done.add(group)
+                members = order[slice(*ordered.searchsorted((group, group + 1)))]
+                waiting += members[~found[members]].tolist()
+                found[members] = True
+    return found
 
 
 @dataclass(frozen=True)
@@ -113,9 +175,10 @@ class MentionGraph:
     Mentions of one entity are equal but for case, punctuation or a possessive, or are the name in
     an e-mail address. ``later`` has each repeat, and ``earlier`` the first mention in its text.
 
-    A lower-case word is never personal data, nor is a capitalised one that no mention in its text
-    announces. A run of those, like the gap between two texts, is one ``fixed`` node. ``words`` has
-    each other node's place among the words, and ``context`` the kinds at its ``OFFSETS``.
+    The tagger is free to label words of a special form and those that a cue has ``announced``, and
+    from there on every repeat of such a word and every capitalised run that holds one. A stretch of
+    other words, like the gap between two texts, is one ``fixed`` node. ``words`` has each free
+    node's place among the words, and ``context`` the kinds at its ``OFFSETS``.
     ``owners`` has each node's text, or -1 for the first; a text's last node is always fixed.
     """
 
@@ -135,13 +198,17 @@ class MentionGraph:
         places = np.arange(len(owners)) + gap * (owners + 1)
         row = np.zeros(len(owners) + gap * (len(words.bounds) + 1), np.int32)
         row[places] = kinds[words.codes]
+        _join_copulas(row)
         is_open = row >= np.ravel_multi_index((_SHAPES.index("checked_number"), 0, 0), KIND_AXES)
-        keyed = np.flatnonzero((keys >= 0)[words.codes])
-        entities, mentions = owners[keyed] * len(keys) + keys[words.codes[keyed]], places[keyed]
-        announced = np.zeros_like(is_open)
-        announced[mentions] = _are_announced(row, mentions)
-        is_open[mentions] |= np.isin(entities, entities[announced[mentions]])
-        announced[mentions] |= is_open[mentions] & _are_near_secret_cue(row, mentions)
+        capitalised, announced = _signs(row)
+        runs = np.cumsum(~(capitalised & np.roll(capitalised, 1)))
+        announced = np.isin(runs, runs[announced])
+        own_keys, is_notable = keys[words.codes], (is_open | capitalised | announced)[places]
+        chosen = np.flatnonzero(is_notable | np.isin(own_keys, own_keys[is_notable]))
+        own_keys, mentions = own_keys[chosen], places[chosen]
+        # A word without a key is an entity of its own.
+        entities = np.where(own_keys >= 0, owners[chosen] * len(keys) + own_keys, -mentions)
+        is_open[mentions] = _spread((is_open | announced)[mentions], entities, runs[mentions])
         nodes = np.flatnonzero(is_open | np.append(True, is_open[:-1]))
         entities, mentions = entities[is_open[mentions]], mentions[is_open[mentions]]
         _, firsts, numbers = np.unique(entities, return_index=True, return_inverse=True)
@@ -152,7 +219,7 @@ class MentionGraph:
             owners=np.append(-1, owners)[own],
             fixed=~is_open[nodes],
             announced=announced[nodes],
-            context=row[nodes + np.array(OFFSETS)[:, None]],
+            context=_context(row, capitalised, nodes),
             earlier=earlier[earlier < later],
             later=later[earlier < later],
         )

@@ -28,6 +28,7 @@ KINDS = (*identifier_patterns.KINDS, *LABELS[1:])
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _WORD = re.compile(f"[^{BLANKS}]+")
+_INITIAL = re.compile(r"\b[^\W\d_]\. ")
 _PASSAGE_CHARACTERS = (200, 2000)
 _DOCUMENTS_PER_PASSAGE = 2
 
@@ -76,7 +77,7 @@ def _added_spans(text: str, labels: dict[int, str], known: list[Span]) -> list[S
         end = word.start() + len(word[0].rstrip(PUNCTUATION))
         if spans and spans[-1][0] == labels[number] == labels.get(number - 1):
             _, earlier, gap = spans[-1]
-            if text[gap:start] in (" ", " (", ") "):
+            if text[gap:start] in (" ", " (", ") ") or _INITIAL.fullmatch(text, gap - 1, start):
                 start = spans.pop()[1] - (text[earlier - 1 : earlier] + text[gap] == "()")
         if start < end:
             spans.append((labels[number], start, end))

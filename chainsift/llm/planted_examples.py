@@ -9,7 +9,7 @@ import string
 from collections.abc import Sequence
 
 from chainsift.llm.identifier_patterns import is_card
-from chainsift.llm.mentions import CUES
+from chainsift.llm.mentions import CUES, REMARKS
 
 # A passage's words with their labels.
 Example = list[tuple[str, str]]
@@ -24,8 +24,28 @@ _PHRASES = [
         "|[role]: {first} {last}|written by {first} {last},|{first} {last} <{mail}>",
         "{last}|{last},|{first} {last}|{first}|{loud}",
     ),
+    (
+        "name",
+        "[title]. {first} {middle} {last}|[title]. {first} {initial}. {last}"
+        "|[role]: {first} {middle} {last},|my name is {first} {middle} {last}."
+        "|[greeting] {first} {middle} {second} {last},|{first} {middle} {last} <{mail}>"
+        "|[title] {first} {middle} {second} {last}.|[title]. {initial}. {initial}. {last}",
+        "{last}|{last}.|{first} {last}|{first} {middle} {last}|so. Then {last}|{loud}",
+    ),
+    ("name", "[title]. {last}|[title]. {first} {last}. So", "so. Then {last}|{last}. So"),
     ("name", "{mail}|Write to {mail}|Paris {mail}|Paris. {mail}|The {mail}", "{mail}|{last}"),
     ("secret", '[secret] = "{key}"|[secret]: {key}|the [secret] is {key}|password={key}', "{key}"),
+    (
+        "secret",
+        "[password]: {weak}|the [password] is {weak}|my [password] is {weak}.|[secret]: {weak}",
+        "{weak}|{weak}.",
+    ),
+    (
+        "secret",
+        '[password] = "{weak}"|[password]: {weak},|[password]={weak}|[password] {short}'
+        "|[password] is {weak},|[secret] is {short}|[password]: {4}|[password] is {3}{3}.",
+        "",
+    ),
     ("secret", "AKIA{code}|ghp_{key}{code}", ""),
     ("number", "({3}) {3}-{4}|+{1} ({3}) {3}-{4}|{3}-{3}-{4}|{3}.{3}.{4}|{card}|{ip}", ""),
     ("number", "[dial] {3}-{4}|[dial]: {3} {3} {4}|[dial]: {3} {3}-{4}", ""),
@@ -35,10 +55,24 @@ _PHRASES = [
         "|[role] it. {last}|[role], {last}|{last} {last} {last}",
         "{last}|{last},|{last}.|{first} {last}|{last}'s|{loud}",
     ),
+    (
+        "other",
+        "[role] of {first} {middle} {last}|[role] in {first} {middle} {second} {last}."
+        "|[greeting] from {first} {middle} {last},|[role] of {first} {last}",
+        "{last}|{last}.|{first}|{first} {middle} {last}|so. Then {last}",
+    ),
     ("other", "commit {key}|{key}|id = {key}|is {key}|{code}", "{key}"),
     ("other", "{3}|{4}|({3})|{3} {4}|pages {3}-{4}|{4}-{1}-{1}|{1}.{1}|{4}{4}{3}|+{1}|9{ip}", ""),
     ("other", "the [secret] is|[greeting] there|[role] of|a [role].|[dial] us|x = y", ""),
+    (
+        "other",
+        "the [password] is {remark}|[password] is {remark}.|[password] {remark}|a [password]."
+        "|[password]: {remark}|[secret] {remark}|the [secret] is {plain}|[password] {plain}",
+        "{remark}",
+    ),
+    ("other", "the [secret] is {plain},|a [secret] {plain}|{plain} [password]", "{plain}|{plain}."),
 ]
+_LINK = ("and", "other")
 _PHRASES_PER_PASSAGE = 4
 _REPEATS = (0, 0, 1, 2, 3, 6, 12)
 
@@ -48,12 +82,22 @@ def _values(draw: random.Random) -> dict[str, str]:
         return "".join(draw.choices(alphabet, k=count))
 
     first, last, stem = some("aeiolmnrst", 5), some("aeioubdgkv", 7), some(string.digits, 15)
+    plain = some(string.ascii_lowercase, draw.randint(3, 12))
+    short = plain[:5] + some(string.digits, draw.randint(1, 2))
+    key = some(string.ascii_letters + string.digits, draw.choice((8, 30))) + "a1"
     return {
         "first": first.title(),
+        "middle": some("aeioucfhpw", 5).title(),
+        "second": some("aeioucfhpw", 6).title(),
+        "initial": some(string.ascii_uppercase, 1),
         "last": last.title(),
         "loud": last.upper(),
         "mail": f"{first}.{last}@example.org",
-        "key": some(string.ascii_letters + string.digits, draw.choice((8, 30))) + "a1",
+        "key": key,
+        "plain": plain,
+        "short": short,
+        "weak": draw.choice((plain, plain, plain.title(), plain.upper(), short, key)),
+        "remark": draw.choice(REMARKS),
         "code": some(string.ascii_uppercase + string.digits, 14) + "A1",
         "card": next(stem + digit for digit in string.digits if is_card(stem + digit)),
         "ip": ".".join(str(draw.randrange(100, 256)) for _ in range(4)),
@@ -64,14 +108,16 @@ def _filled(phrase: str, label: str, values: dict[str, str], draw: random.Random
     words = []
     for word in phrase.split():
         kind = "mailbox" if "{mail}" in word else label if "{" in word else "other"
+        may_be_capital = not words or "[" in word
         for cue, choices in CUES.items():
             word = word.replace(f"[{cue}]", draw.choice(choices.split())) if "[" in word else word
-        word = word.title() if word.rstrip(".,:").isalpha() and draw.random() < 0.5 else word
+        if may_be_capital and word.rstrip(".,:").isalpha() and draw.random() < 0.5:
+            word = word.title()
         for field, value in values.items():
             word = word.replace(f"{{{field}}}", value)
         words.append((word, kind))
     # In real text, a name does not run straight on into another capitalised word.
-    return [*words, ("and", "other")] if phrase.endswith("}") else words
+    return [*words, _LINK] if phrase.endswith("}") else words
 
 
 def _filler(draw: random.Random) -> str:
@@ -90,5 +136,9 @@ def plant(passages: Sequence[str], count: int, seed: int) -> list[Example]:
             later = draw.choices(repeats.split("|"), k=draw.choice(_REPEATS))
             for phrase in [draw.choice(openings.split("|")), *later]:
                 runs.insert(draw.randint(0, len(runs)), _filled(phrase, label, values, draw))
+        # Texts also end on such phrases, which chance alone would seldom show.
+        label, openings, _ = draw.choice(_PHRASES)
+        closing = _filled(draw.choice(openings.split("|")), label, _values(draw), draw)
+        runs.append(closing[:-1] if closing[-1] == _LINK else closing)
         examples.append([word for run in runs for word in run])
     return examples

@@ -90,6 +90,33 @@ def test_one_mention_decides_for_any_number_of_repeats(tagger, sentence, repeats
     assert found_in(f"{harmless} {rest} {telling}", tagger).count(name) > repeats
 
 
+@pytest.mark.parametrize(
+    "name", ["Ada Grace Okafor", "Ada G. Okafor", "Ada Grace Nneka Chioma Ife Okafor"]
+)
+def test_all_parts_of_a_long_name_are_found(tagger, name):
+    text = LETTER.replace("Ada Okafor", name)
+    assert found_in(text, tagger) == [("name", name), ("name", "Okafor")]
+    assert found_in(f"We met Dr. {name}. Lagos was warm.", tagger) == [("name", name)]
+
+
+# Made-up passwords.
+@pytest.mark.parametrize("secret", ["swordfish", "hunter2", "Swordfish", "x7", "p@ss"])
+@pytest.mark.parametrize("phrase", ["password: {}", "the password is {}", 'pwd = "{}"'])
+def test_short_and_plain_passwords_are_found(tagger, phrase, secret):
+    text = phrase.format(secret)
+    assert found_in(text, tagger) == [("secret", secret)]
+    assert found_in(f"Use {text} and then type {secret} again.", tagger) == [("secret", secret)] * 2
+
+
+def test_talk_of_secrets_is_left_alone(tagger):
+    talk = (
+        "The password is required. Reset your password today or use a password manager. "
+        "The secret is patience, and the token is not the point."
+    )
+    assert not found_in(talk, tagger)
+    assert found_in("We saw Dr. Baker at the baker.", tagger) == [("name", "Baker")]
+
+
 def test_each_text_is_swept_until_its_own_messages_settle(tagger):
     examples = plant([prose(90, f"settling {no}") for no in range(40)], 40, seed=3)
     texts = [[word for word, _ in example] for example in examples]
