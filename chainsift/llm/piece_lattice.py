@@ -197,7 +197,8 @@ def encode(
         hashes, is_long = _hashes(words), ~_is_short(words)
         ids = resident.value.find(hashes)
         if joined is not None:
-            ids = pc.coalesce(ids, _Entries.of(pa.table(joined.flatten())).find(hashes))
+            rare = _Entries.of(pa.Table.from_struct_array(joined.flatten()))
+            ids = pc.coalesce(ids, rare.find(hashes))
         long_ids = map(pieces.encode_long_word, as_bytes(words.vocabulary.filter(is_long)))
         ids = pc.replace_with_mask(ids, is_long, pa.array(list(long_ids), pa.binary()))
         data, bounds = raw_bytes(words.translate(ids))

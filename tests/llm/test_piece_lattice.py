@@ -12,7 +12,7 @@ from chainsift.llm import piece_lattice, queries
 from chainsift.llm.piece_model import PieceModel
 from chainsift.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, documents_of, stored
-from tests.support import records
+from tests.support import AS_IF_LARGE, records, settings
 
 MODEL = piece_lattice.read_model()
 LIBRARY = SentencePieceProcessor(model_proto=MODEL)
@@ -66,6 +66,14 @@ def test_odd_texts_with_any_share_of_words_joined(spark, resident_words):
     assert_like_the_library(spark, rows, MODEL, resident_words=resident_words)
 
 
+def test_joined_words_reach_every_portion_of_a_batch(spark):
+    rows = [(no, f"rare{no} " + "common words " * 12_000) for no in range(40)]
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "1"}):
+        encoded = piece_lattice.encode(documents_of(spark, rows), MODEL, resident_words=2)
+        found = dict(encoded.select("doc_id", "ids").collect())
+    assert found == {no: LIBRARY.encode(text) for no, text in rows}
+
+
 def test_a_unigram_model_takes_the_likeliest_path(spark):
     draw = random.Random(4)
     parts = ["a", "bc", "cab", "ba", " ", "é"]
