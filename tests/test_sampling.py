@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from chainsift.learning import cohorts
 from chainsift.learning.embeddings import meetings
 from chainsift.learning.sampling import NeighbourSampler, non_edges, split_wallets
 from chainsift.learning.walks import WalkSettings, random_walks
@@ -53,6 +54,18 @@ def test_walks_do_not_depend_on_the_join_strategy(spark, graph):
         assert sorted(random_walks(graph, short).collect()) == expected
 
 
+@pytest.mark.parametrize("seed", [42, -(2**40)])
+def test_walkers_on_a_large_graph_move_in_bulk(spark, graph, seed, monkeypatch):
+    many = WalkSettings(walks_per_wallet=300, length=5, seed=seed)
+    expected = sorted(random_walks(graph, many).collect())
+    monkeypatch.setattr(cohorts, "SLOTS_PER_SHARD", 30)
+    monkeypatch.setattr(cohorts, "WALKS_PER_COHORT", 2000)
+    with settings(spark, AS_IF_LARGE):
+        walks = random_walks(graph, many)
+        assert sorted(walks.collect()) == expected
+    assert spark.read.parquet(*walks.inputFiles()).count() < len(expected) / 10
+
+
 def test_return_and_in_out_biases(spark):
     # After a -> b, the choices are back to a, on to c (which a also pays) and out to d.
     graph = graph_of(spark, ["ab", "ac", "ba", "bc", "bd"])
