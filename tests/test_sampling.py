@@ -1,7 +1,9 @@
 """Splits, walks, non-edges and neighbourhood batches obey their laws."""
 
 import itertools
+import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from chainsift.learning import cohorts
 from chainsift.learning.embeddings import meetings
 from chainsift.learning.sampling import NeighbourSampler, non_edges, split_wallets
+from chainsift.learning.tiles import Tiling
 from chainsift.learning.walks import WalkSettings, random_walks
 from chainsift.queries import vectors
 from chainsift.sources.tables import small_table
@@ -80,6 +83,18 @@ def test_meetings_within_a_window(spark):
     assert sorted(meetings(walks, window=2).collect()) == [(1, 2, 2), (1, 3, 1), (2, 3, 2)]
 
 
+def test_meetings_are_shuffled_in_far_fewer_rows_than_pairs(spark):
+    draw = random.Random(5)
+    walks = [draw.choices(range(200), k=draw.randrange(12)) for _ in range(500)]
+    near = [sorted(it) for walk in walks for gap in (1, 2, 3) for it in zip(walk, walk[gap:])]
+    expected = Counter((src, dst) for src, dst in near if src != dst)
+    table = small_table(spark, [[walk] for walk in [*walks, None]], "nodes array<bigint>")
+    with patch.object(Tiling, "by_tile", autospec=True, side_effect=Tiling.by_tile) as shuffle:
+        found = meetings(table, window=3).collect()
+    assert sorted(found) == sorted((*pair, count) for pair, count in expected.items())
+    assert shuffle.call_args.args[1].count() < len(expected) / 100
+
+
 def test_non_edges_are_distinct_unlinked_and_uniform(spark, tables):
     linked = [(row["src"], row["dst"]) for row in run_sql(tables, "keyed_edges").to_pylist()]
     drawn = [tuple(row) for row in vectors.negative_edges(spark, tables).collect()]
