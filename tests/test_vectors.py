@@ -1,19 +1,22 @@
 """Aligning, scaling, projecting and learning wallet vectors."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chainsift.functions.draws import draw_below
 from chainsift.jobs import vectors as jobs
 from chainsift.learning.embeddings import EmbeddingSettings, embed_wallets
-from chainsift.learning.links import link_losses
+from chainsift.learning.links import link_losses, walk_losses
 from chainsift.learning.projection import low_rank_errors
 from chainsift.learning.sampling import non_edges
 from chainsift.learning.scaling import LogScaler
+from chainsift.learning.tiles import Tiling
 from chainsift.learning.vectors import align_vectors
-from chainsift.learning.walks import WalkSettings
+from chainsift.learning.walks import WalkSettings, random_walks
 from chainsift.queries import inputs
 from chainsift.sources.tables import small_table
 from tests import brute_force
@@ -106,6 +109,39 @@ def test_link_losses(spark):
     assert found[0].mean_loss == pytest.approx(np.mean([losses[0], *losses, *against]))
 
 
+def test_walk_losses_send_vectors_to_tiles_and_not_to_pairs(spark):
+    graph = graph_of(spark, brute_force.random_edges(wallets=30, count=90, seed=2))
+    names = sorted(row.address for row in graph.index.collect())
+    rows = np.random.default_rng(1).normal(size=(len(names), 64)).astype(np.float32)
+    quick = EmbeddingSettings(WalkSettings(walks_per_wallet=5, length=6), window=3)
+    by_tile, shuffled = Tiling.by_tile, []
+
+    def counted(tiling, sent):
+        shuffled.append(sent.count())
+        return by_tile(tiling, sent)
+
+    with patch.object(Tiling, "by_tile", counted):
+        found = walk_losses(graph, vector_table(spark, names, rows), 2, quick)
+    place = ("start_index", "walk_no", "step", "gap")
+    draws = [draw_below(len(names), quick.walks.seed, *place, F.lit(no)) for no in (1, 2)]
+    anchors, met, *drawn = np.array(
+        random_walks(graph, quick.walks)
+        .selectExpr("*", "posexplode(nodes) AS (step, anchor)")
+        .selectExpr("*", "posexplode(slice(nodes, step + 2, 3)) AS (gap, met)")
+        .select("anchor", "met", *draws)
+        .collect()
+    ).T
+    logits, pairs = rows.astype(float) @ rows.T, np.bincount(anchors, minlength=len(names))
+    against = np.mean([np.logaddexp(0, logits[anchors, others]) for others in drawn], axis=0)
+    losses = {"positive_loss": np.logaddexp(0, -logits[anchors, met]), "negative_loss": against}
+    assert in_order(found, "pair_count") == pairs.tolist()
+    assert in_order(found, "drawn_count") == np.bincount(np.ravel(drawn)).tolist()
+    for name, values in losses.items():
+        means = [values[anchors == no].mean() if count else None for no, count in enumerate(pairs)]
+        assert in_order(found, name) == pytest.approx(means, rel=1e-12)
+    assert 0 < sum(shuffled) < len(anchors) / 4
+
+
 @pytest.mark.parametrize("pairs_per_shard", [1_000_000, 10_000])
 def test_embeddings_put_linked_wallets_close(spark, tables, pairs_per_shard):
     graph = inputs.graph(spark, tables)
