@@ -1,7 +1,8 @@
 """Helpers shared by the tests: made-up raw rows, DuckDB statements and result comparison."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Context, Decimal
 from pathlib import Path
@@ -141,3 +142,12 @@ def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
         [tuple(row.values()) for row in records(frame)],
         [tuple(row.values()) for row in expected.to_pylist()],
     )
+
+
+def with_peak_bytes(work: Callable[[], object]) -> tuple[object, int]:
+    """A function's result, and the most memory that Python and numpy held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
