@@ -8,18 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainsift.graph.blocks import Block
-from chainsift.graph.shards import ShardedGraph
+from chainsift.graph.shards import ShardedGraph, received
 from chainsift.jobs.validation import CHECKPOINT_MODELS, score_summary_graph
 from chainsift.learning import networks
 from chainsift.learning.checkpoints import CheckpointError, load_weights, weights_table
 from chainsift.learning.losses import draw_non_edges
 from chainsift.learning.minibatch import SampledGraph, batch_gradient
+from chainsift.learning.passes import Epoch, Pass
 from chainsift.learning.sampling import non_edges_by_epoch
 from chainsift.learning.training import Training, train, train_validated
 from chainsift.learning.whole_graph import WholeGraph
 from chainsift.sources.tables import read_table, small_table
 from tests import brute_force
-from tests.support import graph_of, in_order, vector_table
+from tests.support import graph_of, in_order, vector_table, with_peak_bytes
 
 EDGES = brute_force.random_edges(wallets=40, count=160, seed=3)
 EDGES += [(f"w{no:03}", "w000", 1) for no in range(1, 60)]
@@ -80,6 +81,30 @@ def test_sharded_errors_equal_dense_ones(graph, vectors, checkpoints, kind, shar
     assert found == pytest.approx(expected, rel=1e-10)
 
 
+@pytest.mark.parametrize("kind", CHECKPOINT_MODELS)
+def test_scoring_holds_only_a_few_edges_of_a_shard_at_a_time(kind):
+    size, network, random = 6000, CHECKPOINT_MODELS[kind], np.random.default_rng(4)
+    senders = [np.union1d(random.integers(size, size=15), node) for node in range(size)]
+    senders[7] = np.arange(size)
+    rows = pa.table(
+        {
+            "node": range(size),
+            "in_degree": [len(nodes) - 1.0 for nodes in senders],
+            "senders": senders,
+            "weights": [(nodes != node) * 1.0 for node, nodes in enumerate(senders)],
+            "embedding": list(random.normal(size=(size, 64)).astype(np.float32)),
+            "is_hub": [False] * size,
+            "home": [[0]] * size,
+        }
+    )
+    weights, task = network.unpack(network.fresh_weights(1)), (0, "home", 0, rows, pa.table({}))
+    sent, peak = with_peak_bytes(lambda: Pass(network, weights, None).forward(*task))
+    at_once = Epoch(network, weights, None, size, 0.0, 0.0, 1).forward(*task)
+    for found, expected in zip(received(sent, 0, float), received(at_once, 0, float), strict=True):
+        np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
+    assert peak < 40e6
+
+
 def test_no_shard_holds_a_whole_hub(spark):
     star = spark.range(1, 3000).selectExpr("id AS src", "0L AS dst", "1 AS weight")
 
