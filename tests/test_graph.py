@@ -20,6 +20,7 @@ from chainsift.graph.shards import ShardedGraph
 from chainsift.operators.edges import directed_edges
 from chainsift.operators.wallets import wallet_neighbours
 from chainsift.plans.joins import Adjacency
+from chainsift.plans.lineage import pin
 from chainsift.queries import inputs
 from chainsift.sources.tables import small_table
 from tests import brute_force
@@ -169,6 +170,22 @@ def test_late_search_levels_run_only_the_shards_of_their_frontier(spark):
     assert list(map(len, narrow)) == [8, 6, 4, 4, 6, 8]
 
 
+@pytest.mark.parametrize(("measure", "most_bytes"), [(closeness, 1), (path_centralities, 8)])
+def test_searches_send_few_bytes_per_wallet_and_source(spark, measure, most_bytes):
+    edges = [(f"hub{no}", f"spoke{spoke}") for no in range(4) for spoke in range(300)]
+    compute, sizes = ShardedGraph.compute, []
+
+    def weighed(*arguments):
+        sent = pin(compute(*arguments))
+        sizes.append(sent.toArrow().nbytes)
+        return sent
+
+    with patch.object(ShardedGraph, "compute", weighed):
+        found = column(measure(graph_of(spark, edges)), "closeness_centrality")
+    assert (found["hub0"], found["spoke0"]) == pytest.approx((303 / 306, 303 / 602))
+    assert max(sizes) < most_bytes * 304**2
+
+
 def test_small_components_are_exact_by_default(graph):
     assert_exact_centralities(path_centralities(graph), COUNTS)
 
