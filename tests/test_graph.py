@@ -67,6 +67,20 @@ def test_pagerank_leaves_out_wallets_without_a_positive_amount(graph):
     assert column(pagerank(graph, 1e-4), "pagerank") == pytest.approx(expected, rel=1e-4, abs=0)
 
 
+def test_large_graphs_are_ranked_without_a_join_per_step(spark, monkeypatch):
+    rows = [(f"w{no}", "hub", 1.0 + no) for no in range(40)]
+    rows += [("hub", "hub", 1.0), ("hub", "w1", 2.0), ("hub", "end", 9.0), ("w2", "idle", 0.0)]
+    links = small_table(spark, rows, "src string, dst string, amount double")
+    graph = WalletGraph.from_links(links)
+    expected = column(pagerank(graph, 1e-4, all_wallets=True), "pagerank")
+    monkeypatch.setattr("chainsift.graph.pagerank._EDGES_PER_SHARD", 20)
+    with settings(spark, AS_IF_LARGE), patch.object(Adjacency, "join", side_effect=AssertionError):
+        found = column(pagerank(graph, 1e-4, all_wallets=True), "pagerank")
+        unpaid = column(pagerank(WalletGraph.from_links(links.where("amount = 0"))), "pagerank")
+    assert found == pytest.approx(expected, rel=1e-12, abs=0)
+    assert unpaid == {"w2": 0, "idle": 0}
+
+
 @pytest.mark.usefixtures("any_size")
 def test_strong_components(graph):
     reaches = np.isfinite(brute_force.shortest_distances(COUNTS))
