@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from chainsift.graph.model import WalletGraph
 from chainsift.learning import cohorts
 from chainsift.learning.embeddings import meetings
 from chainsift.learning.sampling import NeighbourSampler, non_edges, split_wallets
@@ -95,6 +96,18 @@ def test_meetings_are_shuffled_in_far_fewer_rows_than_pairs(spark):
     assert shuffle.call_args.args[1].count() < len(expected) / 100
 
 
+@pytest.mark.usefixtures("any_size")
+def test_an_edge_is_named_once_however_many_batches_sample_it(graph):
+    edges = graph.parallel_edges()
+    sampler = NeighbourSampler(graph.index, edges, batch_seeds=2, fan_outs=(5, 5))
+    expected = Counter(graph.name_nodes(sampler.draw([0]), "src", "dst").collect())
+    name_nodes = WalletGraph.name_nodes
+    with patch.object(WalletGraph, "name_nodes", autospec=True, side_effect=name_nodes) as naming:
+        assert Counter(sampler.draw_named([0], graph).collect()) == expected
+    named = sum(call.args[1].count() for call in naming.call_args_list)
+    assert named == edges.count() + graph.size < expected.total()
+
+
 def test_non_edges_are_distinct_unlinked_and_uniform(spark, tables):
     linked = [(row["src"], row["dst"]) for row in run_sql(tables, "keyed_edges").to_pylist()]
     drawn = [tuple(row) for row in vectors.negative_edges(spark, tables).collect()]
