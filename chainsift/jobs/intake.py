@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.operators import cleaning, collection
+from chainsift.plans.joins import sift
 from chainsift.plans.lineage import pin, pin_measured, temporary_pins
 from chainsift.plans.parallel import concurrently
 from chainsift.plans.ranking import number_rows
@@ -83,7 +84,7 @@ class RawTransferStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = UpsertTable(spark, f"{folder}/raw_transfers", IDENTITY)
+        self._table = UpsertTable(spark, f"{folder}/raw_transfers", IDENTITY, distinct_batches=True)
 
     def create(self, raw: DataFrame) -> None:
         """Load the first copy of each raw transfer, unless the store already exists."""
@@ -100,11 +101,14 @@ class RawTransferStore:
         """
         stored = self.read().select("*", cleaning.identity())
         entries = pin(entries.select("*", cleaning.identity()))
-        known = pin(stored.join(entries, "identity", "semi"))
+        # Pinned, since the optimiser would move the semi join below the sieve.
+        likely = pin(sift(stored, entries, "identity"))
+        known = pin(likely.join(entries, "identity", "semi"))
         met_again = known.where(F.col("origin") == "stored").withColumn("origin", F.lit("both"))
         last_seq = stored.agg(F.max("load_seq")).first()[0] or 0
         unknown = entries.join(known, "identity", "anti").withColumn("origin", F.lit("new"))
         inserted = number_rows(unknown, ["page_id", "position"], "load_seq", start=last_seq + 1)
+        inserted = cleaning.first_copies(inserted)
         columns = [*RAW_SCHEMA.names, "origin"]
         changes = met_again.select(*columns).union(inserted.select(*columns))
         self._table.write(changes, self._table.next_batch())

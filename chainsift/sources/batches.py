@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.plans.joins import fits_broadcast, sift
+from chainsift.plans.joins import fits_broadcast, sift, sift_apart
 from chainsift.plans.lineage import pin, row_count
 from chainsift.plans.ranking import first_per_group
 from chainsift.sources.filesystem import complete_children, is_complete
@@ -79,11 +79,17 @@ class UpsertTable(AppendTable):
     every fourth the three before, and so on. So a row is rewritten, and a read opens batches, only
     a logarithmic number of times. Files are sorted by a hash of the first key, and fetching a few
     keys reads only the pages that can hold them.
+
+    With ``distinct_batches`` the writer promises that no batch has a key twice. A read then
+    shuffles little more of the oldest batch than the rows that later ones replace.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], distinct_batches: bool = False
+    ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
+        self._distinct_batches = distinct_batches
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the rows, unless that batch is already complete."""
@@ -95,7 +101,16 @@ class UpsertTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of each key, now or as it was before a batch."""
-        return self._latest(self._scan(self._live(before))).drop(_HASH)
+        live = self._live(before)
+        if not self._distinct_batches:
+            return self._latest(self._scan(live)).drop(_HASH)
+        oldest = self._scan(live[-1:])
+        if len(live) == 1:
+            return oldest.drop("batch", _HASH)
+        later = self._scan(live[:-1])
+        doubtful, current = sift_apart(oldest, later, _HASH)
+        latest = self._latest(later.unionByName(doubtful))
+        return latest.unionByName(current.drop("batch")).drop(_HASH)
 
     def fetch(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` that match ``wanted``, which has at least the first key."""
