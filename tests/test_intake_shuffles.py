@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from chainsift.jobs.intake import RawTransferStore
+from chainsift.operators.cleaning import triage
 from tests.support import AS_IF_LARGE, pay, raw_table, settings
 
 # Without adaptive execution, the executed plan is a plain tree.
@@ -21,6 +22,17 @@ def shuffled_rows(collected):
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def test_triage_joins_only_rows_that_may_be_repeats(spark):
+    raw = raw_table(spark, PAYMENTS)
+    again = raw.where("load_seq <= 3").withColumn("load_seq", F.col("load_seq") + 1000)
+    with settings(spark, PLAIN_AND_LARGE):
+        triaged = triage(raw.union(again)).select("load_seq", "reason", "first_load_seq")
+        found = sorted(triaged.collect())
+    firsts = [(no, None, None) for no in range(1, 301)]
+    assert found == firsts + [(1000 + no, "repeat", no) for no in (1, 2, 3)]
+    assert shuffled_rows(triaged) < 30
+
+
 def test_reading_a_merged_store_shuffles_only_the_changed_rows(spark, tmp_path):
     raw, store = raw_table(spark, PAYMENTS), RawTransferStore(spark, str(tmp_path))
     place = {"page_id": F.explode(F.lit([1, 2])), "position": F.col("load_seq")}
