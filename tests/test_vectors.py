@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from chainsift.functions.draws import draw_below
 from chainsift.jobs import vectors as jobs
-from chainsift.learning.embeddings import EmbeddingSettings, embed_wallets
+from chainsift.learning.embeddings import EmbeddingSettings, embed_wallets, walk_meetings
 from chainsift.learning.links import link_losses, walk_losses
+from chainsift.learning.noise import uniform_rows
 from chainsift.learning.projection import low_rank_errors
 from chainsift.learning.sampling import non_edges
 from chainsift.learning.scaling import LogScaler
 from chainsift.learning.tiles import Tiling
 from chainsift.learning.vectors import align_vectors
 from chainsift.learning.walks import WalkSettings, random_walks
+from chainsift.plans import lineage
 from chainsift.queries import inputs
 from chainsift.sources.tables import small_table
 from tests import brute_force
@@ -163,6 +165,30 @@ def test_embeddings_do_not_depend_on_the_shards(spark):
     np.testing.assert_allclose(few, many, atol=1e-5)
 
 
+@pytest.mark.parametrize("pairs_per_tile", [1 << 25, 3000])
+def test_embedding_follows_the_dense_gradient_without_a_row_per_pair(
+    spark, monkeypatch, pairs_per_tile
+):
+    monkeypatch.setattr("chainsift.learning.embeddings._PAIRS_PER_TILE", pairs_per_tile)
+    size, quick = len(NAMES), EmbeddingSettings(WalkSettings(walks_per_wallet=3), epochs=1)
+    edges = [(NAMES[no], NAMES[(no + gap) % size]) for no in range(size) for gap in (1, 11, 47)]
+    graph, weights, nodes = graph_of(spark, edges), np.zeros((size, size)), np.arange(size)
+    for src, dst, weight in walk_meetings(graph, quick).collect():
+        weights[src, dst] = weights[dst, src] = weight
+    expected = (uniform_rows((quick.walks.seed,), nodes, 64) - 0.5) * math.sqrt(12 / 64)
+    for step in range(2):
+        likeness = 1 / (1 + np.exp(-expected @ expected.T))
+        slopes = weights / weights.sum(axis=1, keepdims=True) * (1 - likeness)
+        for distance in np.random.default_rng((quick.walks.seed, step)).integers(size, size=32):
+            drawn = nodes, (nodes + distance) % size
+            slopes[drawn] -= likeness[drawn] / 32
+        expected = expected + 2 * slopes @ expected
+    with patch.object(lineage, "_Stored", wraps=lineage._Stored) as stored:
+        found = in_order(embed_wallets(graph, quick), "embedding")
+    np.testing.assert_allclose(found, expected, atol=1e-5)
+    assert max(call.args[1] for call in stored.call_args_list) < np.count_nonzero(weights) / 10
+
+
 def test_saved_embeddings_are_reused_only_while_they_fit(spark, tmp_path):
     def files_after(edges, width=8, force=False):
         quick = EmbeddingSettings(WalkSettings(walks_per_wallet=2, length=3), width=width, epochs=1)
