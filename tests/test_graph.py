@@ -200,6 +200,22 @@ def test_searches_send_few_bytes_per_wallet_and_source(spark, measure, most_byte
     assert max(sizes) < most_bytes * 304**2
 
 
+def test_stored_search_levels_travel_no_further(spark):
+    edges = [(f"{no}-{a}", f"{no + 1}-{b}") for no in range(8) for a in range(9) for b in {a, 0, 1}]
+    compute, kinds = ShardedGraph.compute, []
+
+    def watched(*arguments):
+        sent = pin(compute(*arguments))
+        kinds.append(set(sent.toArrow()["kind"].to_pylist()))
+        return sent
+
+    with patch.object(ShardedGraph, "compute", watched):
+        found = path_centralities(graph_of(spark, edges))
+    assert_exact_centralities(found, brute_force.as_matrix(edges)[1])
+    assert {4, 5} <= set.union(*kinds)
+    assert not any({4, 5} <= sent for sent in kinds)
+
+
 def test_small_components_are_exact_by_default(graph):
     assert_exact_centralities(path_centralities(graph), COUNTS)
 
