@@ -1,6 +1,6 @@
 """Review the growing graph period by period, and report the wallets whose verdict changes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.graph.model import WalletGraph
@@ -8,7 +8,6 @@ from chainsift.learning.checkpoints import load_weights
 from chainsift.learning.networks import ATTENTION_NETWORK
 from chainsift.learning.vectors import align_vectors
 from chainsift.learning.whole_graph import WholeGraph
-from chainsift.operators.edges import wallets
 from chainsift.operators.scoring import deviation_scores
 from chainsift.plans.lineage import pin, temporary_pins
 from chainsift.sources.tables import write_parquet
@@ -16,8 +15,30 @@ from chainsift.sources.tables import write_parquet
 PERIODS = ("year", "quarter", "month", "week")
 
 
-def _in_review(address: str) -> Column:
-    return F.concat_ws(" ", "review", address).alias(address)
+def _side_by_side(
+    added: WalletGraph, starts: list[int], saved_vectors: DataFrame
+) -> tuple[WalletGraph, DataFrame]:
+    """The graphs of all reviews as one, and its vectors, from links with the period they ``start``.
+
+    Wallets are numbered and matched with their vectors once. Only then are they copied, with their
+    numbers shifted, into each review that sees them.
+    """
+
+    def copies(rows: DataFrame, *nodes: str) -> DataFrame:
+        reviews = F.posexplode(F.lit(starts).cast("array<int>")).alias("review_no", "review")
+        shift = F.col("review_no").cast("bigint") * added.size
+        seen = rows.select("*", reviews).where(F.col("start") <= F.col("review"))
+        return seen.withColumns({name: F.col(name) + shift for name in nodes})
+
+    ends = added.links.select(F.explode(F.array("src", "dst")).alias("node"), "start")
+    wallets = pin(added.index.join(ends.groupBy("node").agg(F.min("start").alias("start")), "node"))
+    vectors = wallets.join(align_vectors(wallets, saved_vectors).vectors, "address")
+    pairs = copies(added.links, "src", "dst").groupBy("src", "dst")
+    graph = WalletGraph(
+        pin(copies(wallets, "node").select("address", "review", "node")),
+        pin(pairs.agg(F.sum("count").alias("multiplicity"))),
+    )
+    return graph, copies(vectors, "node")
 
 
 @temporary_pins()
@@ -42,25 +63,16 @@ def review_periods(
     weights = load_weights(checkpoints, "gat", ATTENTION_NETWORK)
     start = F.unix_date(F.trunc("tx_day", period)).alias("start")
     dated = pin(transfers.select("src", "dst", "tx_hash", start))
-    starts = [row.start for row in dated.select("start").distinct().collect()]
-    review = F.explode(F.lit(starts).cast("array<int>")).alias("review")
-    added = pin(
+    starts = sorted(row.start for row in dated.select("start").distinct().collect())
+    added = WalletGraph.from_links(
         dated.groupBy("src", "dst", "tx_hash")
         .agg(F.min("start").alias("start"))
         .groupBy("src", "dst", "start")
         .count()
     )
-    graph = WalletGraph.from_links(
-        added.select("*", review)
-        .where(F.col("start") <= F.col("review"))
-        .groupBy(_in_review("src"), _in_review("dst"))
-        .agg(F.sum("count").alias("multiplicity"))
-    )
-    vectors = align_vectors(wallets(added), saved_vectors).vectors.select("*", review)
-    with WholeGraph(graph, vectors.select(_in_review("address"), "embedding")) as whole:
+    with WholeGraph(*_side_by_side(added, starts, saved_vectors)) as whole:
         errors = whole.errors(ATTENTION_NETWORK, weights)
-    parts = F.split("address", " ", 2)
-    scores = deviation_scores(errors.withColumns({"model_name": parts[0], "address": parts[1]}))
+    scores = deviation_scores(errors.withColumn("model_name", F.col("review").cast("string")))
     day, now = F.col("model_name").cast("int"), F.col("anomaly_z2")
     before = F.lag(now, default=False).over(Window.partitionBy("address").orderBy(day))
     alert = F.when(now & before, "kept").when(now, "raised").when(before, "cleared")
