@@ -105,6 +105,25 @@ def test_scoring_holds_only_a_few_edges_of_a_shard_at_a_time(kind):
     assert peak < 40e6
 
 
+def test_a_gradient_holds_no_wide_row_per_edge():
+    size, network, random = 1000, networks.ATTENTION_NETWORK, np.random.default_rng(4)
+    senders = [np.union1d(random.integers(size, size=100), node) for node in range(size)]
+    senders[7] = np.arange(size)
+    rows = pa.table(
+        {
+            "node": range(size),
+            "in_degree": [len(nodes) - 1.0 for nodes in senders],
+            "senders": senders,
+            "weights": [(nodes != node) * 1.0 for node, nodes in enumerate(senders)],
+            "embedding": list(random.normal(size=(size, 64)).astype(np.float32)),
+            "is_seed": [True] * size,
+        }
+    )
+    flat = network.fresh_weights(1).astype(np.float32)
+    _, peak = with_peak_bytes(lambda: batch_gradient(network, flat, 0.5, (1,), rows))
+    assert peak < sum(map(len, senders)) * 256 * flat.itemsize
+
+
 def test_no_shard_holds_a_whole_hub(spark):
     star = spark.range(1, 3000).selectExpr("id AS src", "0L AS dst", "1 AS weight")
 
