@@ -7,6 +7,7 @@ from chainsift.operators.cleaning import clean_transfers
 from chainsift.operators.edges import keyed_edges
 from chainsift.operators.wallets import wallet_neighbours
 from chainsift.plans.lineage import pin
+from chainsift.queries import explanations, inputs
 from tests.support import pay, raw_table, settings
 from tests.test_intake_shuffles import PAYMENTS, PLAIN_AND_LARGE, shuffled_rows
 
@@ -41,3 +42,13 @@ def test_a_transaction_counts_once_towards_a_degree(raw):
     found = sorted(wallet_neighbours(transfers, stored=True).collect())
     assert found == sorted(wallet_neighbours(transfers).collect())
     assert found[1] == ("b", 1, 1, 1, 1, 2 / 301)
+
+
+def test_the_matrix_is_built_from_transfers_that_were_not_shuffled(spark, raw, monkeypatch):
+    monkeypatch.setattr(explanations, "build_matrix", lambda transfers, *_: (transfers, None))
+    for module in (explanations, inputs):
+        monkeypatch.setattr(module, "read_table", lambda *_: raw)
+    with settings(spark, PLAIN_AND_LARGE):
+        transfers = explanations.explanatory_matrix(spark, "unused")
+        assert len(transfers.collect()) == 306
+    assert shuffled_rows(transfers) < 30
