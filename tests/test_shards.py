@@ -49,3 +49,12 @@ def test_an_inbox_is_read_without_whole_copies():
         pa.set_memory_pool(usual)
     assert is_right
     assert watched.max_memory() < numbers.nbytes / 2
+
+
+def test_the_first_exchange_leaves_each_shard_in_its_own_task(spark):
+    edges = spark.range(8).selectExpr("id AS src", "(id + 1) % 8 AS dst", "1 AS weight")
+    with ShardedGraph(spark.range(8).toDF("node"), edges) as shards:
+        sent = spark.range(8).select(shards.home("id").alias("shard"), "id")
+        heard = shards.compute(lambda _, __, inbox: inbox.select(["id"]), [], sent, "id long")
+        tasks = sorted(heard.selectExpr("id", "spark_partition_id()").collect())
+    assert tasks == [(node, node % shards.count) for node in range(8)]
