@@ -2,6 +2,7 @@
 
 import math
 import tracemalloc
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Context, Decimal
@@ -43,6 +44,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def job_stages(spark: SparkSession) -> Iterator[list[list[int]]]:
+    """A list that, once a block has ended, holds the stages of each job that it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs += [list(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+
+
 def pay(src: str | None, dst: str | None, amount: int | str = 1, day: int = 0, **fields) -> dict:
     """A made-up raw transfer of ``amount`` tokens; ``fields`` overrides any raw column."""
     units = Decimal(amount).scaleb(18, Context(prec=100))
