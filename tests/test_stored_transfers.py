@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chainsift.operators.cleaning import clean_transfers
+from chainsift.operators.cleaning import clean_transfers, verbatim_transfers
 from chainsift.operators.edges import keyed_edges
 from chainsift.operators.wallets import wallet_neighbours
 from chainsift.plans.lineage import pin
@@ -28,6 +28,14 @@ def test_cleaning_leaves_single_transfers_where_they_are(spark, raw):
     assert shuffled_rows(cleaned) < 30
 
 
+def test_a_first_look_leaves_single_transfers_where_they_are(spark, raw):
+    partial = raw.drop("transaction_index", "gas")
+    with settings(spark, PLAIN_AND_LARGE):
+        read = verbatim_transfers(partial, stored=True)
+        assert sorted(read.collect()) == sorted(verbatim_transfers(partial).collect())
+    assert shuffled_rows(read) < 30
+
+
 def test_only_transfers_of_one_transaction_are_shuffled_to_merge(spark, raw):
     transfers = pin(clean_transfers(raw))
     with settings(spark, PLAIN_AND_LARGE):
